@@ -16,9 +16,11 @@ from ampwise import schemas
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
 from ampwise.operators.energy import top_rows, with_position
-from ampwise.plans import reports
+from ampwise.operators import ingest as ig
+from ampwise.operators import quality as qu
+from ampwise.plans import reports, stores
 from ampwise.plans.workspace import run_folder
-from ampwise.sources.tables import read_distance, read_telemetry, table_path, typed_telemetry
+from ampwise.sources.tables import read_distance, read_responses, read_telemetry, table_path, typed_telemetry
 
 
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +191,171 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+# ---- data quality and approximate views -------------------------------------
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.data_quality_profile(_telemetry(spark, data_dir))
+
+
+def distance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.distance_quality(_distance(spark, data_dir))
+
+
+def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.repeated_snapshots(_telemetry(spark, data_dir))
+
+
+def dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleaned table and returns it as stored."""
+    out = run_folder(spark, "dedup_telemetry") + "/telemetry_dedup"
+    qu.dedup_telemetry(_telemetry(spark, data_dir)).write.parquet(out)
+    return read_telemetry(spark, out)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.late_arrival_report(_telemetry(spark, data_dir))
+
+
+def approx_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.approx_temp_percentiles(_telemetry(spark, data_dir))
+
+
+def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.approx_daily_active_vehicles(_telemetry(spark, data_dir))
+
+
+def approx_power_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.approx_power_quantiles_by_state(_telemetry(spark, data_dir))
+
+
+def per_vehicle_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qu.per_vehicle_sample(_telemetry(spark, data_dir))
+
+
+# ---- landed API calls -----------------------------------------------------
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_responses(spark, table_path(data_dir, "responses"))
+
+
+def telemetry_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CAN calls appended to a telemetry store; rejects set aside."""
+    out = run_folder(spark, "telemetry_ingest_batch")
+    return stores.ingest_batch(_responses(spark, data_dir), "telemetry", f"{out}/telemetry", f"{out}/rejects")
+
+
+def distance_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "distance_ingest_batch")
+    return stores.ingest_batch(_responses(spark, data_dir), "distance", f"{out}/distance", f"{out}/rejects")
+
+
+def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failing call with its raw line, written to its own table."""
+    out = run_folder(spark, "response_rejects") + "/rejects"
+    ig.response_rejects(_responses(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def vehicle_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.roster_entries(_responses(spark, data_dir)).drop("fetched_at_ms")
+
+
+def telemetry_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.telemetry_cycle_summary(_responses(spark, data_dir))
+
+
+def distance_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.distance_cycle_summary(_responses(spark, data_dir))
+
+
+def cycle_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.cycle_timing(_responses(spark, data_dir))
+
+
+def roster_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.roster_membership(_responses(spark, data_dir))
+
+
+def response_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.response_failure_breakdown(_responses(spark, data_dir))
+
+
+def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.landing_lag_report(_responses(spark, data_dir))
+
+
+def can_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.can_metric_coverage(_responses(spark, data_dir))
+
+
+def stale_snapshot_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.stale_snapshot_rate(_responses(spark, data_dir))
+
+
+def vehicle_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.vehicle_failure_streaks(_responses(spark, data_dir))
+
+
+def telemetry_vs_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.telemetry_vs_landing(_responses(spark, data_dir), _telemetry(spark, data_dir))
+
+
+def vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.vehicle_coverage(_telemetry(spark, data_dir), _distance(spark, data_dir), _responses(spark, data_dir))
+
+
+# ---- stores -----------------------------------------------------------------
+
+INCREMENT_CUTOFF = "2026-02-20 00:00:00"
+BACKFILL_FROM_MS = 1772150400000  # 2026-02-27 00:00 UTC
+BACKFILL_TO_MS = 1772236800000  # 2026-02-28 00:00 UTC
+
+
+def compact_telemetry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "compact_telemetry_dates") + "/telemetry"
+    return stores.compact_by_date(_telemetry(spark, data_dir), out)
+
+
+def telemetry_upsert_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from landed CAN calls merged into a copy of the telemetry store by id."""
+    path = run_folder(spark, "telemetry_upsert_from_landing") + "/telemetry"
+    stores.init_store(_telemetry(spark, data_dir), path, "telemetry")
+    incoming = ig.telemetry_from_responses(_responses(spark, data_dir))
+    return stores.merge_by_key(path, incoming, "telemetry")
+
+
+def distance_upsert_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = run_folder(spark, "distance_upsert_from_landing") + "/distance"
+    stores.init_store(_distance(spark, data_dir), path, "distance")
+    incoming = ig.distance_from_responses(_responses(spark, data_dir))
+    return stores.merge_by_key(path, incoming, "distance")
+
+
+def backfill_reingest_window(spark: SparkSession, data_dir: str,
+                             from_ms: int = BACKFILL_FROM_MS, to_ms: int = BACKFILL_TO_MS) -> DataFrame:
+    """Re-ingests one fetch window of landed CAN calls into a store built by the batch ingest."""
+    out = run_folder(spark, "backfill_reingest_window")
+    responses = _responses(spark, data_dir)
+    stores.ingest_batch(responses, "telemetry", f"{out}/telemetry", f"{out}/rejects")
+    return stores.backfill_window(responses, f"{out}/telemetry", from_ms, to_ms)
+
+
+def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str = INCREMENT_CUTOFF) -> DataFrame:
+    """Run one summarises rows stored before the cutoff and persists its state;
+    run two folds in the rows stored since."""
+    out = run_folder(spark, "incremental_energy_summary")
+    t, d = _telemetry(spark, data_dir), _distance(spark, data_dir)
+    cut = F.to_utc_timestamp(F.lit(cutoff), "UTC")
+    before, since = F.col("created_at") < cut, F.col("created_at") >= cut
+    # Run one.
+    base_store = stores.init_store(t.where(before), f"{out}/telemetry", "telemetry")
+    stores.summarize_state(base_store).write.parquet(f"{out}/state")
+    en.latest_distance(d.where(before)).write.parquet(f"{out}/latest_distance")
+    # Run two: stored state plus the increment only.
+    state = spark.read.parquet(f"{out}/state")
+    new_state = stores.fold_increment(state, stores.read_store(spark, f"{out}/telemetry", "telemetry"), t.where(since))
+    held = spark.read.parquet(f"{out}/latest_distance").withColumn("created_at", F.current_timestamp())
+    dist = held.select(*schemas.DISTANCE_COLUMNS).unionByName(d.where(since))
+    return stores.state_to_summary(new_state, dist)
