@@ -17,6 +17,7 @@ from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
 from ampwise.operators.energy import top_rows, with_position
 from ampwise.operators import ingest as ig
+from ampwise.operators import models as md
 from ampwise.operators import quality as qu
 from ampwise.plans import reports, stores
 from ampwise.plans.workspace import run_folder
@@ -359,3 +360,23 @@ def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str =
     held = spark.read.parquet(f"{out}/latest_distance").withColumn("created_at", F.current_timestamp())
     dist = held.select(*schemas.DISTANCE_COLUMNS).unionByName(d.where(since))
     return stores.state_to_summary(new_state, dist)
+
+
+# ---- learned views ----------------------------------------------------------
+
+def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.usage_clusters(_telemetry(spark, data_dir), _distance(spark, data_dir))
+
+
+def soh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.soh_forecast(_telemetry(spark, data_dir))
+
+
+def temp_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.temp_anomalies(_telemetry(spark, data_dir))
+
+
+def low_battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions, with the held-out area under the ROC curve on every row."""
+    pred, auc = md.low_battery_forecast(_telemetry(spark, data_dir))
+    return pred.withColumn("holdout_auc", F.lit(float(auc)))
