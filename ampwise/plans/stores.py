@@ -226,3 +226,38 @@ def state_to_summary(state: DataFrame, distance: DataFrame) -> DataFrame:
         "energy_effic_kwhpkm", ratio_or_inf(F.col("total_energy_discharge_kwh"), F.col("distance_km"))
     )
     return out.select(*en.SUMMARY_COLUMNS)
+
+
+# ---- alert store ------------------------------------------------------------
+
+ALERT_KEY = ["id", "alert_type"]
+
+
+def _alert_store_schema():
+    return T.StructType([*schemas.ALERTS.fields, T.StructField(DATE, T.DateType())])
+
+
+def _fingerprints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    h = F.xxhash64(*cols).cast("decimal(38,0)")
+    return df.groupBy(DATE).agg(F.count(F.lit(1)).alias("_n"), F.sum(h).alias("_h"))
+
+
+def replace_alerts(store_path: str, fresh_alerts: DataFrame) -> DataFrame:
+    """Makes the stored alert table hold exactly one row per (id, alert_type)
+    of the fresh run, in place: held copies collapse, changed values are
+    updated, alerts the fresh run no longer raises are removed. Only dates
+    whose content differs (by row count and an order-free hash of the rows)
+    are rewritten, so repeating the merge rewrites nothing."""
+    spark = fresh_alerts.sparkSession
+    cols = list(schemas.ALERTS.fieldNames())
+    fresh = with_event_date(fresh_alerts.dropDuplicates(ALERT_KEY).select(*cols))
+    held = spark.read.schema(_alert_store_schema()).parquet(store_path)
+    old_fp = _fingerprints(held, cols).select(DATE, F.col("_n").alias("_on"), F.col("_h").alias("_oh"))
+    new_fp = _fingerprints(fresh, cols)
+    changed = old_fp.join(new_fp, DATE, "full").where(
+        ~(F.col("_on").eqNullSafe(F.col("_n")) & F.col("_oh").eqNullSafe(F.col("_h")))
+    ).select(DATE)
+    content = materialize(fresh.join(changed, DATE, "left_semi"))
+    if not content.isEmpty():
+        overwrite_partitions(content, store_path, [DATE])
+    return spark.read.schema(_alert_store_schema()).parquet(store_path).select(*cols)

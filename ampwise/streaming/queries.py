@@ -63,7 +63,7 @@ def _cycle_counts(validated: DataFrame) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, checkpoint: str,
-                  trigger: dict | None = None, files_per_trigger: int | None = None):
+                  trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True):
     """Continuous ingest of one kind ('telemetry' or 'distance') into
     ``out_dir/<kind>``, with rejects and per-batch cycle counts beside it."""
     pl.allow_duplicate_keys(spark)
@@ -80,7 +80,7 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, ch
 
     trigger = trigger or (TELEMETRY_TRIGGER if kind == "telemetry" else DISTANCE_TRIGGER)
     w = calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_to_end(w, trigger)
+    return run_to_end(w, trigger, wait)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
@@ -97,7 +97,7 @@ def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
 
 def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         trigger: dict | None = None, files_per_trigger: int | None = None):
+                         trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True):
     """The telemetry cycle summary kept current by a streaming aggregation per
     cycle; each batch's updated cycles replace their rows in a versioned table."""
     pl.allow_duplicate_keys(spark)
@@ -132,7 +132,7 @@ def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint
         write_batch(merged, out, batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_to_end(w, trigger)
+    return run_to_end(w, trigger, wait)
 
 
 def read_cycle_summary(spark: SparkSession, out: str) -> DataFrame:
