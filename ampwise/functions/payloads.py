@@ -26,9 +26,10 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 def parse_body(body) -> Column:
     """The body as a VARIANT, NULL when it is not valid JSON."""
     body = F.col(body) if isinstance(body, str) else body
-    # Applied twice so that neighbouring NaN tokens ("[NaN,NaN]") are all caught.
+    # Applied twice so that neighbouring NaN tokens ("[NaN,NaN]") are all caught;
+    # skipped for the many bodies that hold no "NaN" at all.
     cleaned = F.regexp_replace(F.regexp_replace(body, _BARE_NAN, "$1null$2"), _BARE_NAN, "$1null$2")
-    return F.try_parse_json(cleaned)
+    return F.try_parse_json(F.when(body.contains("NaN"), cleaned).otherwise(body))
 
 
 def get(v: Column, path: str, type_name: str) -> Column:

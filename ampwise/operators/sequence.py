@@ -32,14 +32,15 @@ def heavy_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION,
                min_rows: int = HOT_MIN_ROWS) -> list:
     """Keys holding at least max(min_rows, fraction * all rows) rows.
 
-    At most 1 / fraction keys qualify, so collecting them is bounded."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        threshold = max(int(min_rows), int(total * fraction), 1)
-        rows = counts.where(F.col("n") >= threshold).select(key).collect()
-    finally:
-        counts.unpersist()
+    At most 1 / fraction keys qualify, so collecting them is bounded. The
+    row count comes first: when the whole table is smaller than the
+    threshold no key can qualify and the per-key count is skipped."""
+    total = df.count()
+    threshold = max(int(min_rows), int(total * fraction), 1)
+    if total < threshold:
+        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.where(F.col("n") >= threshold).select(key).collect()
     return [r[0] for r in rows]
 
 
