@@ -209,3 +209,26 @@ SELECT id, timestamp_ms, vehicle_id, alert_type, alert_value, make_timestamp(tim
 FROM ({THRESHOLD_ALERTS_SQL}
       UNION ALL SELECT id, timestamp_ms, vehicle_id, alert_type, alert_value FROM ({SENSOR_OFFLINE_ALERTS_SQL}))
 """
+
+ALERTS_SUMMARY_SQL = f"""
+WITH a AS ({ALERTS_LOG_SQL}), c AS (SELECT alert_type, vehicle_id, count(*) AS alert_count FROM a GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY alert_type, alert_count DESC, vehicle_id) AS position FROM c
+"""
+
+ALERTS_BY_TYPE_SQL = f"""
+WITH a AS ({ALERTS_LOG_SQL}), c AS (SELECT alert_type, count(*) AS alert_count FROM a GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY alert_count DESC, alert_type) AS position FROM c
+"""
+
+TOP_ALERT_VEHICLES_SQL = f"""
+WITH a AS ({ALERTS_LOG_SQL}), c AS (SELECT vehicle_id, count(*) AS alert_count FROM a GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY alert_count DESC, vehicle_id) AS position FROM c)
+SELECT * FROM r WHERE position <= 10
+"""
+
+ALERTS_DAILY_SQL = f"""
+WITH a AS ({ALERTS_LOG_SQL})
+SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, alert_type,
+  count(*) AS alert_count, count(DISTINCT vehicle_id) AS vehicles
+FROM a GROUP BY ALL
+"""

@@ -396,3 +396,101 @@ SELECT id, vehicle_id, timestamp_ms, make_timestamp(timestamp_ms * 1000) AS "tim
   (p + pp) / 2.0 AS avg_power_w, coalesce((p + pp) / 2.0 * (d / 1000.0) / 3600.0, 0.0) AS energy_wh
 FROM iv
 """
+
+DAILY_ENERGY_SQL = f"""
+WITH iv AS ({INTERVALS_SQL})
+SELECT vehicle_id, CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS samples,
+  CAST(coalesce(sum(CASE WHEN state = 'CHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS energy_charged_kwh,
+  CAST(coalesce(sum(CASE WHEN state = 'DISCHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS energy_discharged_kwh,
+  CAST(coalesce(sum(CASE WHEN state = 'CHARGING' THEN coalesce(d, 0) END), 0) AS DOUBLE) / 3600000.0 AS charge_time_h,
+  CAST(coalesce(sum(CASE WHEN state = 'DISCHARGING' THEN coalesce(d, 0) END), 0) AS DOUBLE) / 3600000.0 AS discharge_time_h,
+  CAST(coalesce(sum(CASE WHEN state = 'IDLE' THEN coalesce(d, 0) END), 0) AS DOUBLE) / 3600000.0 AS idle_time_h
+FROM iv GROUP BY ALL
+"""
+
+HOURLY_FLEET_ENERGY_SQL = f"""
+WITH iv AS ({INTERVALS_SQL})
+SELECT date_trunc('hour', make_timestamp(timestamp_ms * 1000)) AS hour,
+  count(DISTINCT vehicle_id) AS vehicles, count(*) AS samples,
+  CAST(coalesce(sum(CASE WHEN state = 'CHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS charged_kwh,
+  CAST(coalesce(sum(CASE WHEN state = 'DISCHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS discharged_kwh
+FROM iv GROUP BY ALL
+"""
+
+STATE_TRANSITIONS_SQL = f"""
+WITH iv AS ({INTERVALS_SQL}),
+pairs AS (SELECT vehicle_id, lag(state) OVER (PARTITION BY vehicle_id ORDER BY timestamp_ms, id) AS from_state,
+                 state AS to_state FROM iv)
+SELECT vehicle_id, from_state, to_state, count(*) AS transitions
+FROM pairs WHERE from_state <> to_state GROUP BY ALL
+"""
+
+TELEMETRY_GAPS_SQL = """
+WITH p AS (
+  SELECT vehicle_id, lag(id) OVER w AS from_id, lag(timestamp_ms) OVER w AS from_ms, id AS to_id, timestamp_ms AS to_ms
+  FROM telemetry WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestamp_ms, id))
+SELECT vehicle_id, from_id, from_ms, to_id, to_ms, to_ms - from_ms AS gap_ms FROM p WHERE to_ms - from_ms > 600000
+"""
+
+
+def state_runs_sql(state: str) -> str:
+    """Reference SQL of ``state_runs`` for one state (gaps and islands)."""
+    return f"""
+WITH iv AS ({INTERVALS_SQL}),
+r AS (
+  SELECT *, CASE WHEN NOT isnan(soc) THEN soc END AS soc_clean,
+    sum(CASE WHEN state <> '{state}' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY vehicle_id ORDER BY timestamp_ms, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM iv)
+SELECT vehicle_id,
+  first(id ORDER BY timestamp_ms, id) AS start_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms,
+  count(*) AS samples,
+  CAST(sum(coalesce(d, 0)) AS DOUBLE) / 3600000.0 AS duration_h,
+  CAST(sum(coalesce((p + pp) * d, 0)) / 7200000000.0 AS DOUBLE) AS energy_kwh,
+  first(soc_clean ORDER BY timestamp_ms, id) AS soc_start,
+  last(soc_clean ORDER BY timestamp_ms, id) AS soc_end
+FROM r WHERE state = '{state}' GROUP BY vehicle_id, run
+"""
+
+
+CHARGING_SESSIONS_SQL = state_runs_sql("CHARGING")
+DISCHARGE_TRIPS_SQL = state_runs_sql("DISCHARGING")
+
+ASOF_DISTANCE_SQL = """
+WITH c AS (
+  SELECT t.id, t.vehicle_id, t.timestamp_ms, d.id AS distance_id, d.timestamp_ms AS distance_ms, d.distance_km,
+    row_number() OVER (PARTITION BY t.id ORDER BY d.timestamp_ms DESC NULLS LAST, d.id DESC NULLS LAST) AS rn
+  FROM telemetry t LEFT JOIN distance_travelled d
+    ON d.vehicle_id = t.vehicle_id AND d.timestamp_ms <= t.timestamp_ms)
+SELECT id, vehicle_id, timestamp_ms, distance_id, distance_ms, distance_km FROM c WHERE rn = 1
+"""
+
+_CLEAN_TELEMETRY_SQL = """
+SELECT id, timestamp_ms, vehicle_id,
+  CASE WHEN NOT isnan(soc) THEN soc END AS soc,
+  CASE WHEN NOT isnan(soh) THEN soh END AS soh,
+  CASE WHEN NOT isnan(battery_voltage) THEN battery_voltage END AS battery_voltage,
+  CASE WHEN NOT isnan("current") THEN "current" END AS "current",
+  CASE WHEN NOT isnan(battery_temp) THEN battery_temp END AS battery_temp,
+  CASE WHEN NOT isnan(charge_cycle) THEN charge_cycle END AS charge_cycle
+FROM telemetry
+"""
+
+LATEST_VEHICLE_STATUS_SQL = f"""
+WITH t AS ({_CLEAN_TELEMETRY_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp_ms DESC, id DESC) AS rn FROM t)
+SELECT vehicle_id, id, timestamp_ms, soc, soh, battery_voltage, "current", battery_temp, charge_cycle,
+  CASE WHEN "current" < -0.5 THEN 'CHARGING' WHEN "current" > 0.5 THEN 'DISCHARGING' ELSE 'IDLE' END AS state,
+  battery_voltage * abs("current") AS power_w
+FROM l WHERE rn = 1
+"""
+
+VEHICLE_HEALTH_SQL = f"""
+WITH t AS ({_CLEAN_TELEMETRY_SQL})
+SELECT vehicle_id,
+  last(soh ORDER BY timestamp_ms, id) FILTER (WHERE soh IS NOT NULL) AS latest_soh,
+  last(timestamp_ms ORDER BY timestamp_ms, id) FILTER (WHERE soh IS NOT NULL) AS latest_soh_ms,
+  last(charge_cycle ORDER BY timestamp_ms, id) FILTER (WHERE charge_cycle IS NOT NULL) AS latest_charge_cycle,
+  min(soh) AS min_soh, max(soh) AS max_soh
+FROM t GROUP BY vehicle_id
+"""
