@@ -232,3 +232,37 @@ SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, alert_type,
   count(*) AS alert_count, count(DISTINCT vehicle_id) AS vehicles
 FROM a GROUP BY ALL
 """
+
+ALERT_EPISODES_SQL = """
+WITH t AS (
+  SELECT id, timestamp_ms, vehicle_id,
+    CASE WHEN NOT isnan(soc) THEN soc END AS soc,
+    CASE WHEN NOT isnan("current") THEN "current" END AS cur,
+    CASE WHEN NOT isnan(battery_temp) THEN battery_temp END AS temp,
+    CASE WHEN NOT isnan(battery_voltage) THEN battery_voltage END AS volt
+  FROM telemetry),
+f AS (
+  SELECT vehicle_id, id, timestamp_ms, 'LOW_BATTERY' AS alert_type, coalesce(soc < 10, false) AS fires, soc AS val FROM t
+  UNION ALL SELECT vehicle_id, id, timestamp_ms, 'OVERCHARGING', coalesce(soc > 98 AND cur < 0, false), cur FROM t
+  UNION ALL SELECT vehicle_id, id, timestamp_ms, 'OVERHEATING', coalesce(temp > 50, false), temp FROM t
+  UNION ALL SELECT vehicle_id, id, timestamp_ms, 'VOLTAGE_OUT_OF_RANGE', coalesce(volt < 44 OR volt > 58, false), volt FROM t),
+r AS (
+  SELECT *, sum(CASE WHEN fires THEN 0 ELSE 1 END) OVER (
+    PARTITION BY vehicle_id, alert_type ORDER BY timestamp_ms, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f)
+SELECT vehicle_id, alert_type, first(id ORDER BY timestamp_ms, id) AS start_id, min(timestamp_ms) AS start_ms,
+  max(timestamp_ms) AS end_ms, count(*) AS samples, min(val) AS min_value, max(val) AS max_value
+FROM r WHERE fires GROUP BY vehicle_id, alert_type, run
+"""
+
+SENSOR_OFFLINE_EPISODES_SQL = """
+WITH t AS (
+  SELECT id, timestamp_ms, vehicle_id, battery_temp IS NULL OR isnan(battery_temp) AS silent FROM telemetry),
+r AS (
+  SELECT *, sum(CASE WHEN silent THEN 0 ELSE 1 END) OVER (
+    PARTITION BY vehicle_id ORDER BY timestamp_ms, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM t)
+SELECT vehicle_id, first(id ORDER BY timestamp_ms, id) AS start_id, min(timestamp_ms) AS start_ms,
+  max(timestamp_ms) AS end_ms, count(*) AS samples, count(*) - 9 AS alerts
+FROM r WHERE silent GROUP BY vehicle_id, run HAVING count(*) >= 10
+"""

@@ -494,3 +494,18 @@ SELECT vehicle_id,
   min(soh) AS min_soh, max(soh) AS max_soh
 FROM t GROUP BY vehicle_id
 """
+
+EFFICIENCY_SAME_WINDOW_SQL = f"""
+WITH iv AS ({INTERVALS_SQL}), ld AS ({LATEST_DISTANCE_SQL}),
+k AS (
+  SELECT iv.vehicle_id, CAST(sum(coalesce((iv.p + iv.pp) * iv.d, 0)) / 7200000000.0 AS DOUBLE) AS kwh
+  FROM iv JOIN ld ON iv.vehicle_id = ld.vehicle_id
+  WHERE iv.state = 'DISCHARGING' AND iv.timestamp_ms > ld.timestamp_ms - 86400000 AND iv.timestamp_ms <= ld.timestamp_ms
+  GROUP BY iv.vehicle_id)
+SELECT ld.vehicle_id, ld.timestamp_ms AS window_end_ms, ld.distance_km, coalesce(k.kwh, 0.0) AS discharge_kwh_24h,
+  CASE WHEN ld.distance_km IS NULL THEN NULL
+       WHEN ld.distance_km = 0 THEN CASE WHEN coalesce(k.kwh, 0.0) > 0 THEN CAST('inf' AS DOUBLE) END
+       ELSE coalesce(k.kwh, 0.0) / ld.distance_km END AS kwh_per_km
+FROM ld LEFT JOIN k ON ld.vehicle_id = k.vehicle_id
+WHERE ld.vehicle_id IN (SELECT vehicle_id FROM telemetry)
+"""

@@ -154,3 +154,34 @@ def per_vehicle_sample(telemetry: DataFrame, k: int = 100, seed: int = 7) -> Dat
     redo = top(t.join(short, "vehicle_id", "left_semi"))
     chosen = cand.join(short, "vehicle_id", "left_anti").unionByName(redo)
     return chosen.select(*schemas.TELEMETRY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over views named like the stored tables; the
+# tests compare the DataFrame results with it.
+
+DISTANCE_QUALITY_SQL = """
+SELECT vehicle_id, count(*) AS rows,
+  count(*) FILTER (WHERE distance_km IS NULL OR isnan(distance_km)) AS null_km,
+  count(*) FILTER (WHERE distance_km = 0) AS zero_km,
+  count(*) FILTER (WHERE distance_km < 0) AS negative_km,
+  count(*) FILTER (WHERE distance_km > 2000 AND NOT isnan(distance_km)) AS over_2000_km,
+  max(distance_km) FILTER (WHERE distance_km >= 0 AND distance_km <= 2000) AS max_valid_km
+FROM distance_travelled GROUP BY vehicle_id
+"""
+
+REPEATED_SNAPSHOTS_SQL = """
+WITH g AS (
+  SELECT vehicle_id, count(*) AS c FROM telemetry
+  GROUP BY vehicle_id, timestamp_ms, soc, soh, battery_voltage, "current", battery_temp, charge_cycle)
+SELECT vehicle_id, sum(c) AS samples, count(*) AS distinct_readings, sum(c) - count(*) AS repeated_rows,
+  max(c) AS longest_group
+FROM g GROUP BY vehicle_id
+"""
+
+LATE_ARRIVAL_SQL = """
+WITH t AS (
+  SELECT timestamp_ms, (epoch_us(created_at) - timestamp_ms * 1000) / 3600000000.0 AS delay_h FROM telemetry)
+SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE delay_h > 1) AS late_rows, max(delay_h) AS max_delay_h
+FROM t GROUP BY ALL
+"""

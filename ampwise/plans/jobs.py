@@ -380,3 +380,33 @@ def low_battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions, with the held-out area under the ROC curve on every row."""
     pred, auc = md.low_battery_forecast(_telemetry(spark, data_dir))
     return pred.withColumn("holdout_auc", F.lit(float(auc)))
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs composed here ------------------
+
+REPORT_PREVIEW_SQL = f"""
+WITH s AS ({en.ENERGY_SUMMARY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY vehicle_id) AS INTEGER) AS position, * FROM s ORDER BY vehicle_id LIMIT 10
+"""
+
+LATEST_TELEMETRY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS position, * FROM telemetry ORDER BY id DESC LIMIT 5
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM telemetry) AS telemetry_rows,
+  (SELECT count(*) FROM distance_travelled) AS distance_rows,
+  (SELECT count(*) FROM ({al.ALERTS_LOG_SQL})) AS alert_rows
+"""
+
+FLEET_DAILY_ROLLUP_SQL = f"""
+WITH iv AS ({en.INTERVALS_SQL}),
+daily AS (
+  SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(DISTINCT vehicle_id) AS vehicles,
+    count(*) AS samples,
+    CAST(coalesce(sum(CASE WHEN state = 'CHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS charged_kwh,
+    CAST(coalesce(sum(CASE WHEN state = 'DISCHARGING' THEN coalesce((p + pp) * d, 0) END), 0) / 7200000000.0 AS DOUBLE) AS discharged_kwh
+  FROM iv GROUP BY 1),
+a AS (SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS alerts FROM ({al.ALERTS_LOG_SQL}) GROUP BY 1)
+SELECT daily.*, coalesce(a.alerts, 0) AS alerts FROM daily LEFT JOIN a USING (day)
+"""

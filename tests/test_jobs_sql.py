@@ -5,6 +5,7 @@ from oracle import compare
 
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.operators import quality as qu
 from ampwise.plans import jobs
 
 CASES = {
@@ -21,6 +22,16 @@ CASES = {
     "alerts_by_type": al.ALERTS_BY_TYPE_SQL,
     "top_alert_vehicles": al.TOP_ALERT_VEHICLES_SQL,
     "alerts_daily_by_type": al.ALERTS_DAILY_SQL,
+    "alert_episodes": al.ALERT_EPISODES_SQL,
+    "sensor_offline_episodes": al.SENSOR_OFFLINE_EPISODES_SQL,
+    "efficiency_same_window": en.EFFICIENCY_SAME_WINDOW_SQL,
+    "distance_quality": qu.DISTANCE_QUALITY_SQL,
+    "repeated_snapshots": qu.REPEATED_SNAPSHOTS_SQL,
+    "late_arrival_report": qu.LATE_ARRIVAL_SQL,
+    "report_preview": jobs.REPORT_PREVIEW_SQL,
+    "latest_telemetry": jobs.LATEST_TELEMETRY_SQL,
+    "row_counts": jobs.ROW_COUNTS_SQL,
+    "fleet_daily_rollup": jobs.FLEET_DAILY_ROLLUP_SQL,
 }
 
 
