@@ -324,3 +324,36 @@ def vehicle_coverage(telemetry: DataFrame, distance: DataFrame, responses: DataF
         "in_distance": F.col("distance_rows") > 0,
         "in_responses": F.col("calls") > 0,
     })
+
+
+# Reference SQL (DuckDB dialect) over views named like the stored tables; the
+# tests compare the DataFrame results with it.
+
+CYCLE_TIMING_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_seq) * FROM responses)
+SELECT cycle_id, any_value(collection) AS collection, count(*) AS calls, min(fetched_at_ms) AS first_ms,
+  max(fetched_at_ms) AS last_ms, (max(fetched_at_ms) - min(fetched_at_ms)) / 1000.0 AS duration_s,
+  CASE any_value(collection) WHEN 'telemetry' THEN (max(fetched_at_ms) - min(fetched_at_ms)) / 1000.0 > 30
+       WHEN 'distance' THEN (max(fetched_at_ms) - min(fetched_at_ms)) / 1000.0 > 300 ELSE false END AS over_budget
+FROM c GROUP BY cycle_id
+"""
+
+LANDING_LAG_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_seq) * FROM responses),
+l AS (SELECT fetched_at_ms, (epoch_us(landed_at) - fetched_at_ms * 1000) / 1000000.0 AS lag_s FROM c)
+SELECT date_trunc('hour', make_timestamp(fetched_at_ms * 1000)) AS hour, count(*) AS lines,
+  count(*) FILTER (WHERE lag_s > 600) AS late_lines, max(lag_s) AS max_lag_s, avg(lag_s) AS avg_lag_s
+FROM l GROUP BY ALL
+"""
+
+VEHICLE_COVERAGE_SQL = """
+WITH t AS (SELECT vehicle_id, count(*) AS telemetry_rows FROM telemetry GROUP BY ALL),
+d AS (SELECT vehicle_id, count(*) AS distance_rows FROM distance_travelled GROUP BY ALL),
+r AS (SELECT vehicle_id, count(DISTINCT request_seq) AS calls FROM responses
+      WHERE endpoint IN ('can_latest', 'distance') AND vehicle_id IS NOT NULL GROUP BY ALL),
+v AS (SELECT vehicle_id FROM t UNION SELECT vehicle_id FROM d UNION SELECT vehicle_id FROM r)
+SELECT v.vehicle_id, coalesce(telemetry_rows, 0) AS telemetry_rows, coalesce(distance_rows, 0) AS distance_rows,
+  coalesce(calls, 0) AS calls, coalesce(telemetry_rows, 0) > 0 AS in_telemetry,
+  coalesce(distance_rows, 0) > 0 AS in_distance, coalesce(calls, 0) > 0 AS in_responses
+FROM v LEFT JOIN t USING (vehicle_id) LEFT JOIN d USING (vehicle_id) LEFT JOIN r USING (vehicle_id)
+"""

@@ -185,3 +185,24 @@ SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS row
   count(*) FILTER (WHERE delay_h > 1) AS late_rows, max(delay_h) AS max_delay_h
 FROM t GROUP BY ALL
 """
+
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{m}' AS metric, count(*) AS rows, count(*) - count("{m}") AS nulls,
+  count(*) FILTER (WHERE isnan("{m}")) AS nans,
+  min("{m}") FILTER (WHERE NOT isnan("{m}")) AS min_value, max("{m}") FILTER (WHERE NOT isnan("{m}")) AS max_value,
+  count(*) FILTER (WHERE NOT isnan("{m}") AND ("{m}" < {lo} OR "{m}" > {hi})) AS out_of_bounds
+FROM telemetry"""
+    for m, (lo, hi) in METRIC_BOUNDS.items()
+)
+
+TYPED_TELEMETRY_SQL = """
+SELECT id, timestamp_ms, make_timestamp(timestamp_ms * 1000) AS "timestamp", vehicle_id,
+  CASE WHEN NOT isnan(soc) THEN soc END AS soc,
+  CASE WHEN NOT isnan(soh) THEN soh END AS soh,
+  CASE WHEN NOT isnan(battery_voltage) THEN battery_voltage END AS battery_voltage,
+  CASE WHEN NOT isnan("current") THEN "current" END AS "current",
+  CASE WHEN NOT isnan(battery_temp) THEN battery_temp END AS battery_temp,
+  CASE WHEN NOT isnan(charge_cycle) THEN charge_cycle END AS charge_cycle,
+  created_at
+FROM telemetry
+"""

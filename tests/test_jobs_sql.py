@@ -5,6 +5,7 @@ from oracle import compare
 
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.operators import ingest as ig
 from ampwise.operators import quality as qu
 from ampwise.plans import jobs
 
@@ -32,6 +33,11 @@ CASES = {
     "latest_telemetry": jobs.LATEST_TELEMETRY_SQL,
     "row_counts": jobs.ROW_COUNTS_SQL,
     "fleet_daily_rollup": jobs.FLEET_DAILY_ROLLUP_SQL,
+    "data_quality_profile": qu.DATA_QUALITY_PROFILE_SQL,
+    "typed_telemetry_view": qu.TYPED_TELEMETRY_SQL,
+    "cycle_timing": ig.CYCLE_TIMING_SQL,
+    "landing_lag_report": ig.LANDING_LAG_SQL,
+    "vehicle_coverage": ig.VEHICLE_COVERAGE_SQL,
 }
 
 
