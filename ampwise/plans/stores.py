@@ -138,7 +138,7 @@ def _sample_rows(telemetry: DataFrame) -> DataFrame:
     return t.select("vehicle_id", "id", "timestamp_ms", "state", "power_w")
 
 
-def _state_sums(rows: DataFrame) -> list:
+def state_sums(rows: DataFrame) -> list:
     """Additive per-vehicle sums: interval terms by state, power sums and counts."""
     def s(state, col):
         return F.coalesce(F.sum(F.when(F.col("state") == state, F.col(col))), F.lit(0))
@@ -162,7 +162,7 @@ def _state_sums(rows: DataFrame) -> list:
 def summarize_state(telemetry: DataFrame, hot=None) -> DataFrame:
     """Run one: the additive per-vehicle state of the energy summary."""
     iv = en.sample_intervals(telemetry, hot=hot)
-    return iv.groupBy("vehicle_id").agg(*_state_sums(iv))
+    return iv.groupBy("vehicle_id").agg(*state_sums(iv))
 
 
 def _pair_terms(rows: DataFrame, hot) -> DataFrame:
@@ -194,7 +194,7 @@ def fold_increment(state: DataFrame, base_store: DataFrame, increment: DataFrame
 
     def span_sums(rows, sign):
         iv = _pair_terms(rows, hot)
-        g = iv.groupBy("vehicle_id").agg(*_state_sums(iv))
+        g = iv.groupBy("vehicle_id").agg(*state_sums(iv))
         return g.select("vehicle_id", *[(F.col(c) * F.lit(sign)).alias(c) for c in STATE_COLUMNS[1:]])
 
     # The predecessor opens both stretches (so its own earlier interval is

@@ -4,10 +4,10 @@ Ingest follows the landed API calls (every 30 s for CAN, every 5 minutes
 for distance) and writes exactly once: duplicates are dropped with a
 bounded, watermarked state, and every micro-batch writes into its own
 batch-keyed folder. The live views keep per-vehicle results current while
-rows arrive late: a late row changes its neighbours, so each batch
-recomputes the vehicles it touches from the series stored so far, or folds
-the batch into additive per-vehicle totals where the change can be
-computed from the stretch after the earliest new row.
+rows arrive late: a late row changes the figures after it, so each batch
+recomputes only the days of each touched vehicle from its earliest new
+row's day on, continuing from a small per-(vehicle, day) summary (see
+``tails``).
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 
 from ampwise import schemas
 from ampwise.functions import payloads as pl
-from ampwise.functions.columns import utc_hour
+from ampwise.functions.columns import utc_day, utc_hour
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.plans import stores
+from ampwise.streaming import tails
 from ampwise.streaming.state import (
     newest_per_key,
     read_all_batches,
@@ -209,28 +210,8 @@ def read_distance_board(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, schema)
 
 
-# Per-vehicle results recomputed from the stored series when a batch touches a vehicle.
-
-def _series_recompute_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             compute, schema, trigger, files_per_trigger):
-    """Each batch appends its rows to the stored series, then recomputes
-    ``compute(series_of_touched_vehicles)`` and replaces those vehicles' rows
-    in the versioned result table."""
-    t = telemetry_stream(spark, source, files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        write_batch(batch, f"{out_dir}/series", batch_id)
-        series = read_all_batches(s, f"{out_dir}/series", schemas.TELEMETRY)
-        touched = batch.select("vehicle_id").distinct()
-        fresh = compute(series.join(touched, "vehicle_id", "left_semi"))
-        prev = read_version(s, f"{out_dir}/result", batch_id - 1, schema)
-        merged = prev.join(touched, "vehicle_id", "left_anti").unionByName(fresh.select(*schema.fieldNames()))
-        write_batch(merged, f"{out_dir}/result", batch_id)
-
-    w = t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_to_end(w, trigger)
-
+# Per-vehicle results that late rows change: recomputed over each touched
+# vehicle's tail only (see ``tails``).
 
 OFFLINE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("timestamp_ms", T.LongType()),
@@ -250,31 +231,84 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def _tail_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, update, trigger,
+                 files_per_trigger):
+    """Runs ``update(scanned_tails, first_days, batch, batch_id)`` after each
+    batch has been appended and its tails recomputed."""
+    t = telemetry_stream(spark, source, files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scanned, first = tails.advance(batch, batch_id, out_dir)
+        try:
+            update(scanned, first, batch, batch_id)
+        finally:
+            scanned.unpersist()
+            first.unpersist()
+
+    w = t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run_to_end(w, trigger)
+
+
+def _offline_from_tails(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.col("streak") >= al.OFFLINE_MIN_STREAK).select(
+        "id", "timestamp_ms", "vehicle_id", F.col("streak").cast("bigint").alias("streak"),
+        F.lit(al.SENSOR_OFFLINE).alias("alert_type"), F.lit("NA").alias("alert_value"),
+    )
+
+
+def _replace_offline(scanned: DataFrame, first: DataFrame, base: str, batch_id: int):
+    """Writes offline-alert version batch_id; returns (previous version, fresh region alerts)."""
+    s = scanned.sparkSession
+    prev = read_version(s, base, batch_id - 1, OFFLINE_SCHEMA)
+    fresh = _offline_from_tails(scanned)
+    write_batch(tails.replace_region(prev, fresh, first, utc_day("timestamp_ms")), base, batch_id)
+    return prev, fresh
+
+
 def sensor_offline_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
     """Sensor-offline alerts kept current: a late row can lengthen, split or
-    reset a streak, so touched vehicles' alerts are recomputed and replaced."""
-    return _series_recompute_stream(spark, source, out_dir, checkpoint, al.sensor_offline_alerts,
-                                    OFFLINE_SCHEMA, trigger, files_per_trigger)
+    reset a streak, so each touched vehicle's alerts from its first new day
+    on are recomputed and replaced."""
+    def update(scanned, first, batch, batch_id):
+        _replace_offline(scanned, first, f"{out_dir}/result", batch_id)
+    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
 
 
 def alert_count_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    def compute(series):
-        return al.alerts_summary(al.alerts_log(series))
-    return _series_recompute_stream(spark, source, out_dir, checkpoint, compute, ALERT_COUNT_SCHEMA,
-                                    trigger, files_per_trigger)
+    """Alert counts per (type, vehicle): threshold alerts of the new rows add
+    to the counts; sensor-offline counts change by the recomputed region's
+    alerts minus the ones it replaced."""
+    def update(scanned, first, batch, batch_id):
+        s = batch.sparkSession
+        prev_off, fresh_off = _replace_offline(scanned, first, f"{out_dir}/offline", batch_id)
+        replaced = prev_off.join(first, "vehicle_id").where(utc_day("timestamp_ms") >= F.col("d0"))
+        one = F.lit(1).cast("bigint")
+        delta = (
+            al.threshold_alerts(batch).select("alert_type", "vehicle_id", one.alias("n"))
+            .unionByName(fresh_off.select("alert_type", "vehicle_id", one.alias("n")))
+            .unionByName(replaced.select("alert_type", "vehicle_id", (-one).alias("n")))
+        )
+        prev = read_version(s, f"{out_dir}/result", batch_id - 1, ALERT_COUNT_SCHEMA)
+        counts = prev.select("alert_type", "vehicle_id", F.col("alert_count").alias("n")).unionByName(delta)
+        counts = counts.groupBy("alert_type", "vehicle_id").agg(F.sum("n").cast("bigint").alias("alert_count"))
+        write_batch(counts.where(F.col("alert_count") > 0), f"{out_dir}/result", batch_id)
+    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
 
 
 def hourly_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    def compute(series):
-        iv = en.sample_intervals(series).withColumn("hour", utc_hour("timestamp_ms"))
+    """Energy per vehicle and UTC hour; the hours from each touched vehicle's
+    first new day on are recomputed from its tail and replaced."""
+    def update(scanned, first, batch, batch_id):
         st = F.col("state")
-        return iv.groupBy("vehicle_id", "hour").agg(
+        fresh = scanned.groupBy("vehicle_id", utc_hour("timestamp_ms").alias("hour")).agg(
             F.count(F.lit(1)).alias("samples"),
             F.coalesce(F.sum(F.when(st == "CHARGING", F.col("kwh_term"))), F.lit(0.0)).alias("charged"),
             F.coalesce(F.sum(F.when(st == "DISCHARGING", F.col("kwh_term"))), F.lit(0.0)).alias("discharged"),
         )
-    return _series_recompute_stream(spark, source, out_dir, checkpoint, compute, HOURLY_SCHEMA,
-                                    trigger, files_per_trigger)
+        prev = read_version(batch.sparkSession, f"{out_dir}/result", batch_id - 1, HOURLY_SCHEMA)
+        day = utc_day(F.unix_millis("hour"))
+        write_batch(tails.replace_region(prev, fresh, first, day), f"{out_dir}/result", batch_id)
+    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
 
 
 def read_result(spark: SparkSession, out_dir: str, schema) -> DataFrame:
@@ -293,38 +327,18 @@ def read_hourly_energy(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Live energy: additive per-vehicle totals folded batch by batch.
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("kwh_c", T.DoubleType()), T.StructField("kwh_d", T.DoubleType()),
-    T.StructField("ms_c", T.LongType()), T.StructField("ms_d", T.LongType()), T.StructField("ms_i", T.LongType()),
-    T.StructField("pw_c", T.DoubleType()), T.StructField("pn_c", T.LongType()),
-    T.StructField("pw_d", T.DoubleType()), T.StructField("pn_d", T.LongType()),
-])
-
-
 def live_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    """Per-vehicle energy and state-time totals, folded in batch by batch.
-
-    The totals are sums over intervals, so a batch changes them only on the
-    stretch from each vehicle's earliest new row on; that stretch is re-read
-    from the stored series and the difference is added to the previous
-    version of the totals (see ``stores.fold_increment``)."""
-    t = telemetry_stream(spark, source, files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        held = read_all_batches(s, f"{out_dir}/series", schemas.TELEMETRY, before=batch_id)
-        state = read_version(s, f"{out_dir}/state", batch_id - 1, STATE_SCHEMA)
-        new_state = stores.fold_increment(state, held, batch, hot=[])
-        # Batch-keyed writes: a replay of this batch rewrites the same folders.
-        write_batch(new_state, f"{out_dir}/state", batch_id)
-        write_batch(batch, f"{out_dir}/series", batch_id)
-
-    w = t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_to_end(w, trigger)
+    """Per-vehicle energy and state-time totals kept live. The per-(vehicle,
+    day) summary that every tail recompute rewrites holds each day's additive
+    energy sums, so the totals are their sums per vehicle and a late row
+    only recomputes its vehicle's days from its own day on."""
+    def update(scanned, first, batch, batch_id):
+        pass
+    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
 
 
 def read_live_energy(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = read_latest(spark, f"{out_dir}/state", STATE_SCHEMA)
+    days = read_latest(spark, f"{out_dir}/summary", tails.SUMMARY_SCHEMA)
+    state = days.groupBy("vehicle_id").agg(*[F.sum(c).alias(c) for c in stores.STATE_COLUMNS[1:]])
     empty = spark.createDataFrame([], schemas.DISTANCE)
     return stores.state_to_summary(state, empty).drop("distance_km", "energy_effic_kwhpkm")
