@@ -102,15 +102,20 @@ def flatten_can(validated: DataFrame, with_fallback_flag: bool = False, extra: S
     return good.select(*can_reading_columns(with_fallback_flag), *extra)
 
 
-def flatten_distance(validated: DataFrame) -> DataFrame:
-    good = validated.where((F.col("endpoint") == DISTANCE) & F.col("failure_reason").isNull())
-    return good.select(
+def distance_reading_columns() -> list[Column]:
+    """The distance row of a good distance call, from its parsed body."""
+    return [
         F.col("request_seq").alias("id"),
         F.col("end_time").alias("timestamp_ms"),
-        "vehicle_id",
+        F.col("vehicle_id"),
         pl.first_present_number(F.col("_v"), DISTANCE_KEYS).alias("distance_km"),
         F.current_timestamp().alias("created_at"),
-    )
+    ]
+
+
+def flatten_distance(validated: DataFrame) -> DataFrame:
+    good = validated.where((F.col("endpoint") == DISTANCE) & F.col("failure_reason").isNull())
+    return good.select(*distance_reading_columns())
 
 
 def telemetry_from_responses(responses: DataFrame) -> DataFrame:

@@ -55,20 +55,33 @@ def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path:
     """Appends the good calls of one kind ('telemetry' or 'distance') to the
     store and the failed ones to the rejects table. Calls already stored
     (by id = request_seq) are skipped, so a rerun over the same landed lines
-    adds nothing. Returns the store."""
+    adds nothing. Returns the store.
+
+    Bodies are parsed once: each call becomes either its flattened row or
+    its reject row (raw body kept only there), and that compact projection
+    is persisted for the two writes, so no body is parsed twice."""
     spark = responses.sparkSession
     endpoint = ig.CAN if kind == "telemetry" else ig.DISTANCE
     calls = ig.validate(distinct_calls(responses.where(F.col("endpoint") == endpoint)))
-    good = ig.flatten_can(calls) if kind == "telemetry" else ig.flatten_distance(calls)
-    bad = ig.rejects(calls)
-    held = read_if_exists(spark, store_path, _store_schema(kind))
-    if held is not None:
-        good = good.join(held.select("id"), "id", "left_anti")
-    held_rejects = read_if_exists(spark, rejects_path)
-    if held_rejects is not None:
-        bad = bad.join(held_rejects.select("request_seq"), "request_seq", "left_anti")
-    append_table(with_event_date(good), store_path, [DATE])
-    append_table(bad, rejects_path)
+    ok = F.col("failure_reason").isNull()
+    row = ig.can_reading_columns() if kind == "telemetry" else ig.distance_reading_columns()
+    compact = calls.select(
+        F.when(ok, F.struct(*row)).alias("_good"),
+        F.when(~ok, F.struct(*ig.REJECT_COLUMNS)).alias("_bad"),
+    ).persist()
+    try:
+        good = compact.where(F.col("_good").isNotNull()).select("_good.*")
+        bad = compact.where(F.col("_bad").isNotNull()).select("_bad.*")
+        held = read_if_exists(spark, store_path, _store_schema(kind))
+        if held is not None:
+            good = good.join(held.select("id"), "id", "left_anti")
+        held_rejects = read_if_exists(spark, rejects_path)
+        if held_rejects is not None:
+            bad = bad.join(held_rejects.select("request_seq"), "request_seq", "left_anti")
+        append_table(with_event_date(good), store_path, [DATE])
+        append_table(bad, rejects_path)
+    finally:
+        compact.unpersist()
     return read_store(spark, store_path, kind)
 
 
