@@ -8,7 +8,9 @@ ordered series and uses the skew-safe ordered scan.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +47,13 @@ def default_rules(low_soc: float = 10.0, high_soc: float = 98.0, max_temp: float
 
 
 def fired_rules(telemetry: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """One row per (sample, fired rule) with the numeric value, in one scan."""
+    """One row per (sample, fired rule) with the numeric value, in one scan.
+
+    The rules, or-ed over the raw columns, are applied first: a superset of
+    the samples that fire (a NaN may pass it, and is dropped once read as
+    NULL), which Parquet row-group statistics can use to skip data."""
     rules = list(rules or default_rules())
-    t = clean_metrics(telemetry)
+    t = clean_metrics(telemetry.where(reduce(operator.or_, [r.predicate for r in rules])))
     hits = F.array_compact(
         F.array(*[F.when(r.predicate, F.struct(F.lit(r.name).alias("alert_type"), F.col(r.value).alias("value")))
                   for r in rules])
