@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-
-
 from ampwise.operators import ingest as ig
 from helpers import by_key, response_rows, telemetry_rows
 
