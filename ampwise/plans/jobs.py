@@ -20,7 +20,8 @@ from ampwise.operators import ingest as ig
 from ampwise.operators import models as md
 from ampwise.operators import quality as qu
 from ampwise.plans import reports, stores
-from ampwise.plans.workspace import run_folder
+from ampwise.plans.workspace import materialize, run_folder
+from ampwise.sources.sinks import write_csv_report
 from ampwise.sources.tables import read_distance, read_responses, read_telemetry, table_path, typed_telemetry
 
 
@@ -120,8 +121,12 @@ def sensor_offline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert counts per (type, vehicle), numbered in report order and written
+    as a CSV folder in that order (part files follow the range partitions)."""
     s = al.alerts_summary(_alerts(spark, data_dir))
-    return with_position(s, ["alert_type", F.desc("alert_count"), "vehicle_id"])
+    ranked = materialize(with_position(s, ["alert_type", F.desc("alert_count"), "vehicle_id"]))
+    write_csv_report(ranked.orderBy("position"), run_folder(spark, "alerts_summary") + "/alerts_summary")
+    return ranked
 
 
 def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,20 @@ def test_summary_counts_add_up(spark, sf001):
     log = al.alerts_log(t)
     total = al.alerts_summary(log).agg(F.sum("alert_count")).first()[0]
     assert total == log.count()
+
+
+def test_alerts_summary_csv_in_position_order(spark, sf001):
+    import glob
+
+    from ampwise.plans import jobs
+    from ampwise.plans.workspace import shared_root
+
+    before = set(glob.glob(f"{shared_root(spark)}/ampwise-runs/alerts_summary/*"))
+    ranked = jobs.alerts_summary(spark, sf001)
+    (run,) = set(glob.glob(f"{shared_root(spark)}/ampwise-runs/alerts_summary/*")) - before
+    parts = sorted(glob.glob(f"{run}/alerts_summary/part-*.csv"))
+    lines = [ln.rstrip("\n") for p in parts for ln in open(p)]
+    header = lines[0]
+    assert header == "alert_type,vehicle_id,alert_count,position"
+    positions = [int(ln.rsplit(",", 1)[1]) for ln in lines if ln != header]
+    assert positions == list(range(1, ranked.count() + 1))
