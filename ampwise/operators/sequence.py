@@ -3,15 +3,18 @@
 Most battery figures need the previous sample of the same vehicle, a row
 number, or a running count, all in (timestamp_ms, id) order. A plain
 ``Window.partitionBy("vehicle_id")`` sorts each vehicle in one task, and one
-shared vehicle may hold a third of all rows. So each series is cut into time
-buckets; the window runs per (vehicle, bucket), and what crosses a bucket
-boundary (the previous row, counts and maxima so far) comes from a small
-per-bucket summary whose size is bounded by the time span, not the data.
-
-Busy vehicles get fine buckets (a minute by default), the rest one bucket
-per day. The list of busy vehicles is collected to the driver, and it is
-bounded: a vehicle is busy only with at least ``hot_fraction`` of all rows, so
-there are at most ``1 / hot_fraction`` of them.
+shared vehicle may hold a third of all rows. So each series is cut into
+buckets that are contiguous in that order; the window runs per (vehicle,
+bucket), and what crosses a bucket boundary (the previous row, counts and
+maxima so far) comes from a small per-bucket summary.
+
+Vehicles get one bucket per UTC day. Busy vehicles (at least
+``hot_fraction`` of all rows) are instead range-partitioned on
+(vehicle, time, id) into equal-count buckets: a parked vehicle that keeps
+returning the same stale snapshot stores many rows with one timestamp, which
+no time bucket could split, while the range partitioner breaks such ties by
+id. The list of busy vehicles is collected to the driver, and it is
+bounded: at most ``1 / hot_fraction`` of them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bkt"
 COARSE_BUCKET_MS = 86_400_000
-FINE_BUCKET_MS = 60_000
 HOT_FRACTION = 0.001
 HOT_MIN_ROWS = 2_000_000
 
@@ -52,23 +54,38 @@ def resolve_hot(df: DataFrame, hot: Sequence | None, kw: dict, key: str = "vehic
     return list(hot) if hot is not None else heavy_keys(df, key, fraction, min_rows)
 
 
-def time_bucket(ts: str, key: str, hot: Sequence = (),
-                coarse_ms: int = COARSE_BUCKET_MS, fine_ms: int = FINE_BUCKET_MS) -> Column:
-    coarse = F.floor(F.col(ts) / F.lit(coarse_ms))
-    if not hot:
-        return coarse
-    return F.when(F.col(key).isin(list(hot)), F.floor(F.col(ts) / F.lit(fine_ms))).otherwise(coarse)
+def time_bucket(ts: str, coarse_ms: int = COARSE_BUCKET_MS) -> Column:
+    return F.floor(F.col(ts) / F.lit(coarse_ms))
+
 
+def with_bucket(df: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None,
+                hot_buckets: int | None = None, coarse_ms: int = COARSE_BUCKET_MS, **kw) -> DataFrame:
+    """Adds the bucket column (ordered like ``order`` within a key); finds
+    the busy keys itself when not given. Busy keys' rows are cut into
+    ``hot_buckets`` (default: the shuffle partition count) range buckets.
+
+    Range bounds come from a sample that differs between executions, and
+    the scan reads the bucketed rows more than once, so the busy rows with
+    their buckets are checkpointed to the shared folder first."""
+    from ampwise.plans.workspace import materialize
 
-def with_bucket(df: DataFrame, key: str, ts: str, hot: Sequence | None = None, **kw) -> DataFrame:
-    """Adds the bucket column; finds the busy keys itself when not given."""
     if BUCKET in df.columns:
         return df
-    fraction = kw.pop("hot_fraction", HOT_FRACTION)
-    min_rows = kw.pop("hot_min_rows", HOT_MIN_ROWS)
     if hot is None:
-        hot = heavy_keys(df, key, fraction, min_rows)
-    return df.withColumn(BUCKET, time_bucket(ts, key, hot, **kw))
+        hot = heavy_keys(df, key, kw.pop("hot_fraction", HOT_FRACTION), kw.pop("hot_min_rows", HOT_MIN_ROWS))
+    kw.pop("hot_fraction", None)
+    kw.pop("hot_min_rows", None)
+    coarse = df.withColumn(BUCKET, time_bucket(order[0], coarse_ms))
+    if not hot:
+        return coarse
+    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
+    n = hot_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        df.where(is_hot)
+        .repartitionByRange(n, key, *order)
+        .withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+    )
+    return coarse.where(~is_hot).unionByName(ranged)
 
 
 def ordered_scan(
@@ -97,8 +114,7 @@ def ordered_scan(
     counts = dict(counts or {})
     maxes = dict(maxes or {})
     seq_of_last = dict(seq_of_last or {})
-    ts = order[0]
-    b = with_bucket(df, key, ts, hot, **bucket_kw)
+    b = with_bucket(df, key, order, hot, **bucket_kw)
 
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

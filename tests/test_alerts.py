@@ -44,7 +44,7 @@ def test_sensor_offline_streaks(spark, hot):
             n += 1
             ids[n] = (v, pos)
             rows.append(dict(id=n, vehicle_id=v, t_s=30 * pos, battery_temp=temp))
-    got = al.sensor_offline_alerts(telemetry_rows(spark, rows), hot=hot, fine_ms=60_000).collect()
+    got = al.sensor_offline_alerts(telemetry_rows(spark, rows), hot=hot, hot_buckets=3).collect()
     positions = sorted(ids[r.id] for r in got)
     assert positions == [("B", 10), ("D", 20), ("D", 21), ("D", 22)]
     assert {r.alert_value for r in got} == {"NA"}

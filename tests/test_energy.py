@@ -57,7 +57,7 @@ def test_energy_summary_hand_worked(spark):
 def test_energy_summary_with_fine_buckets_for_busy_vehicle(spark):
     t, d = telemetry_rows(spark, SAMPLES), distance_rows(spark, DISTANCES)
     # Busy-vehicle path: A and C are cut into one-second buckets.
-    _check_summary(en.energy_summary(t, d, hot=["A", "C"], fine_ms=1000))
+    _check_summary(en.energy_summary(t, d, hot=["A", "C"], hot_buckets=3))
 
 
 def test_busy_vehicle_detection_is_bounded(spark):
@@ -121,3 +121,23 @@ def test_matches_reference_sql(spark, sf001, name, sql):
           "intervals": lambda: en.interval_energy(t),
           "latest": lambda: en.latest_distance(d)}[name]()
     assert compare(df, sql, sf001) == []
+
+
+def test_busy_vehicle_with_one_repeated_timestamp_is_split(spark):
+    """A parked vehicle repeating one stale snapshot: hundreds of rows share
+    a timestamp, and range buckets still split them in (time, id) order."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ampwise.operators.sequence import BUCKET, ordered_scan
+
+    rows = [dict(id=i, vehicle_id="P", t_s=60 if 5 <= i < 600 else i, soc=float(i % 7)) for i in range(1, 700)]
+    rows += [dict(id=1000 + i, vehicle_id="Q", t_s=30 * i, soc=1.0) for i in range(20)]
+    t = telemetry_rows(spark, rows)
+    got = ordered_scan(t, "vehicle_id", ("timestamp_ms", "id"), lags=("id",), seq="seq",
+                       hot=["P"], hot_buckets=6, keep_bucket=True)
+    same_ts = got.where((F.col("vehicle_id") == "P") & (F.col("timestamp_ms") == t.where("id = 5").first().timestamp_ms))
+    assert same_ts.select(BUCKET).distinct().count() > 1
+    w = Window.partitionBy("vehicle_id").orderBy("timestamp_ms", "id")
+    want = t.select("id", F.lag("id").over(w).alias("prev_id"), F.row_number().over(w).alias("seq"))
+    assert sorted(tuple(r) for r in got.select("id", "prev_id", "seq").collect()) == sorted(tuple(r) for r in want.collect())
