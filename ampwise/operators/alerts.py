@@ -272,3 +272,7 @@ SELECT vehicle_id, first(id ORDER BY timestamp_ms, id) AS start_id, min(timestam
   max(timestamp_ms) AS end_ms, count(*) AS samples, count(*) - 9 AS alerts
 FROM r WHERE silent GROUP BY vehicle_id, run HAVING count(*) >= 10
 """
+
+ALERT_COUNTS_SQL = f"""
+SELECT alert_type, vehicle_id, count(*) AS alert_count FROM ({ALERTS_LOG_SQL}) GROUP BY ALL
+"""

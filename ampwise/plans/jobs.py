@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ampwise import schemas
 from ampwise.operators import alerts as al
+from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
 from ampwise.operators.energy import top_rows, with_position
 from ampwise.operators import ingest as ig
@@ -355,16 +356,17 @@ def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str =
     t, d = _telemetry(spark, data_dir), _distance(spark, data_dir)
     cut = F.to_utc_timestamp(F.lit(cutoff), "UTC")
     before, since = F.col("created_at") < cut, F.col("created_at") >= cut
-    # Run one.
+    # Run one: a date-partitioned store and the per-(vehicle, day) state.
     base_store = stores.init_store(t.where(before), f"{out}/telemetry", "telemetry")
-    stores.summarize_state(base_store).write.parquet(f"{out}/state")
+    stores.summarize_days(base_store).write.parquet(f"{out}/days")
     en.latest_distance(d.where(before)).write.parquet(f"{out}/latest_distance")
-    # Run two: stored state plus the increment only.
-    state = spark.read.parquet(f"{out}/state")
-    new_state = stores.fold_increment(state, stores.read_store(spark, f"{out}/telemetry", "telemetry"), t.where(since))
+    # Run two: stored state, the store from the touched days on, and the increment.
+    days = spark.read.schema(ds.SUMMARY_SCHEMA).parquet(f"{out}/days")
+    store = spark.read.schema(stores.store_schema("telemetry")).parquet(f"{out}/telemetry")
+    new_days = stores.fold_days(days, store, t.where(since))
     held = spark.read.parquet(f"{out}/latest_distance").withColumn("created_at", F.current_timestamp())
     dist = held.select(*schemas.DISTANCE_COLUMNS).unionByName(d.where(since))
-    return stores.state_to_summary(new_state, dist)
+    return stores.state_to_summary(ds.vehicle_totals(new_days), dist)
 
 
 # ---- learned views ----------------------------------------------------------

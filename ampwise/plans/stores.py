@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ampwise import schemas
-from ampwise.functions.columns import KWH_DIVISOR, MS_PER_HOUR, interval_kwh, ratio_or_inf, utc_day
+from ampwise.functions.columns import KWH_DIVISOR, MS_PER_HOUR, ratio_or_inf, utc_day
 from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
-from ampwise.operators.sequence import ordered_scan, resolve_hot
+from ampwise.operators import daily_state as ds
 from ampwise.plans.workspace import materialize
 from ampwise.sources.sinks import append_table, keyed_merge, overwrite_partitions
 from ampwise.sources.tables import distinct_calls
@@ -41,14 +41,15 @@ def with_event_date(df: DataFrame, ts: str = "timestamp_ms") -> DataFrame:
     return df.withColumn(DATE, utc_day(ts))
 
 
-def _store_schema(kind: str):
+def store_schema(kind: str):
+    """Schema of a stored table of one kind, with its event_date partition column."""
     base = schemas.TELEMETRY if kind == "telemetry" else schemas.DISTANCE
     return T.StructType([*base.fields, T.StructField(DATE, T.DateType())])
 
 
 def read_store(spark: SparkSession, path: str, kind: str) -> DataFrame:
     cols = schemas.TELEMETRY_COLUMNS if kind == "telemetry" else schemas.DISTANCE_COLUMNS
-    return spark.read.schema(_store_schema(kind)).parquet(path).select(*cols)
+    return spark.read.schema(store_schema(kind)).parquet(path).select(*cols)
 
 
 def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path: str) -> DataFrame:
@@ -72,7 +73,7 @@ def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path:
     try:
         good = compact.where(F.col("_good").isNotNull()).select("_good.*")
         bad = compact.where(F.col("_bad").isNotNull()).select("_bad.*")
-        held = read_if_exists(spark, store_path, _store_schema(kind))
+        held = read_if_exists(spark, store_path, store_schema(kind))
         if held is not None:
             good = good.join(held.select("id"), "id", "left_anti")
         held_rejects = read_if_exists(spark, rejects_path)
@@ -99,7 +100,7 @@ def init_store(df: DataFrame, path: str, kind: str) -> DataFrame:
 def compact_by_date(telemetry: DataFrame, path: str) -> DataFrame:
     """Rewrites telemetry into a table partitioned by UTC event date, each row once."""
     init_store(telemetry, path, "telemetry")
-    return telemetry.sparkSession.read.schema(_store_schema("telemetry")).parquet(path)
+    return telemetry.sparkSession.read.schema(store_schema("telemetry")).parquet(path)
 
 
 def merge_by_key(store_path: str, incoming: DataFrame, kind: str, keys: Sequence[str] = ("id",),
@@ -109,7 +110,7 @@ def merge_by_key(store_path: str, incoming: DataFrame, kind: str, keys: Sequence
     receive a row or lose a replaced one are rewritten. Running the same
     merge again changes nothing."""
     spark = incoming.sparkSession
-    existing = spark.read.schema(_store_schema(kind)).parquet(store_path)
+    existing = spark.read.schema(store_schema(kind)).parquet(store_path)
     merged = keyed_merge(existing, with_event_date(incoming), list(keys), DATE, keep_from_existing)
     # Cut the lineage so the store is not read by the plan that overwrites it.
     overwrite_partitions(materialize(merged), store_path, [DATE])
@@ -126,7 +127,7 @@ def backfill_window(responses: DataFrame, store_path: str, from_ms: int, to_ms:
     )
     calls = ig.validate(distinct_calls(window))
     fresh = with_event_date(ig.flatten_can(calls))
-    existing = spark.read.schema(_store_schema("telemetry")).parquet(store_path)
+    existing = spark.read.schema(store_schema("telemetry")).parquet(store_path)
     window_ids = calls.select(F.col("request_seq").alias("id"))
     touched = (
         fresh.select(DATE)
@@ -141,87 +142,44 @@ def backfill_window(responses: DataFrame, store_path: str, from_ms: int, to_ms:
 
 # ---- incremental energy summary ------------------------------------------
 
-STATE_COLUMNS = [
-    "vehicle_id", "kwh_c", "kwh_d", "ms_c", "ms_d", "ms_i", "pw_c", "pn_c", "pw_d", "pn_d",
-]
-
-
-def _sample_rows(telemetry: DataFrame) -> DataFrame:
-    t = en.prepare_telemetry(telemetry)
-    return t.select("vehicle_id", "id", "timestamp_ms", "state", "power_w")
-
-
-def state_sums(rows: DataFrame) -> list:
-    """Additive per-vehicle sums: interval terms by state, power sums and counts."""
-    def s(state, col):
-        return F.coalesce(F.sum(F.when(F.col("state") == state, F.col(col))), F.lit(0))
-
-    def cnt(state):
-        return F.count(F.when(F.col("state") == state, F.col("power_w")))
-
-    return [
-        s("CHARGING", "kwh_term").cast("double").alias("kwh_c"),
-        s("DISCHARGING", "kwh_term").cast("double").alias("kwh_d"),
-        s("CHARGING", "dt_ms").cast("bigint").alias("ms_c"),
-        s("DISCHARGING", "dt_ms").cast("bigint").alias("ms_d"),
-        s("IDLE", "dt_ms").cast("bigint").alias("ms_i"),
-        s("CHARGING", "power_w").cast("double").alias("pw_c"),
-        cnt("CHARGING").alias("pn_c"),
-        s("DISCHARGING", "power_w").cast("double").alias("pw_d"),
-        cnt("DISCHARGING").alias("pn_d"),
-    ]
-
-
-def summarize_state(telemetry: DataFrame, hot=None) -> DataFrame:
-    """Run one: the additive per-vehicle state of the energy summary."""
-    iv = en.sample_intervals(telemetry, hot=hot)
-    return iv.groupBy("vehicle_id").agg(*state_sums(iv))
-
-
-def _pair_terms(rows: DataFrame, hot) -> DataFrame:
-    """Interval terms of consecutive rows (dt_ms, kwh_term) in a series."""
-    s = ordered_scan(rows, "vehicle_id", en.ORDER, lags=("timestamp_ms", "power_w"), hot=hot)
-    dt = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
-    return s.withColumns({"dt_ms": F.coalesce(dt, F.lit(0)), "kwh_term": interval_kwh("power_w", "prev_power_w", dt)})
-
-
-def fold_increment(state: DataFrame, base_store: DataFrame, increment: DataFrame, hot=None) -> DataFrame:
-    """Run two: updates the stored state with newly stored rows.
-
-    A late row changes the interval of the sample after it, so for each
-    vehicle the base rows from just before its earliest new row onward are
-    re-read (older history is not touched); the sums over that stretch
-    before and after inserting the new rows give the exact change."""
-    if hot is None:
-        hot = resolve_hot(base_store, None, {})
-    new = _sample_rows(increment)
-    lo = new.groupBy("vehicle_id").agg(F.min(F.struct(*en.ORDER)).alias("_lo"))
-    base = _sample_rows(base_store).join(lo, "vehicle_id")
-    before = base.where(F.struct(*en.ORDER) < F.col("_lo"))
-    pred = before.groupBy("vehicle_id").agg(
-        F.max_by(F.struct("vehicle_id", "id", "timestamp_ms", "state", "power_w"), F.struct(*en.ORDER)).alias("_p")
-    ).select("_p.*")
-    tail = base.where(F.struct(*en.ORDER) >= F.col("_lo")).drop("_lo")
-    old_span = pred.unionByName(tail)
-    new_span = old_span.unionByName(new)
-
-    def span_sums(rows, sign):
-        iv = _pair_terms(rows, hot)
-        g = iv.groupBy("vehicle_id").agg(*state_sums(iv))
-        return g.select("vehicle_id", *[(F.col(c) * F.lit(sign)).alias(c) for c in STATE_COLUMNS[1:]])
-
-    # The predecessor opens both stretches (so its own earlier interval is
-    # not counted twice) and its power appears in both, cancelling out.
-    delta = span_sums(new_span, 1).unionByName(span_sums(old_span, -1))
-    combined = state.unionByName(delta).groupBy("vehicle_id").agg(
-        *[F.sum(c).alias(c) for c in STATE_COLUMNS[1:]]
-    )
-    return combined.select(
-        "vehicle_id",
-        *[F.col(c).cast("bigint").alias(c) if c.startswith(("ms_", "pn_")) else F.col(c) for c in STATE_COLUMNS[1:]],
+def _no_carry(first: DataFrame) -> DataFrame:
+    return first.select(
+        "vehicle_id", "d0", F.lit(0).cast("bigint").alias("carry_silent"),
+        F.lit(None).cast("bigint").alias("carry_ts"), F.lit(None).cast("bigint").alias("carry_id"),
+        F.lit(None).cast("double").alias("carry_power"),
     )
 
 
+def summarize_days(telemetry: DataFrame) -> DataFrame:
+    """Run one: the per-(vehicle, day) state of every stored row (see
+    ``operators.daily_state``); the energy totals are its sums per vehicle."""
+    t = telemetry.select(*schemas.TELEMETRY_COLUMNS)
+    scanned = ds.scan_tails(t, _no_carry(ds.first_days(t)))
+    return ds.tail_summary(scanned)
+
+
+def fold_days(days: DataFrame, store: DataFrame, increment: DataFrame) -> DataFrame:
+    """Run two: the day state updated with newly stored rows.
+
+    A late row changes the figures after it, so each touched vehicle's days
+    from its earliest new row's day on are recomputed from the store (read
+    only from that day on, pruned by the event_date partitions) plus the
+    new rows, continuing from the state of its earlier days; the rest of
+    the state is kept as it is. ``store`` must carry the event_date column."""
+    first = ds.first_days(increment).persist()
+    try:
+        d0_min = first.agg(F.min("d0")).first()[0]
+        if d0_min is None:
+            return days
+        held = store.where(F.col(DATE) >= F.lit(d0_min)).join(first, "vehicle_id").where(F.col(DATE) >= F.col("d0"))
+        tail = held.select(*schemas.TELEMETRY_COLUMNS).unionByName(increment.select(*schemas.TELEMETRY_COLUMNS))
+        scanned = ds.scan_tails(tail, ds.carry_in(days, first))
+        # Cut the lineage: the result outlives the persisted first days.
+        return materialize(ds.replace_region(days, ds.tail_summary(scanned), first, F.col(ds.DAY)))
+    finally:
+        first.unpersist()
+
+
 def state_to_summary(state: DataFrame, distance: DataFrame) -> DataFrame:
     hours = F.lit(float(MS_PER_HOUR))
     e = state.select(

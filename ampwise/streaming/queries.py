@@ -21,6 +21,7 @@ from ampwise.functions import payloads as pl
 from ampwise.functions.columns import utc_day, utc_hour
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.operators import daily_state as ds
 from ampwise.operators import ingest as ig
 from ampwise.plans import stores
 from ampwise.streaming import tails
@@ -261,7 +262,7 @@ def _replace_offline(scanned: DataFrame, first: DataFrame, base: str, batch_id:
     s = scanned.sparkSession
     prev = read_version(s, base, batch_id - 1, OFFLINE_SCHEMA)
     fresh = _offline_from_tails(scanned)
-    write_batch(tails.replace_region(prev, fresh, first, utc_day("timestamp_ms")), base, batch_id)
+    write_batch(ds.replace_region(prev, fresh, first, utc_day("timestamp_ms")), base, batch_id)
     return prev, fresh
 
 
@@ -307,7 +308,7 @@ def hourly_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files
         )
         prev = read_version(batch.sparkSession, f"{out_dir}/result", batch_id - 1, HOURLY_SCHEMA)
         day = utc_day(F.unix_millis("hour"))
-        write_batch(tails.replace_region(prev, fresh, first, day), f"{out_dir}/result", batch_id)
+        write_batch(ds.replace_region(prev, fresh, first, day), f"{out_dir}/result", batch_id)
     return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
 
 
@@ -338,7 +339,7 @@ def live_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files_p
 
 
 def read_live_energy(spark: SparkSession, out_dir: str) -> DataFrame:
-    days = read_latest(spark, f"{out_dir}/summary", tails.SUMMARY_SCHEMA)
-    state = days.groupBy("vehicle_id").agg(*[F.sum(c).alias(c) for c in stores.STATE_COLUMNS[1:]])
+    days = read_latest(spark, f"{out_dir}/summary", ds.SUMMARY_SCHEMA)
+    state = ds.vehicle_totals(days)
     empty = spark.createDataFrame([], schemas.DISTANCE)
     return stores.state_to_summary(state, empty).drop("distance_km", "energy_effic_kwhpkm")

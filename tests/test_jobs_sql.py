@@ -38,6 +38,7 @@ CASES = {
     "cycle_timing": ig.CYCLE_TIMING_SQL,
     "landing_lag_report": ig.LANDING_LAG_SQL,
     "vehicle_coverage": ig.VEHICLE_COVERAGE_SQL,
+    "incremental_energy_summary": en.ENERGY_SUMMARY_SQL,
 }
 
 

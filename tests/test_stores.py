@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from ampwise.operators import alerts as al
+from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
 from ampwise.plans import stores
 from helpers import distance_rows, response_rows, telemetry_rows
@@ -78,8 +79,9 @@ def test_incremental_summary_equals_full_recompute(spark):
            dict(id=43, vehicle_id="C", t_s=10, battery_voltage=50.0, current=2.0)]
     tb, ti = telemetry_rows(spark, base), telemetry_rows(spark, inc)
     d = distance_rows(spark, [dict(id=1, vehicle_id="A", t_s=400, distance_km=3.0)])
-    state = stores.summarize_state(tb)
-    folded = stores.state_to_summary(stores.fold_increment(state, tb, ti), d)
+    days = stores.summarize_days(tb)
+    store = stores.with_event_date(tb)
+    folded = stores.state_to_summary(ds.vehicle_totals(stores.fold_days(days, store, ti)), d)
     full = en.energy_summary(tb.unionByName(ti), d)
     a = {r.vehicle_id: r for r in folded.collect()}
     b = {r.vehicle_id: r for r in full.collect()}
