@@ -28,6 +28,8 @@ BUCKET = "_bkt"
 COARSE_BUCKET_MS = 86_400_000
 HOT_FRACTION = 0.001
 HOT_MIN_ROWS = 2_000_000
+# Rows per range bucket of a busy key: a few hundred MB of scanned columns per task.
+HOT_ROWS_PER_BUCKET = 5_000_000
 
 
 def heavy_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION,
@@ -62,7 +64,8 @@ def with_bucket(df: DataFrame, key: str, order: Sequence[str], hot: Sequence | N
                 hot_buckets: int | None = None, coarse_ms: int = COARSE_BUCKET_MS, **kw) -> DataFrame:
     """Adds the bucket column (ordered like ``order`` within a key); finds
     the busy keys itself when not given. Busy keys' rows are cut into
-    ``hot_buckets`` (default: the shuffle partition count) range buckets.
+    ``hot_buckets`` range buckets, by default enough for HOT_ROWS_PER_BUCKET
+    rows each and no fewer than the shuffle partitions.
 
     Range bounds come from a sample that differs between executions, and
     the scan reads the bucketed rows more than once, so the busy rows with
@@ -79,7 +82,10 @@ def with_bucket(df: DataFrame, key: str, order: Sequence[str], hot: Sequence | N
     if not hot:
         return coarse
     is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
-    n = hot_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = hot_buckets
+    if not n:
+        hot_rows = df.where(is_hot).count()
+        n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-hot_rows // HOT_ROWS_PER_BUCKET))
     ranged = materialize(
         df.where(is_hot)
         .repartitionByRange(n, key, *order)
