@@ -45,10 +45,6 @@ def is_present(v: Column, path: str) -> Column:
     return get(v, path, "variant").isNotNull()
 
 
-def is_json_null(v: Column, path: str) -> Column:
-    return F.coalesce(F.is_variant_null(get(v, path, "variant")), F.lit(False))
-
-
 def number(v: Column, path: str) -> Column:
     """A number or numeric text at ``path`` as a double; anything else NULL."""
     item = get(v, path, "variant")

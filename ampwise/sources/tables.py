@@ -8,7 +8,6 @@ filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ampwise import schemas
 from ampwise.functions.columns import epoch_ms_to_timestamp, nan_to_null
@@ -66,7 +65,3 @@ def landed_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     if fmt == "json":
         return spark.read.schema(schemas.RESPONSES).json(path)
     return read_responses(spark, path)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

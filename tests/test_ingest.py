@@ -92,3 +92,24 @@ def test_failure_streaks(spark, failed, expected):
     rows = [dict(request_seq=i + 1, fetched_at_ms=1000 * i, body="{broken" if f else ok) for i, f in enumerate(failed)]
     got = sorted((r.first_seq, r.calls, r.ongoing) for r in ig.vehicle_failure_streaks(response_rows(spark, rows), hot=[]).collect())
     assert got == expected
+
+
+def test_landed_json_lines_read_with_the_landing_schema(spark, tmp_path):
+    import json
+
+    from ampwise.sources.tables import landed_responses
+
+    # Made-up landed lines in the JSON-lines form the collector writes.
+    lines = [dict(request_seq=1, cycle_id=1, collection="telemetry", endpoint="can_latest", vehicle_id="V1",
+                  fetched_at_ms=1000, http_status=200, body='{"data":{"soc":{"value":5,"timestamp":900}}}',
+                  landed_at="2024-01-01T00:00:01Z", unknown_field="ignored"),
+             dict(request_seq=2, cycle_id=1, collection="telemetry", endpoint="can_latest", vehicle_id="V1",
+                  fetched_at_ms=2000, http_status=None, error="timeout", landed_at="2024-01-01T00:00:02Z")]
+    path = tmp_path / "landing"
+    path.mkdir()
+    (path / "part-0.json").write_text("\n".join(json.dumps(x) for x in lines) + "\n")
+    calls = landed_responses(spark, str(path), fmt="json")
+    assert "unknown_field" not in calls.columns
+    good = by_key(ig.telemetry_from_responses(calls), "id")
+    assert (good[1]["soc"], good[1]["timestamp_ms"]) == (5.0, 900)
+    assert by_key(ig.response_rejects(calls), "request_seq")[2]["failure_reason"] == "transport"
