@@ -98,3 +98,58 @@ def test_low_battery_forecast_beats_chance_on_held_out_vehicles(spark, sf001):
     pred, auc = md.low_battery_forecast(t)
     assert pred.count() > 0
     assert auc > 0.7
+
+
+def test_heavy_alert_vehicles_meet_the_bounds(spark, sf001):
+    from ampwise.operators import alerts as al
+
+    alerts = al.alerts_log(read_telemetry(spark, f"{sf001}/telemetry.parquet"))
+    exact = {r.vehicle_id: r["count"] for r in alerts.groupBy("vehicle_id").count().collect()}
+    total = sum(exact.values())
+    got = {r.vehicle_id: r for r in al.heavy_alert_vehicles(alerts, share=0.01).collect()}
+    assert {v for v, n in exact.items() if n >= 0.01 * total} <= set(got)
+    for v, r in got.items():
+        assert exact[v] >= 0.005 * total
+        assert exact[v] <= r.alert_count <= exact[v] + 0.005 * total
+        assert r.share == pytest.approx(r.alert_count / total)
+
+
+def test_daily_active_vehicles_close_to_exact(spark, sf001):
+    from ampwise.functions.columns import utc_day
+
+    t = read_telemetry(spark, f"{sf001}/telemetry.parquet")
+    exact = {r.day: r.n for r in t.groupBy(utc_day("timestamp_ms").alias("day")).agg(
+        F.countDistinct("vehicle_id").alias("n")).collect()}
+    got = {r.day: r.active_vehicles for r in qu.approx_daily_active_vehicles(t).collect()}
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert abs(got[d] - n) <= max(1, 0.05 * n), (d, got[d], n)
+
+
+def test_power_quantiles_within_rank_error(spark, sf001):
+    from ampwise.operators import energy as en
+
+    t = read_telemetry(spark, f"{sf001}/telemetry.parquet")
+    p = en.prepare_telemetry(t).where(F.col("power_w").isNotNull()).select("state", "power_w")
+    values = {}
+    for r in p.collect():
+        values.setdefault(r.state, []).append(r.power_w)
+    for r in qu.approx_power_quantiles_by_state(t).collect():
+        v = np.sort(np.array(values[r.state]))
+        assert r.samples == len(v)
+        for q, got in [(0.1, r.p10), (0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            # Many samples share one power (idle at 0 W): q must fall within the value's tie range.
+            lo = np.searchsorted(v, got, side="left") / len(v)
+            hi = np.searchsorted(v, got, side="right") / len(v)
+            assert lo - 0.01 <= q <= hi + 0.01, (r.state, q, lo, hi)
+
+
+def test_dedup_keeps_the_first_copy_of_each_reading(spark):
+    rows = [dict(id=1, vehicle_id="V", t_s=0, soc=50.0), dict(id=2, vehicle_id="V", t_s=0, soc=50.0),
+            dict(id=3, vehicle_id="V", t_s=0, soc=51.0), dict(id=4, vehicle_id="V", t_s=30, soc=None),
+            dict(id=5, vehicle_id="V", t_s=30, soc=None), dict(id=6, vehicle_id="V ", t_s=30, soc=None),
+            dict(id=7, vehicle_id="V", t_s=30, soc=float("nan")), dict(id=8, vehicle_id="V", t_s=30, soc=float("nan"))]
+    t = telemetry_rows(spark, rows)
+    assert sorted(r.id for r in qu.dedup_telemetry(t).collect()) == [1, 3, 4, 6, 7]
+    rep = {r.vehicle_id: r for r in qu.repeated_snapshots(t).collect()}
+    assert (rep["V"].samples, rep["V"].distinct_readings, rep["V"].repeated_rows, rep["V"].longest_group) == (7, 4, 3, 2)
