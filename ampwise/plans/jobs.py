@@ -48,60 +48,84 @@ def energy_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample: state, power, the previous sample's time and power, the interval it closes and
+    that interval's trapezoid energy."""
     return en.interval_energy(_telemetry(spark, data_dir))
 
 
 def latest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's most recent 24-hour distance row, kept even when its distance is empty."""
     return en.latest_distance(_distance(spark, data_dir))
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten energy-summary rows in vehicle order, numbered, as shown to an operator after a
+    run."""
     s = en.energy_summary(_telemetry(spark, data_dir), _distance(spark, data_dir))
     top = top_rows(s, ["vehicle_id"], 10)
     return top.select(F.col("position").cast("int").alias("position"), *en.SUMMARY_COLUMNS)
 
 
 def daily_energy_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy charged and discharged and hours per state for every vehicle and UTC day."""
     return en.daily_energy_by_vehicle(_telemetry(spark, data_dir))
 
 
 def hourly_fleet_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet energy charged and discharged per UTC hour, with active vehicles and samples (load
+    curves)."""
     return en.hourly_fleet_energy(_telemetry(spark, data_dir))
 
 
 def efficiency_same_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh per km from the discharge energy inside the same 24 hours as each vehicle's latest
+    distance."""
     return en.efficiency_same_window(_telemetry(spark, data_dir), _distance(spark, data_dir))
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of consecutive charging samples per vehicle, with duration, energy and charge
+    gained."""
     return en.state_runs(_telemetry(spark, data_dir), "CHARGING")
 
 
 def discharge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of consecutive discharging samples per vehicle, with duration, energy and charge
+    used."""
     return en.state_runs(_telemetry(spark, data_dir), "DISCHARGING")
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vehicle switches between charging, discharging and idle from one sample to the
+    next."""
     return en.state_transitions(_telemetry(spark, data_dir))
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of consecutive samples more than ten minutes apart: offline stretches the energy
+    figures bridge."""
     return en.telemetry_gaps(_telemetry(spark, data_dir))
 
 
 def latest_vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status board: each vehicle's newest sample with its state and power."""
     return en.latest_vehicle_status(_telemetry(spark, data_dir))
 
 
 def vehicle_health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known state of health and charge-cycle count per vehicle, with the range of health
+    seen."""
     return en.vehicle_health_snapshot(_telemetry(spark, data_dir))
 
 
 def soh_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of state of health per day for each vehicle, to spot fast-degrading
+    packs."""
     return en.soh_trend(_telemetry(spark, data_dir))
 
 
 def asof_distance_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample with the vehicle's latest distance reading taken at or before it."""
     return en.asof_distance(_telemetry(spark, data_dir), _distance(spark, data_dir))
 
 
@@ -114,10 +138,14 @@ def anomaly_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four threshold rules over every stored sample: zero to three alerts per sample, no
+    debounce."""
     return al.threshold_alerts(_telemetry(spark, data_dir))
 
 
 def sensor_offline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per sample taken while the temperature sensor has been silent for ten samples or
+    more."""
     return al.sensor_offline_alerts(_telemetry(spark, data_dir))
 
 
@@ -131,6 +159,7 @@ def alerts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert count per type over the whole history, largest first, numbered."""
     s = al.alerts_by_type(_alerts(spark, data_dir))
     return top_rows(s, [F.desc("alert_count"), "alert_type"], 1_000).select(
         "alert_type", "alert_count", F.col("position").cast("bigint").alias("position")
@@ -138,6 +167,7 @@ def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_alert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vehicles with the most alerts of any type, numbered."""
     s = al.alerts_by_vehicle(_alerts(spark, data_dir))
     return top_rows(s, [F.desc("alert_count"), "vehicle_id"], 10).select(
         "vehicle_id", "alert_count", F.col("position").cast("bigint").alias("position")
@@ -145,22 +175,28 @@ def top_alert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_daily_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per UTC day and type with the number of vehicles affected, for trend dashboards."""
     return al.alerts_daily_by_type(_alerts(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive threshold alerts of one type on one vehicle merged into episodes."""
     return al.alert_episodes(_telemetry(spark, data_dir))
 
 
 def sensor_offline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silent-sensor stretch long enough to raise offline alerts, with the alerts it raised."""
     return al.sensor_offline_episodes(_telemetry(spark, data_dir))
 
 
 def approx_heavy_alert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles holding at least 1% of all alerts, with their counts and share."""
     return al.heavy_alert_vehicles(_alerts(spark, data_dir), share=0.01)
 
 
 def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per UTC day for the fleet: active vehicles, samples, energy charged and discharged,
+    alerts."""
     t = _telemetry(spark, data_dir)
     iv = en.sample_intervals(t).withColumn("day", en.utc_day("timestamp_ms"))
     a = en.energy_aggregates()
@@ -179,6 +215,8 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- stored tables --------------------------------------------------------
 
 def typed_telemetry_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned read analyses start from: NaN as NULL and a UTC timestamp beside the epoch
+    milliseconds."""
     return typed_telemetry(_telemetry(spark, data_dir))
 
 
@@ -189,6 +227,7 @@ def latest_telemetry(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of stored telemetry rows, distance rows and alerts, as each run reports them."""
     names = ["telemetry_rows", "distance_rows", "alert_rows"]
     frames = [_telemetry(spark, data_dir), _distance(spark, data_dir), _alerts(spark, data_dir)]
     # Each input contributes 1 to its own column; one global sum adds them up.
@@ -203,14 +242,17 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- data quality and approximate views -------------------------------------
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric: missing values, NaNs, range and values outside physical bounds."""
     return qu.data_quality_profile(_telemetry(spark, data_dir))
 
 
 def distance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: missing, zero, negative and implausibly large 24-hour distances."""
     return qu.distance_quality(_distance(spark, data_dir))
 
 
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: how many stored rows only repeat an earlier reading."""
     return qu.repeated_snapshots(_telemetry(spark, data_dir))
 
 
@@ -222,22 +264,27 @@ def dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: rows stored more than an hour after their reading, and the longest delay."""
     return qu.late_arrival_report(_telemetry(spark, data_dir))
 
 
 def approx_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, approximate median, 95th and 99th percentile of battery temperature."""
     return qu.approx_temp_percentiles(_telemetry(spark, data_dir))
 
 
 def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vehicles reporting each UTC day (HyperLogLog++)."""
     return qu.approx_daily_active_vehicles(_telemetry(spark, data_dir))
 
 
 def approx_power_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fleet-wide power quantiles while charging, discharging and idle."""
     return qu.approx_power_quantiles_by_state(_telemetry(spark, data_dir))
 
 
 def per_vehicle_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 reproducibly random samples from every vehicle, so busy vehicles do not dominate."""
     return qu.per_vehicle_sample(_telemetry(spark, data_dir))
 
 
@@ -254,6 +301,7 @@ def telemetry_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed distance calls appended to a distance store; failed calls set aside as rejects."""
     out = run_folder(spark, "distance_ingest_batch")
     return stores.ingest_batch(_responses(spark, data_dir), "distance", f"{out}/distance", f"{out}/rejects")
 
@@ -266,50 +314,65 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle named by each successful roster call, in list order."""
     return ig.roster_entries(_responses(spark, data_dir)).drop("fetched_at_ms")
 
 
 def telemetry_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per telemetry collection cycle: listed vehicles, successful and failed polls, failed
+    vehicles."""
     return ig.telemetry_cycle_summary(_responses(spark, data_dir))
 
 
 def distance_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distance collection cycle: listed vehicles, outcomes, failed vehicles and the 24-hour
+    window."""
     return ig.distance_cycle_summary(_responses(spark, data_dir))
 
 
 def cycle_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection cycle: how long its calls took and whether it overran its poll budget."""
     return ig.cycle_timing(_responses(spark, data_dir))
 
 
 def roster_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed vehicle: how often the roster named it, double listings included, and when."""
     return ig.roster_membership(_responses(spark, data_dir))
 
 
 def response_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily API calls per endpoint by outcome class, from transport errors to successes."""
     return ig.response_failure_breakdown(_responses(spark, data_dir))
 
 
 def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch hour: how long landed lines took to arrive and how many came late."""
     return ig.landing_lag_report(_responses(spark, data_dir))
 
 
 def can_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: how often each metric was present in good CAN calls and how often event time
+    fell back."""
     return ig.can_metric_coverage(_responses(spark, data_dir))
 
 
 def stale_snapshot_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: share of good CAN polls that repeated the previous snapshot."""
     return ig.stale_snapshot_rate(_responses(spark, data_dir))
 
 
 def vehicle_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive failed CAN polls per vehicle, and whether the run is still going."""
     return ig.vehicle_failure_streaks(_responses(spark, data_dir))
 
 
 def telemetry_vs_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each good landed CAN reading checked against the telemetry store."""
     return ig.telemetry_vs_landing(_responses(spark, data_dir), _telemetry(spark, data_dir))
 
 
 def vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicles appear in telemetry, in distance rows and in landed calls."""
     return ig.vehicle_coverage(_telemetry(spark, data_dir), _distance(spark, data_dir), _responses(spark, data_dir))
 
 
@@ -321,6 +384,7 @@ BACKFILL_TO_MS = 1772236800000  # 2026-02-28 00:00 UTC
 
 
 def compact_telemetry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rewritten into a table partitioned by UTC event date, each row once."""
     out = run_folder(spark, "compact_telemetry_dates") + "/telemetry"
     return stores.compact_by_date(_telemetry(spark, data_dir), out)
 
@@ -334,6 +398,7 @@ def telemetry_upsert_from_landing(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def distance_upsert_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance readings from landed calls merged into a copy of the distance store by id."""
     path = run_folder(spark, "distance_upsert_from_landing") + "/distance"
     stores.init_store(_distance(spark, data_dir), path, "distance")
     incoming = ig.distance_from_responses(_responses(spark, data_dir))
@@ -372,14 +437,17 @@ def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str =
 # ---- learned views ----------------------------------------------------------
 
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles grouped into usage profiles by k-means over energy, state-time and alert figures."""
     return md.usage_clusters(_telemetry(spark, data_dir), _distance(spark, data_dir))
 
 
 def soh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear state-of-health trajectory per vehicle and when it is forecast to cross 80%."""
     return md.soh_forecast(_telemetry(spark, data_dir))
 
 
 def temp_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose temperature departs from the vehicle's learned response to current."""
     return md.temp_anomalies(_telemetry(spark, data_dir))
 
 
