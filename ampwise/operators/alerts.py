@@ -62,6 +62,7 @@ def fired_rules(telemetry: DataFrame, rules: Sequence[Rule] | None = None) -> Da
 
 
 def threshold_alerts(telemetry: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Threshold alerts with the value as exact decimal text."""
     return fired_rules(telemetry, rules).select(
         "id", "timestamp_ms", "vehicle_id", "alert_type", decimal_text("value").alias("alert_value")
     )
@@ -101,18 +102,22 @@ def alerts_log(telemetry: DataFrame, rules: Sequence[Rule] | None = None,
 
 
 def alerts_summary(alerts: DataFrame) -> DataFrame:
+    """Alert count per (type, vehicle)."""
     return alerts.groupBy("alert_type", "vehicle_id").agg(F.count(F.lit(1)).alias("alert_count"))
 
 
 def alerts_by_type(alerts: DataFrame) -> DataFrame:
+    """Alert count per type."""
     return alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("alert_count"))
 
 
 def alerts_by_vehicle(alerts: DataFrame) -> DataFrame:
+    """Alert count per vehicle."""
     return alerts.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("alert_count"))
 
 
 def alerts_daily_by_type(alerts: DataFrame) -> DataFrame:
+    """Alerts per UTC day and type with distinct vehicles affected."""
     return alerts.groupBy(utc_day("timestamp_ms").alias("day"), "alert_type").agg(
         F.count(F.lit(1)).alias("alert_count"), F.countDistinct("vehicle_id").alias("vehicles")
     )
@@ -145,6 +150,7 @@ def alert_episodes(telemetry: DataFrame, rules: Sequence[Rule] | None = None,
 
 def sensor_offline_episodes(telemetry: DataFrame, min_streak: int = OFFLINE_MIN_STREAK,
                             hot: Sequence | None = None, **kw) -> DataFrame:
+    """Silent-temperature runs of at least ``min_streak`` samples, with the alerts each raised."""
     t = clean_metrics(telemetry, ["battery_temp"]).select("id", "timestamp_ms", "vehicle_id", "battery_temp")
     t = runs(t, "vehicle_id", ORDER, {"silent": F.col("battery_temp").isNull()}, hot=hot, **kw)
     order = F.struct(*ORDER)

@@ -142,6 +142,8 @@ def energy_summary(telemetry: DataFrame, distance: DataFrame, hot: Sequence | No
 
 
 def daily_energy_by_vehicle(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Energy and state hours per vehicle and UTC day; an interval counts on its closing sample's
+    day."""
     iv = sample_intervals(telemetry, hot=hot, **kw).withColumn("day", utc_day("timestamp_ms"))
     a = energy_aggregates()
     return iv.groupBy("vehicle_id", "day").agg(
@@ -153,6 +155,8 @@ def daily_energy_by_vehicle(telemetry: DataFrame, hot: Sequence | None = None, *
 
 
 def hourly_fleet_energy(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Fleet energy per UTC hour with distinct vehicles and samples; an interval counts in its
+    closing hour."""
     iv = sample_intervals(telemetry, hot=hot, **kw).withColumn("hour", utc_hour("timestamp_ms"))
     a = energy_aggregates()
     return iv.groupBy("hour").agg(
@@ -212,6 +216,7 @@ def state_runs(telemetry: DataFrame, state: str, hot: Sequence | None = None, **
 
 
 def state_transitions(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Counts of consecutive-sample state changes per vehicle and (from, to) pair."""
     t = prepare_telemetry(telemetry)
     t = ordered_scan(t, "vehicle_id", ORDER, lags=("state",), hot=hot, **kw)
     return (
@@ -222,6 +227,7 @@ def state_transitions(telemetry: DataFrame, hot: Sequence | None = None, **kw) -
 
 
 def telemetry_gaps(telemetry: DataFrame, min_gap_ms: int = 600_000, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Consecutive samples of one vehicle more than ``min_gap_ms`` apart."""
     t = telemetry.select("vehicle_id", "id", "timestamp_ms")
     t = ordered_scan(t, "vehicle_id", ORDER, lags=("id", "timestamp_ms"), hot=hot, **kw)
     gap = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
@@ -247,6 +253,8 @@ def latest_vehicle_status(telemetry: DataFrame) -> DataFrame:
 
 
 def vehicle_health_snapshot(telemetry: DataFrame) -> DataFrame:
+    """Latest non-NULL state of health (with its time) and charge cycle per vehicle, by partial
+    max_by."""
     t = clean_metrics(telemetry)
     order = F.struct(*ORDER)
     soh_last = F.max_by(F.struct("soh", "timestamp_ms"), F.when(F.col("soh").isNotNull(), order))

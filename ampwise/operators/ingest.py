@@ -76,6 +76,7 @@ def validate(calls: DataFrame) -> DataFrame:
 
 
 def rejects(validated: DataFrame) -> DataFrame:
+    """Failed calls with their raw line and the first failing test as the reason."""
     return validated.where(F.col("failure_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
@@ -98,6 +99,7 @@ def can_reading_columns(with_fallback_flag: bool = False) -> list[Column]:
 
 
 def flatten_can(validated: DataFrame, with_fallback_flag: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Telemetry rows of the good CAN calls among validated calls."""
     good = validated.where((F.col("endpoint") == CAN) & F.col("failure_reason").isNull())
     return good.select(*can_reading_columns(with_fallback_flag), *extra)
 
@@ -114,6 +116,7 @@ def distance_reading_columns() -> list[Column]:
 
 
 def flatten_distance(validated: DataFrame) -> DataFrame:
+    """Distance rows of the good distance calls among validated calls."""
     good = validated.where((F.col("endpoint") == DISTANCE) & F.col("failure_reason").isNull())
     return good.select(*distance_reading_columns())
 
@@ -125,11 +128,13 @@ def telemetry_from_responses(responses: DataFrame) -> DataFrame:
 
 
 def distance_from_responses(responses: DataFrame) -> DataFrame:
+    """Typed distance rows from landed calls: one per distinct good distance call."""
     calls = distinct_calls(responses.where(F.col("endpoint") == DISTANCE))
     return flatten_distance(validate(calls))
 
 
 def response_rejects(responses: DataFrame) -> DataFrame:
+    """Every distinct landed call that fails validation, with its raw line and reason."""
     return rejects(validate(distinct_calls(responses)))
 
 
@@ -191,14 +196,20 @@ def cycle_summary(responses: DataFrame, collection: str, endpoint: str) -> DataF
 
 
 def telemetry_cycle_summary(responses: DataFrame) -> DataFrame:
+    """Per telemetry cycle whose roster call succeeded: listed vehicles, poll outcomes, failed
+    vehicles."""
     return cycle_summary(responses, "telemetry", CAN)
 
 
 def distance_cycle_summary(responses: DataFrame) -> DataFrame:
+    """Per distance cycle whose roster call succeeded: outcomes, failed vehicles and the request
+    window."""
     return cycle_summary(responses, "distance", DISTANCE)
 
 
 def cycle_timing(responses: DataFrame, telemetry_budget_s: float = 30.0, distance_budget_s: float = 300.0) -> DataFrame:
+    """Per cycle: calls, first and last fetch time, duration and whether it overran the poll
+    budget."""
     calls = distinct_calls(responses)
     g = calls.groupBy("cycle_id").agg(
         F.max("collection").alias("collection"),
@@ -216,6 +227,9 @@ def cycle_timing(responses: DataFrame, telemetry_budget_s: float = 30.0, distanc
 
 
 def roster_membership(responses: DataFrame) -> DataFrame:
+    """Per listed vehicle: roster entries, cycles naming it, cycles naming it twice, first and last
+    time. Counted per (vehicle, cycle) first, so no vehicle's entries meet in one task
+    unaggregated."""
     e = roster_entries(responses)
     per_cycle = e.groupBy("vehicle_id", "cycle_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at_ms").alias("f"), F.max("fetched_at_ms").alias("l")
@@ -232,6 +246,7 @@ def roster_membership(responses: DataFrame) -> DataFrame:
 # ---- call-level reports ---------------------------------------------------
 
 def response_failure_breakdown(responses: DataFrame) -> DataFrame:
+    """Daily call counts per endpoint in each outcome class (the first class a call matches)."""
     from ampwise.functions.columns import utc_day
 
     calls = with_payload(distinct_calls(responses)).withColumn("_cls", outcome_class())
@@ -244,6 +259,7 @@ def response_failure_breakdown(responses: DataFrame) -> DataFrame:
 
 
 def landing_lag_report(responses: DataFrame, late_after_s: float = 600.0) -> DataFrame:
+    """Per fetch hour: lines, late lines and the largest and mean landing lag in seconds."""
     from ampwise.functions.columns import utc_hour
 
     calls = distinct_calls(responses)
@@ -264,6 +280,8 @@ def can_readings(responses: DataFrame) -> DataFrame:
 
 
 def can_metric_coverage(responses: DataFrame) -> DataFrame:
+    """Per vehicle: good CAN readings, how many carried each metric, and how many fell back to
+    fetch time."""
     r = can_readings(responses)
     names = {"soc": "with_soc", "soh": "with_soh", "battery_voltage": "with_voltage",
              "current": "with_current", "battery_temp": "with_temp", "charge_cycle": "with_cycle"}
@@ -275,6 +293,8 @@ def can_metric_coverage(responses: DataFrame) -> DataFrame:
 
 
 def stale_snapshot_rate(responses: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Per vehicle: share of good CAN polls whose snapshot equals the previous poll's (NULL equal
+    to NULL), using the skew-safe ordered scan in fetch order."""
     r = can_readings(responses).withColumn("snap", F.struct("timestamp_ms", *schemas.METRICS))
     r = r.select("vehicle_id", "fetched_at_ms", F.col("id").alias("request_seq"), "snap")
     r = ordered_scan(r, "vehicle_id", ("fetched_at_ms", "request_seq"), lags=("snap",), hot=hot, **kw)
@@ -284,6 +304,9 @@ def stale_snapshot_rate(responses: DataFrame, hot: Sequence | None = None, **kw)
 
 
 def vehicle_failure_streaks(responses: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Runs of consecutive failed CAN polls per vehicle in fetch order, and whether each run
+    reaches the vehicle's last call. Runs come from running counts, then a partial aggregate per
+    run."""
     calls = validate(distinct_calls(responses.where(F.col("endpoint") == CAN)))
     calls = calls.select("vehicle_id", "request_seq", "fetched_at_ms", F.col("failure_reason").isNotNull().alias("failed"))
     order = ("fetched_at_ms", "request_seq")
@@ -306,6 +329,8 @@ def vehicle_failure_streaks(responses: DataFrame, hot: Sequence | None = None, *
 
 
 def telemetry_vs_landing(responses: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each good landed CAN reading with the number of stored telemetry rows of the same vehicle
+    and time; the store side is counted per (vehicle, time) first, so the join stays one-to-one."""
     r = can_readings(responses).select(F.col("id").alias("request_seq"), "vehicle_id", "timestamp_ms")
     held = telemetry.groupBy("vehicle_id", "timestamp_ms").agg(F.count(F.lit(1)).alias("matching_rows"))
     out = r.join(held, ["vehicle_id", "timestamp_ms"], "left")
@@ -315,6 +340,8 @@ def telemetry_vs_landing(responses: DataFrame, telemetry: DataFrame) -> DataFram
 
 
 def vehicle_coverage(telemetry: DataFrame, distance: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per vehicle: telemetry rows, distance rows and landed calls, and in which sources it
+    appears; one union and one aggregate instead of outer joins."""
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
     t = telemetry.select("vehicle_id", one.alias("t"), zero.alias("d"), zero.alias("c"))

@@ -53,6 +53,8 @@ def data_quality_profile(telemetry: DataFrame) -> DataFrame:
 
 
 def distance_quality(distance: DataFrame, max_km: float = 2000.0) -> DataFrame:
+    """Per vehicle: missing, zero, negative and over-``max_km`` distances and the largest valid
+    one."""
     km = F.col("distance_km")
     valid = nan_to_null(km)
     return distance.groupBy("vehicle_id").agg(
@@ -74,6 +76,8 @@ def _reading_groups(telemetry: DataFrame) -> DataFrame:
 
 
 def repeated_snapshots(telemetry: DataFrame) -> DataFrame:
+    """Per vehicle: rows, distinct readings, repeated rows and the largest group of identical
+    readings."""
     g = _reading_groups(telemetry)
     return g.groupBy("vehicle_id").agg(
         F.sum("n").cast("bigint").alias("samples"),
@@ -90,6 +94,8 @@ def dedup_telemetry(telemetry: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(telemetry: DataFrame, late_after_h: float = 1.0) -> DataFrame:
+    """Per event day: rows, rows stored more than ``late_after_h`` after their reading, longest
+    delay."""
     delay_h = (F.unix_micros("created_at") - F.col("timestamp_ms") * F.lit(1000)) / F.lit(3_600_000_000.0)
     t = telemetry.withColumn("_delay", delay_h)
     return t.groupBy(utc_day("timestamp_ms").alias("day")).agg(
@@ -118,6 +124,7 @@ def approx_daily_active_vehicles(telemetry: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def approx_power_quantiles_by_state(telemetry: DataFrame, accuracy: int = 20_000) -> DataFrame:
+    """Approximate power quantiles per charge state from mergeable sketches."""
     t = clean_metrics(telemetry, ["battery_voltage", "current"])
     t = t.select(charge_state("current").alias("state"), power_w("battery_voltage", "current").alias("p"))
     t = t.where(F.col("p").isNotNull())
