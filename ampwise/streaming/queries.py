@@ -40,18 +40,23 @@ DISTANCE_TRIGGER = {"processingTime": "5 minutes"}
 DEDUP_HORIZON = "3 days"
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
+def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None,
+            fmt: str = "parquet") -> DataFrame:
+    """Files under ``path`` as a stream with a fixed schema: Parquet, or JSON
+    lines (fields outside the schema are ignored)."""
     r = spark.readStream.schema(schema)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(path)
+    return r.json(path) if fmt == "json" else r.parquet(path)
 
 
-def landed_calls(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+def landed_calls(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
+                 fmt: str = "parquet") -> DataFrame:
     """Landed calls as a stream, each request_seq passed on once. Copies of
     a line are identical, landed_at included, so de-duplicating within a
-    watermark on landed_at drops every copy while the state stays bounded."""
-    src = _stream(spark, landing, schemas.RESPONSES, files_per_trigger)
+    watermark on landed_at drops every copy while the state stays bounded.
+    ``fmt`` is the landing format: 'parquet' or 'json' (JSON lines)."""
+    src = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt)
     return src.withWatermark("landed_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["request_seq"])
 
 
@@ -65,12 +70,13 @@ def _cycle_counts(validated: DataFrame) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, checkpoint: str,
-                  trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True):
+                  trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True,
+                  fmt: str = "parquet"):
     """Continuous ingest of one kind ('telemetry' or 'distance') into
     ``out_dir/<kind>``, with rejects and per-batch cycle counts beside it."""
     pl.allow_duplicate_keys(spark)
     endpoint = ig.CAN if kind == "telemetry" else ig.DISTANCE
-    calls = landed_calls(spark, landing, files_per_trigger).where(F.col("endpoint") == endpoint)
+    calls = landed_calls(spark, landing, files_per_trigger, fmt).where(F.col("endpoint") == endpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         v = ig.validate(batch).persist()
@@ -91,19 +97,20 @@ def read_ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 trigger: dict | None = None, files_per_trigger: int | None = None):
+                 trigger: dict | None = None, files_per_trigger: int | None = None, fmt: str = "parquet"):
     """Passes each landed call on once, into a Parquet file sink."""
-    calls = landed_calls(spark, landing, files_per_trigger)
+    calls = landed_calls(spark, landing, files_per_trigger, fmt)
     w = calls.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return run_to_end(w.outputMode("append"), trigger)
 
 
 def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True):
+                         trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True,
+                         fmt: str = "parquet"):
     """The telemetry cycle summary kept current by a streaming aggregation per
     cycle; each batch's updated cycles replace their rows in a versioned table."""
     pl.allow_duplicate_keys(spark)
-    calls = landed_calls(spark, landing, files_per_trigger).where(F.col("collection") == "telemetry")
+    calls = landed_calls(spark, landing, files_per_trigger, fmt).where(F.col("collection") == "telemetry")
     v = ig.validate(calls)
     roster_ok = (F.col("endpoint") == ig.ROSTER) & (ig.outcome_class() == F.lit("succeeded"))
     size = F.size(pl.get(F.col("_v"), "$.data", "array<variant>"))

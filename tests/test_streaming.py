@@ -90,3 +90,34 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     sq.sensor_offline_stream(spark, src, f"{root}/off", f"{root}/ck", files_per_trigger=1)
     again = sorted(tuple(r) for r in sq.read_result(spark, f"{root}/off", sq.OFFLINE_SCHEMA).collect())
     assert first == again
+
+
+def test_collection_service_over_json_lines(spark, tmp_path):
+    """Landed JSON lines (made up for the test), one line landing twice, in two
+    files picked up one per trigger: each call is ingested once."""
+    import json
+
+    from ampwise.streaming import service
+
+    ok = '{"data":{"soc":{"value":%d,"timestamp":%d}}}'
+    roster = '{"status":"SUCCESS","data":[{"vehicleno":"V1"},{"vehicleno":"V2"}]}'
+
+    def line(seq, endpoint, vehicle, body, ms):
+        return dict(request_seq=seq, cycle_id=1, collection="telemetry", endpoint=endpoint, vehicle_id=vehicle,
+                    fetched_at_ms=ms, http_status=200, body=body, landed_at="2024-01-01T00:00:0%dZ" % seq)
+
+    first = [line(1, "roster", None, roster, 1000), line(2, "can_latest", "V1", ok % (40, 1500), 1500)]
+    second = [first[1], line(3, "can_latest", "V2", "{broken", 1800)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, part in enumerate([first, second]):
+        (landing / f"part-{i}.json").write_text("\n".join(json.dumps(x) for x in part) + "\n")
+    once = {"availableNow": True}
+    root = str(tmp_path / "stores")
+    service.start(spark, str(landing), root, once, once, files_per_trigger=1, landing_format="json")
+    stored = sq.read_ingested(spark, f"{root}/telemetry", "telemetry").collect()
+    assert [(r.id, r.vehicle_id, r.soc) for r in stored] == [(2, "V1", 40.0)]
+    report = {r.cycle_id: r for r in service.cycle_report(spark, root).collect()}
+    assert report[1]["success_count"] == 1 and report[1]["failed_count"] == 1
+    summary = sq.read_cycle_summary(spark, f"{root}/cycles/summary").collect()
+    assert [(r.cycle_id, r.total_vehicles, r.failed_vehicles) for r in summary] == [(1, 2, ["V2"])]
