@@ -215,6 +215,25 @@ def state_runs(telemetry: DataFrame, state: str, hot: Sequence | None = None, **
     )
 
 
+def idle_drain_by_day(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Per vehicle and UTC day, state of charge lost over idle intervals
+    (closed by an IDLE sample, both charges known): a parked pack that keeps
+    draining points at self-discharge or a parasitic load. Drops and rises
+    are summed apart; drain_pct_per_h is the drop per idle hour."""
+    t = prepare_telemetry(telemetry)
+    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "soc"), hot=hot, **kw)
+    idle = t.where((F.col("state") == "IDLE") & F.col("prev_timestamp_ms").isNotNull()
+                   & F.col("soc").isNotNull() & F.col("prev_soc").isNotNull())
+    d = F.col("prev_soc") - F.col("soc")
+    g = idle.groupBy("vehicle_id", utc_day("timestamp_ms").alias("day")).agg(
+        F.count(F.lit(1)).alias("idle_intervals"),
+        (F.sum(F.col("timestamp_ms") - F.col("prev_timestamp_ms")).cast("double") / F.lit(float(MS_PER_HOUR))).alias("idle_h"),
+        F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0.0)).alias("soc_drop"),
+        F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0.0)).alias("soc_rise"),
+    )
+    return g.withColumn("drain_pct_per_h", F.when(F.col("idle_h") > 0, F.col("soc_drop") / F.col("idle_h")))
+
+
 def state_transitions(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """Counts of consecutive-sample state changes per vehicle and (from, to) pair."""
     t = prepare_telemetry(telemetry)
@@ -517,3 +536,19 @@ SELECT ld.vehicle_id, ld.timestamp_ms AS window_end_ms, ld.distance_km, coalesce
 FROM ld LEFT JOIN k ON ld.vehicle_id = k.vehicle_id
 WHERE ld.vehicle_id IN (SELECT vehicle_id FROM telemetry)
 """
+
+IDLE_DRAIN_SQL = f"""
+WITH iv AS ({INTERVALS_SQL}),
+s AS (
+  SELECT *, CASE WHEN NOT isnan(soc) THEN soc END AS soc_c FROM iv),
+p AS (
+  SELECT *, lag(soc_c) OVER (PARTITION BY vehicle_id ORDER BY timestamp_ms, id) AS prev_soc FROM s)
+SELECT vehicle_id, CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS idle_intervals,
+  CAST(sum(d) AS DOUBLE) / 3600000.0 AS idle_h,
+  coalesce(sum(CASE WHEN prev_soc - soc_c > 0 THEN prev_soc - soc_c END), 0.0) AS soc_drop,
+  coalesce(sum(CASE WHEN prev_soc - soc_c < 0 THEN soc_c - prev_soc END), 0.0) AS soc_rise,
+  CASE WHEN sum(d) > 0 THEN coalesce(sum(CASE WHEN prev_soc - soc_c > 0 THEN prev_soc - soc_c END), 0.0)
+       / (CAST(sum(d) AS DOUBLE) / 3600000.0) END AS drain_pct_per_h
+FROM p WHERE state = 'IDLE' AND pts IS NOT NULL AND soc_c IS NOT NULL AND prev_soc IS NOT NULL
+GROUP BY ALL
+"""

@@ -95,6 +95,11 @@ def discharge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.state_runs(_telemetry(spark, data_dir), "DISCHARGING")
 
 
+def idle_drain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of charge lost while parked, per vehicle and UTC day, and the drain per idle hour."""
+    return en.idle_drain_by_day(_telemetry(spark, data_dir))
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vehicle switches between charging, discharging and idle from one sample to the
     next."""

@@ -141,3 +141,16 @@ def test_busy_vehicle_with_one_repeated_timestamp_is_split(spark):
     w = Window.partitionBy("vehicle_id").orderBy("timestamp_ms", "id")
     want = t.select("id", F.lag("id").over(w).alias("prev_id"), F.row_number().over(w).alias("seq"))
     assert sorted(tuple(r) for r in got.select("id", "prev_id", "seq").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_idle_drain_hand_worked(spark):
+    # Parked from 0 s to 7200 s losing 2 points, one rise of 1 point, then a drive (not idle).
+    rows = [dict(id=1, vehicle_id="V", t_s=0, soc=80.0, current=0.0),
+            dict(id=2, vehicle_id="V", t_s=3600, soc=79.0, current=0.1),
+            dict(id=3, vehicle_id="V", t_s=5400, soc=80.0, current=0.0),
+            dict(id=4, vehicle_id="V", t_s=7200, soc=78.0, current=None),
+            dict(id=5, vehicle_id="V", t_s=9000, soc=70.0, current=40.0),
+            dict(id=6, vehicle_id="V", t_s=9600, soc=None, current=0.0)]
+    (r,) = en.idle_drain_by_day(telemetry_rows(spark, rows), hot=[]).collect()
+    assert (r.idle_intervals, r.idle_h, r.soc_drop, r.soc_rise) == (3, 2.0, 3.0, 1.0)
+    assert r.drain_pct_per_h == pytest.approx(1.5)

@@ -39,6 +39,7 @@ CASES = {
     "landing_lag_report": ig.LANDING_LAG_SQL,
     "vehicle_coverage": ig.VEHICLE_COVERAGE_SQL,
     "incremental_energy_summary": en.ENERGY_SUMMARY_SQL,
+    "idle_drain_by_day": en.IDLE_DRAIN_SQL,
 }
 
 
