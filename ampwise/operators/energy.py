@@ -234,6 +234,21 @@ def idle_drain_by_day(telemetry: DataFrame, hot: Sequence | None = None, **kw) -
     return g.withColumn("drain_pct_per_h", F.when(F.col("idle_h") > 0, F.col("soc_drop") / F.col("idle_h")))
 
 
+def temperature_by_state(telemetry: DataFrame) -> DataFrame:
+    """Per vehicle and charge state, how hot the pack runs: samples with a
+    temperature, mean, population standard deviation, minimum and maximum.
+    One partial aggregate; heat that only shows while charging points at
+    the charger or the cooling during charge."""
+    t = prepare_telemetry(telemetry).where(F.col("battery_temp").isNotNull())
+    return t.groupBy("vehicle_id", "state").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg("battery_temp").alias("mean_temp"),
+        F.stddev_pop("battery_temp").alias("std_temp"),
+        F.min("battery_temp").alias("min_temp"),
+        F.max("battery_temp").alias("max_temp"),
+    )
+
+
 def state_transitions(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """Counts of consecutive-sample state changes per vehicle and (from, to) pair."""
     t = prepare_telemetry(telemetry)
@@ -552,3 +567,12 @@ SELECT vehicle_id, CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, cou
 FROM p WHERE state = 'IDLE' AND pts IS NOT NULL AND soc_c IS NOT NULL AND prev_soc IS NOT NULL
 GROUP BY ALL
 """
+
+TEMPERATURE_BY_STATE_SQL = f"""
+WITH iv AS ({INTERVALS_SQL}),
+t AS (SELECT vehicle_id, state, CASE WHEN NOT isnan(battery_temp) THEN battery_temp END AS temp
+      FROM iv JOIN (SELECT id, battery_temp FROM telemetry) USING (id))
+SELECT vehicle_id, state, count(*) AS samples, avg(temp) AS mean_temp, stddev_pop(temp) AS std_temp,
+  min(temp) AS min_temp, max(temp) AS max_temp
+FROM t WHERE temp IS NOT NULL GROUP BY ALL
+"""

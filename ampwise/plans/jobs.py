@@ -100,6 +100,11 @@ def idle_drain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.idle_drain_by_day(_telemetry(spark, data_dir))
 
 
+def temperature_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery temperature per vehicle while charging, discharging and idle."""
+    return en.temperature_by_state(_telemetry(spark, data_dir))
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vehicle switches between charging, discharging and idle from one sample to the
     next."""

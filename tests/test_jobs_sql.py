@@ -40,6 +40,7 @@ CASES = {
     "vehicle_coverage": ig.VEHICLE_COVERAGE_SQL,
     "incremental_energy_summary": en.ENERGY_SUMMARY_SQL,
     "idle_drain_by_day": en.IDLE_DRAIN_SQL,
+    "temperature_by_state": en.TEMPERATURE_BY_STATE_SQL,
 }
 
 
