@@ -106,3 +106,14 @@ def test_alerts_summary_csv_in_position_order(spark, sf001):
     assert header == "alert_type,vehicle_id,alert_count,position"
     positions = [int(ln.rsplit(",", 1)[1]) for ln in lines if ln != header]
     assert positions == list(range(1, ranked.count() + 1))
+
+
+def test_threshold_scan_is_pruned_and_filtered(spark, sf001):
+    from ampwise.sources.tables import read_telemetry
+
+    al.threshold_alerts(read_telemetry(spark, f"{sf001}/telemetry.parquet")).createOrReplaceTempView("threshold_plan")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM threshold_plan").first()[0]
+    scan = plan[plan.index("Scan parquet"):]
+    assert "PushedFilters: [Or(" in scan
+    read_schema = scan[scan.index("ReadSchema"):].split("\n")[0]
+    assert "soh" not in read_schema and "created_at" not in read_schema
