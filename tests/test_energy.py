@@ -154,3 +154,20 @@ def test_idle_drain_hand_worked(spark):
     (r,) = en.idle_drain_by_day(telemetry_rows(spark, rows), hot=[]).collect()
     assert (r.idle_intervals, r.idle_h, r.soc_drop, r.soc_rise) == (3, 2.0, 3.0, 1.0)
     assert r.drain_pct_per_h == pytest.approx(1.5)
+
+
+def test_empty_telemetry_leaves_the_previous_report(spark, tmp_path):
+    import glob
+
+    from ampwise.plans import reports
+
+    out = str(tmp_path / "report")
+    t, d = telemetry_rows(spark, SAMPLES), distance_rows(spark, DISTANCES)
+    first = reports.publish_energy_summary(t, d, out)
+    assert first.count() == len(EXPECTED)
+    files = sorted(glob.glob(f"{out}/vehicle_energy_summary/part-*.csv"))
+    before = [open(f).read() for f in files]
+    assert before[0].splitlines()[0] == ",".join(en.SUMMARY_COLUMNS)
+    empty = reports.publish_energy_summary(t.limit(0), d, out)
+    assert empty.count() == 0
+    assert [open(f).read() for f in sorted(glob.glob(f"{out}/vehicle_energy_summary/part-*.csv"))] == before
