@@ -21,6 +21,7 @@ import sys
 import unicodedata
 
 import numpy as np
+from tokenizers import Tokenizer
 
 LETTER, NUMBER, SPACE, OTHER, SPECIAL, BREAK = 1, 2, 3, 0, 4, 5
 #: Code points that stand for a special token and for the gap between texts while a batch is cut.
@@ -126,6 +127,7 @@ class BatchEncoder:
         self.special = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
         self.special_text = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.classes = character_classes()
+        self.spec, self.library = spec, None
         self._forget()
 
     def _forget(self) -> None:
@@ -268,6 +270,15 @@ class BatchEncoder:
         """Yields (tokens per text, all their ids or None) for consecutive groups of texts."""
         group, size = [], 0
         for text in texts:
+            if chr(SPECIAL_POINT) in text or chr(BREAK_POINT) in text:
+                # The text holds one of the two stand-ins itself: the library takes it.
+                if group:
+                    yield self._encode(group, want_ids)
+                    group, size = [], 0
+                self.library = self.library or Tokenizer.from_str(self.spec)
+                ids = np.array(self.library.encode(text, add_special_tokens=False).ids, np.int32)
+                yield np.array([len(ids)]), ids
+                continue
             if group and size + len(text) > BATCH_CHARS:
                 yield self._encode(group, want_ids)
                 group, size = [], 0

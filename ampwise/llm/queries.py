@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampwise.llm import chat, decontaminate, simhash, tokens
+from ampwise.llm import chat, decontaminate, language, packing, search, simhash, tokens, toxicity, warc
+from ampwise.plans.workspace import run_folder
 from ampwise.sources.tables import table_path
 
 
@@ -47,3 +48,42 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.aggregate("w.n", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n_turns"),
         F.sha2(F.array_join("w.turns", ""), 256).alias("turns_sha256"),
         F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = read(spark, folder, "documents")
+    model = language.train(docs.where(~language.held_out()).select("doc_id", "text", "lang"))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents that are not held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read(spark, folder, "labels").where(~language.held_out()))
+    found = toxicity.with_toxicity(docs, model, out="score")
+    return found.select("doc_id", language.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return packing.packed_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives, reads the archives and lists their records."""
+    records = warc.with_revisits(read(spark, folder, "pages").select("page_id", "url", "html"))
+    found = warc.read_archives(warc.write_archives(records, run_folder(spark, "archives")))
+    held = F.col("record_type") == "response"
+    return found.select(
+        F.col("record_id").alias("page_id"),
+        F.when(held, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("bigint").alias("payload_bytes"),
+        F.when(held, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth vector with all others."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), search.quantised("embedding").alias("v"))
+    return search.top_k(vectors, vectors.where("id % 50 = 0"), 5).withColumnRenamed("id", "vec_id")
