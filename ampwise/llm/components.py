@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes, which takes about log(n)
     rounds: every node passes its larger neighbours to the least node it
     knows, then its smaller ones. Every round is written to the shared folder."""
-    links = links.where("u <> v").selectExpr("greatest(u, v) u", "least(u, v) v").distinct()
+    links = stored(links, "links").where("u <> v").selectExpr("greatest(u, v) u", "least(u, v) v").distinct()
     before = None
     while True:
         both = links.union(links.select("v", "u"))

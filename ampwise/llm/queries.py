@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampwise.llm import chat, decontaminate, language, packing, search, simhash, tokens, toxicity, warc
+from ampwise.llm import chat, decontaminate, language, packing, repeats, search, simhash, tokens, toxicity, warc
 from ampwise.plans.workspace import run_folder
 from ampwise.sources.tables import table_path
 
@@ -87,3 +87,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest inner products of every fiftieth vector with all others."""
     vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), search.quantised("embedding").alias("v"))
     return search.top_k(vectors, vectors.where("id % 50 = 0"), 5).withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return repeats.repeated(docs, with_text=False)
