@@ -43,7 +43,7 @@ COVER, MODULUS = (0, 1, 3), 7
 LAST_ID = (1 << 63) - 1
 CHUNK_BYTES, STEP = 8 << 20, 1 << 20
 #: Text whose keys, or suffixes, are handled by one task.
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 24 << 20
 #: Bytes of suffixes that are sorted together.
 BUCKET_BYTES = 4 << 20
 #: Windows that one stretch holds at most.
