@@ -31,9 +31,9 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 NO_RANK = np.int32(2**31 - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Characters of text handled together; some 40 bytes of arrays each.
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 #: Distinct pre-tokens whose encoding is kept from batch to batch.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 18
 
 
 def byte_alphabet() -> list[str]:

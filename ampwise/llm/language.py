@@ -30,7 +30,7 @@ BUCKETS, WIDTH = 1 << 16, 16
 UNKNOWN = "und"
 #: Everything in ASCII but letters parts words; letters are lowered before.
 WORDS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 def _blocks(texts: list[str]):

@@ -41,11 +41,12 @@ from ampwise.llm.tables import stored
 LENGTH, SEED = 50, 20
 COVER, MODULUS = (0, 1, 3), 7
 LAST_ID = (1 << 63) - 1
-CHUNK_BYTES, STEP = 8 << 20, 1 << 20
+#: Text of a chunk, at least; windows whose keys are found together. Some 20 and 100 bytes of arrays for each.
+CHUNK_BYTES, STEP = 4 << 20, 1 << 18
 #: Text whose keys, or suffixes, are handled by one task.
 RANGE_BYTES = 24 << 20
 #: Bytes of suffixes that are sorted together.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 1 << 20
 #: Windows that one stretch holds at most.
 STRETCH = 64
 
@@ -315,13 +316,13 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
                 starts, sizes = expanded(starts), expanded(sizes)
                 np.add.at(depth, starts, 1)
                 np.add.at(depth, starts + sizes + LENGTH - 1, -1)
-            gone = np.cumsum(depth[:-1]) > 0
+            gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
             begins = ends - expanded(row["sizes"])
-            sums = np.append(0, np.cumsum(gone))
+            sums = np.cumsum(np.append(False, gone), dtype=np.int32)
             new = gone & ~np.append(False, gone[:-1])
             new[begins[begins < len(data)]] = gone[begins[begins < len(data)]]
-            runs = np.append(0, np.cumsum(new))
-            n_removed = sums[ends] - sums[begins]
+            runs = np.cumsum(np.append(False, new), dtype=np.int32)
+            n_removed = (sums[ends] - sums[begins]).astype(np.int64)
             left = data[~gone].tobytes()
             stops = np.cumsum(ends - begins - n_removed)
             kept = [left[a:b] for a, b in zip((stops - (ends - begins - n_removed)).tolist(), stops.tolist())]
