@@ -45,10 +45,16 @@ def is_present(v: Column, path: str) -> Column:
     return get(v, path, "variant").isNotNull()
 
 
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def number(v: Column, path: str) -> Column:
-    """A number or numeric text at ``path`` as a double; anything else NULL."""
+    """A number or text that spells a decimal number at ``path`` as a double; anything else NULL."""
     item = get(v, path, "variant")
-    return F.when(F.schema_of_variant(item) != F.lit("BOOLEAN"), F.try_variant_get(item, "$", "double"))
+    kind = F.schema_of_variant(item)
+    text = F.try_variant_get(item, "$", "string")
+    value = F.when((kind != "BOOLEAN") & ((kind != "STRING") | text.rlike(DECIMAL_TEXT)), F.try_variant_get(item, "$", "double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def first_present_number(v: Column, paths: list[str]) -> Column:

@@ -364,9 +364,12 @@ def with_position(df: DataFrame, order_cols: Sequence, num_partitions: int | Non
     moving all rows into one task: rows are range-partitioned and sorted, each
     partition numbers its rows, and the per-partition counts (one row per
     partition) give each partition's offset."""
+    from ampwise.plans.workspace import materialize
+
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Written once: range bounds come from a sample that another run would draw anew.
+    s = materialize(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols))
     mid = F.monotonically_increasing_id()
     s = s.withColumn("_mid", mid).withColumns(
         {"_pid": F.shiftright(F.col("_mid"), 33), "_loc": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))}

@@ -308,17 +308,19 @@ def vehicle_failure_streaks(responses: DataFrame, hot: Sequence | None = None, *
     reaches the vehicle's last call. Runs come from running counts, then a partial aggregate per
     run."""
     calls = validate(distinct_calls(responses.where(F.col("endpoint") == CAN)))
-    calls = calls.select("vehicle_id", "request_seq", "fetched_at_ms", F.col("failure_reason").isNotNull().alias("failed"))
+    # Calls without a vehicle form a series too; joins need a key that is never NULL.
+    key = F.coalesce(F.concat(F.lit("="), "vehicle_id"), F.lit(""))
+    calls = calls.select(key.alias("series"), "request_seq", "fetched_at_ms", F.col("failure_reason").isNotNull().alias("failed"))
     order = ("fetched_at_ms", "request_seq")
-    marked = runs(calls, "vehicle_id", order, {"f": F.col("failed")}, hot=hot, **kw)
-    last_call = calls.groupBy("vehicle_id").agg(F.max(F.struct(*order)).alias("_last"))
+    marked = runs(calls, "series", order, {"f": F.col("failed")}, hot=hot, **kw)
+    last_call = calls.groupBy("series").agg(F.max(F.struct(*order)).alias("_last"))
     o = F.struct(*order)
-    streaks = marked.where(F.col("f_run").isNotNull()).groupBy("vehicle_id", "f_run").agg(
+    streaks = marked.where(F.col("f_run").isNotNull()).groupBy("series", "f_run").agg(
         F.min(o).alias("_first"), F.max(o).alias("_lastrun"), F.count(F.lit(1)).alias("calls")
     )
-    out = streaks.join(last_call, "vehicle_id", "left")
+    out = streaks.join(last_call, "series", "left")
     return out.select(
-        "vehicle_id",
+        F.when(F.col("series") != "", F.expr("substring(series, 2)")).alias("vehicle_id"),
         F.col("_first.request_seq").alias("first_seq"),
         F.col("_first.fetched_at_ms").alias("first_ms"),
         F.col("_lastrun.request_seq").alias("last_seq"),

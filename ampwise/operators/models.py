@@ -64,10 +64,15 @@ def usage_clusters(telemetry: DataFrame, distance: DataFrame, k: int = 4, seed:
                       *USAGE_FEATURES)
 
 
+MAX_DELAY_DAYS = 60
+
+
 def soh_forecast(telemetry: DataFrame, threshold: float = 80.0) -> DataFrame:
     """Linear state-of-health trajectory per vehicle and the time it is
     forecast to cross ``threshold``: NULL when health is not falling."""
-    t = clean_metrics(telemetry, ["soh"]).where(F.col("soh").isNotNull())
+    # A clock far behind the storage time is wrong, and one such reading would swamp the slope.
+    stale = F.col("timestamp_ms") < F.unix_millis("created_at") - F.lit(MAX_DELAY_DAYS * MS_PER_DAY)
+    t = clean_metrics(telemetry, ["soh"]).where(F.col("soh").isNotNull() & ~F.coalesce(stale, F.lit(False)))
     x = F.col("timestamp_ms") / F.lit(float(MS_PER_DAY))
     g = t.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("points"),
@@ -90,20 +95,24 @@ def soh_forecast(telemetry: DataFrame, threshold: float = 80.0) -> DataFrame:
 def temp_anomalies(telemetry: DataFrame, z_limit: float = 3.0, min_points: int = 30) -> DataFrame:
     """Per vehicle, temperature ~ a + b * |current| by least squares from
     partial sums; samples whose residual exceeds ``z_limit`` standard
-    deviations are flagged."""
+    deviations are flagged. Vehicles with fewer than ``min_points`` samples are
+    judged by the fit over the whole fleet."""
     t = clean_metrics(telemetry, ["battery_temp", "current"]).where(
         F.col("battery_temp").isNotNull() & F.col("current").isNotNull()
     ).withColumn("_x", F.abs("current"))
-    m = t.groupBy("vehicle_id").agg(
+    sums = [
         F.count(F.lit(1)).alias("_n"), F.covar_pop("_x", "battery_temp").alias("_cxy"),
         F.var_pop("_x").alias("_vx"), F.avg("_x").alias("_mx"), F.avg("battery_temp").alias("_my"),
         F.var_pop("battery_temp").alias("_vy"),
-    )
+    ]
+    m, fleet = t.groupBy("vehicle_id").agg(*sums), t.agg(*sums).first()
+    few = F.col("_n") < min_points
+    m = m.withColumns({c: F.when(few, F.lit(fleet[c])).otherwise(F.col(c)) for c in ("_cxy", "_vx", "_mx", "_my", "_vy")})
     m = m.withColumn("_b", F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0)))
     m = m.withColumn("_a", F.col("_my") - F.col("_b") * F.col("_mx"))
     # Residual variance of the fit: var(y) - b^2 var(x).
     m = m.withColumn("_sd", F.sqrt(F.greatest(F.col("_vy") - F.col("_b") * F.col("_b") * F.col("_vx"), F.lit(0.0))))
-    m = m.where(F.col("_n") >= min_points).select("vehicle_id", "_a", "_b", "_sd")
+    m = m.select("vehicle_id", "_a", "_b", "_sd")
     s = t.join(m, "vehicle_id")
     expected = F.col("_a") + F.col("_b") * F.col("_x")
     resid = F.col("battery_temp") - expected
@@ -147,20 +156,23 @@ LOW_BATTERY_FEATURES = ["soc", "soc_rate_per_h", "current", "power_w", "discharg
 
 
 def low_battery_forecast(telemetry: DataFrame, test_share: float = 0.3, seed: int = 5) -> tuple[DataFrame, float]:
-    """Logistic regression on a vehicle-held-out split; returns the held-out
-    predictions and their area under the ROC curve."""
-    data = low_battery_training_set(telemetry)
+    """Logistic regression on a vehicle-held-out split; returns the
+    predictions for every sample, marked whether their vehicle was held out, and
+    the held-out ones' area under the ROC curve."""
+    from ampwise.plans.workspace import materialize
+
+    data = materialize(low_battery_training_set(telemetry))
     held_out = F.pmod(F.xxhash64("vehicle_id", F.lit(seed)), F.lit(1000)) < F.lit(int(test_share * 1000))
-    train, test = data.where(~held_out), data.where(held_out)
+    data = data.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=LOW_BATTERY_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
     ])
-    model = pipe.fit(train)
-    pred = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred)
+    model = pipe.fit(data.where(~F.col("held_out")))
+    pred = model.transform(data)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred.where("held_out"))
     out = pred.select("id", "vehicle_id", "timestamp_ms", "soc", "label",
                       vector_to_array("probability")[1].alias("probability"),
-                      F.col("prediction").alias("prediction"))
+                      F.col("prediction").alias("prediction"), "held_out")
     return out, auc

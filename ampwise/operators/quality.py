@@ -136,31 +136,12 @@ def approx_power_quantiles_by_state(telemetry: DataFrame, accuracy: int = 20_000
 def per_vehicle_sample(telemetry: DataFrame, k: int = 100, seed: int = 7) -> DataFrame:
     """Up to k rows per vehicle, each row equally likely, reproducible by seed.
 
-    Each row gets a seeded hash of its id as a uniform random key u, and a
-    vehicle keeps its k smallest keys. Rather than sorting a vehicle's whole
-    history, rows with u below a per-vehicle cut (k plus five standard
-    deviations over the vehicle's row count) are kept as candidates, so each
-    vehicle ranks only about k rows. A vehicle left with fewer than
-    min(k, n) candidates (vanishingly rare) is ranked again without the cut,
-    so the result is always exactly the k smallest keys."""
-    u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(2 ** 53)).cast("double") / F.lit(float(2 ** 53))
-    t = telemetry.withColumn("_u", u)
-    counts = t.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
-    margin = F.lit(float(k)) + F.lit(5.0) * F.sqrt(F.lit(float(k))) + F.lit(20.0)
-    t = t.join(counts, "vehicle_id").withColumn("_cut", margin / F.col("_n"))
-
-    def top(df):
-        w = Window.partitionBy("vehicle_id").orderBy("_u", "id")
-        return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-
-    cand = top(t.where(F.col("_u") < F.col("_cut")))
-    got = cand.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = counts.join(got, "vehicle_id", "left").where(
-        F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(k), F.col("_n"))
-    ).select("vehicle_id")
-    redo = top(t.join(short, "vehicle_id", "left_semi"))
-    chosen = cand.join(short, "vehicle_id", "left_anti").unionByName(redo)
-    return chosen.select(*schemas.TELEMETRY_COLUMNS)
+    Each row gets a seeded hash of its id, and a vehicle keeps its k smallest.
+    Spark trims every task to k rows per vehicle before the shuffle, so a busy
+    vehicle costs no more than k rows a task."""
+    u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(2 ** 53))
+    ranked = telemetry.withColumn("_rank", F.row_number().over(Window.partitionBy("vehicle_id").orderBy(u, "id")))
+    return ranked.where(F.col("_rank") <= k).select(*schemas.TELEMETRY_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) over views named like the stored tables; the

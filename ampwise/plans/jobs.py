@@ -40,10 +40,10 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- energy ---------------------------------------------------------------
 
-def energy_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-vehicle energy, state times, average power, latest distance and kWh/km,
-    exported as a CSV report."""
-    out = run_folder(spark, "energy_summary_report")
+    exported as a CSV report to ``out_dir``, replacing the one there; by default to a new folder."""
+    out = out_dir or run_folder(spark, "energy_summary_report")
     return reports.publish_energy_summary(_telemetry(spark, data_dir), _distance(spark, data_dir), out)
 
 
@@ -141,9 +141,10 @@ def asof_distance_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- alerts ---------------------------------------------------------------
 
-def anomaly_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All alerts of a detection run, stored, exported and summarised."""
-    out = run_folder(spark, "anomaly_detection_report")
+def anomaly_detection_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All alerts of a detection run, added to the alert store in ``out_dir``, exported there and
+    summarised; by default in a new folder."""
+    out = out_dir or run_folder(spark, "anomaly_detection_report")
     return reports.publish_alerts(_telemetry(spark, data_dir), out, store_path=f"{out}/alerts")
 
 
@@ -171,7 +172,7 @@ def alerts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert count per type over the whole history, largest first, numbered."""
     s = al.alerts_by_type(_alerts(spark, data_dir))
-    return top_rows(s, [F.desc("alert_count"), "alert_type"], 1_000).select(
+    return with_position(s, [F.desc("alert_count"), "alert_type"]).select(
         "alert_type", "alert_count", F.col("position").cast("bigint").alias("position")
     )
 

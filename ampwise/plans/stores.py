@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ampwise import schemas
 from ampwise.functions.columns import KWH_DIVISOR, MS_PER_HOUR, ratio_or_inf, utc_day
@@ -21,20 +20,18 @@ from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.operators import daily_state as ds
 from ampwise.plans.workspace import materialize
-from ampwise.sources.sinks import append_table, keyed_merge, overwrite_partitions
+from ampwise.sources.sinks import append_table, keyed_merge, replace_partitions
 from ampwise.sources.tables import distinct_calls
 
 DATE = "event_date"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(path)
-    except AnalysisException:
+    """The table at ``path``, or None if there is no such folder; other errors are passed on."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
         return None
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 def with_event_date(df: DataFrame, ts: str = "timestamp_ms") -> DataFrame:
@@ -111,9 +108,9 @@ def merge_by_key(store_path: str, incoming: DataFrame, kind: str, keys: Sequence
     merge again changes nothing."""
     spark = incoming.sparkSession
     existing = spark.read.schema(store_schema(kind)).parquet(store_path)
-    merged = keyed_merge(existing, with_event_date(incoming), list(keys), DATE, keep_from_existing)
+    merged, touched = keyed_merge(existing, with_event_date(incoming), list(keys), DATE, keep_from_existing)
     # Cut the lineage so the store is not read by the plan that overwrites it.
-    overwrite_partitions(materialize(merged), store_path, [DATE])
+    replace_partitions(materialize(merged), touched, store_path, DATE)
     return read_store(spark, store_path, kind)
 
 
@@ -136,7 +133,7 @@ def backfill_window(responses: DataFrame, store_path: str, from_ms: int, to_ms:
     )
     stay = existing.join(touched, DATE, "left_semi").join(window_ids, "id", "left_anti")
     content = stay.unionByName(fresh.select(*existing.columns))
-    overwrite_partitions(materialize(content), store_path, [DATE])
+    replace_partitions(materialize(content), touched, store_path, DATE)
     return read_store(spark, store_path, "telemetry")
 
 
@@ -205,7 +202,16 @@ ALERT_KEY = ["id", "alert_type"]
 
 
 def _alert_store_schema():
-    return T.StructType([*schemas.ALERTS.fields, T.StructField(DATE, T.DateType())])
+    return T.StructType([*schemas.ALERTS.fields, T.StructField("created_at", T.TimestampType()), T.StructField(DATE, T.DateType())])
+
+
+def append_alerts(alerts: DataFrame, store_path: str) -> None:
+    """Adds a run's alerts to the alert store with the time of storage."""
+    append_table(with_event_date(alerts).withColumn("created_at", F.current_timestamp()), store_path, [DATE])
+
+
+def read_alert_store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(_alert_store_schema()).parquet(store_path)
 
 
 def _fingerprints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -216,7 +222,8 @@ def _fingerprints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def replace_alerts(store_path: str, fresh_alerts: DataFrame) -> DataFrame:
     """Makes the stored alert table hold exactly one row per (id, alert_type)
     of the fresh run, in place: held copies collapse, changed values are
-    updated, alerts the fresh run no longer raises are removed. Only dates
+    updated, alerts the fresh run no longer raises are removed, and an alert
+    keeps the time it was first stored. Only dates
     whose content differs (by row count and an order-free hash of the rows)
     are rewritten, so repeating the merge rewrites nothing."""
     spark = fresh_alerts.sparkSession
@@ -228,7 +235,8 @@ def replace_alerts(store_path: str, fresh_alerts: DataFrame) -> DataFrame:
     changed = old_fp.join(new_fp, DATE, "full").where(
         ~(F.col("_on").eqNullSafe(F.col("_n")) & F.col("_oh").eqNullSafe(F.col("_h")))
     ).select(DATE)
-    content = materialize(fresh.join(changed, DATE, "left_semi"))
-    if not content.isEmpty():
-        overwrite_partitions(content, store_path, [DATE])
+    since = held.groupBy(*ALERT_KEY).agg(F.min("created_at").alias("created_at"))
+    content = fresh.join(changed, DATE, "left_semi").join(since, ALERT_KEY, "left")
+    content = materialize(content.withColumn("created_at", F.coalesce("created_at", F.current_timestamp())))
+    replace_partitions(content, changed, store_path, DATE)
     return spark.read.schema(_alert_store_schema()).parquet(store_path).select(*cols)

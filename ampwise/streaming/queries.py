@@ -1,8 +1,8 @@
 """Structured Streaming queries over the landing folder and the telemetry store.
 
 Ingest follows the landed API calls (every 30 s for CAN, every 5 minutes
-for distance) and writes exactly once: duplicates are dropped with a
-bounded, watermarked state, and every micro-batch writes into its own
+for distance) and writes exactly once: calls that an earlier batch stored are
+skipped, no line is too late, and every micro-batch writes into its own
 batch-keyed folder. The live views keep per-vehicle results current while
 rows arrive late: a late row changes the figures after it, so each batch
 recomputes only the days of each touched vehicle from its earliest new
@@ -36,8 +36,6 @@ from ampwise.streaming.state import (
 
 TELEMETRY_TRIGGER = {"processingTime": "30 seconds"}
 DISTANCE_TRIGGER = {"processingTime": "5 minutes"}
-# How long a line's copies may keep landing; bounds the de-duplication state.
-DEDUP_HORIZON = "3 days"
 
 
 def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None,
@@ -50,14 +48,21 @@ def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | Non
     return r.json(path) if fmt == "json" else r.parquet(path)
 
 
-def landed_calls(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """Landed calls as a stream, each request_seq passed on once. Copies of
-    a line are identical, landed_at included, so de-duplicating within a
-    watermark on landed_at drops every copy while the state stays bounded.
-    ``fmt`` is the landing format: 'parquet' or 'json' (JSON lines)."""
-    src = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt)
-    return src.withWatermark("landed_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["request_seq"])
+SEEN = T.StructType([T.StructField("request_seq", T.LongType()), T.StructField("landed_at", T.TimestampType())])
+
+
+def new_calls(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's calls that no earlier batch had, each once, however late they land.
+
+    ``seen`` holds the calls of earlier batches (request_seq, landed_at). Copies of a
+    line share landed_at, so only the stretch of it that the batch covers is read."""
+    calls = batch.dropDuplicates(["request_seq"])
+    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+    held = read_all_batches(batch.sparkSession, seen, SEEN, before=batch_id)
+    near = F.col("landed_at").isNull()
+    if first is not None:
+        near = near | F.col("landed_at").between(F.lit(first), F.lit(last))
+    return calls.join(held.where(near).select("request_seq"), "request_seq", "left_anti").select(*batch.columns)
 
 
 # ---- ingest ---------------------------------------------------------------
@@ -76,14 +81,15 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, ch
     ``out_dir/<kind>``, with rejects and per-batch cycle counts beside it."""
     pl.allow_duplicate_keys(spark)
     endpoint = ig.CAN if kind == "telemetry" else ig.DISTANCE
-    calls = landed_calls(spark, landing, files_per_trigger, fmt).where(F.col("endpoint") == endpoint)
+    calls = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt).where(F.col("endpoint") == endpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = ig.validate(batch).persist()
+        v = ig.validate(new_calls(batch, batch_id, f"{out_dir}/seen")).persist()
         good = ig.flatten_can(v) if kind == "telemetry" else ig.flatten_distance(v)
         write_batch(good, f"{out_dir}/{kind}", batch_id)
         write_batch(ig.rejects(v), f"{out_dir}/rejects", batch_id)
         write_batch(_cycle_counts(v), f"{out_dir}/cycle_counts", batch_id)
+        write_batch(v.select(*SEEN.fieldNames()), f"{out_dir}/seen", batch_id)
         v.unpersist()
 
     trigger = trigger or (TELEMETRY_TRIGGER if kind == "telemetry" else DISTANCE_TRIGGER)
@@ -98,62 +104,64 @@ def read_ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  trigger: dict | None = None, files_per_trigger: int | None = None, fmt: str = "parquet"):
-    """Passes each landed call on once, into a Parquet file sink."""
-    calls = landed_calls(spark, landing, files_per_trigger, fmt)
-    w = calls.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return run_to_end(w.outputMode("append"), trigger)
+    """Passes each landed call on once, into a batch-keyed table (see ``read_calls``)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_calls(batch, batch_id, out), out, batch_id)
+
+    calls = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt)
+    return run_to_end(calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_calls(spark: SparkSession, out: str) -> DataFrame:
+    return read_all_batches(spark, out, schemas.RESPONSES)
+
+
+CYCLE_PARTS = T.StructType([
+    T.StructField("cycle_id", T.LongType()), T.StructField("has_roster", T.BooleanType()),
+    T.StructField("total_vehicles", T.LongType()), T.StructField("success_count", T.LongType()),
+    T.StructField("failed_count", T.LongType()),
+    T.StructField("failed", T.ArrayType(T.StructType([
+        T.StructField("request_seq", T.LongType()), T.StructField("vehicle_id", T.StringType())]))),
+])
 
 
 def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                          trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True,
                          fmt: str = "parquet"):
-    """The telemetry cycle summary kept current by a streaming aggregation per
-    cycle; each batch's updated cycles replace their rows in a versioned table."""
+    """The telemetry cycle summary kept current: each batch adds one small row for
+    every cycle it has calls of, and reading sums a cycle's rows up."""
     pl.allow_duplicate_keys(spark)
-    calls = landed_calls(spark, landing, files_per_trigger, fmt).where(F.col("collection") == "telemetry")
-    v = ig.validate(calls)
+    calls = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt).where(F.col("collection") == "telemetry")
     roster_ok = (F.col("endpoint") == ig.ROSTER) & (ig.outcome_class() == F.lit("succeeded"))
     size = F.size(pl.get(F.col("_v"), "$.data", "array<variant>"))
     can = F.col("endpoint") == ig.CAN
     failed = can & F.col("failure_reason").isNotNull()
-    agg = v.groupBy("cycle_id").agg(
-        F.max(F.when(roster_ok, F.lit(1))).alias("_roster"),
-        F.sum(F.when(roster_ok, F.when(size >= 0, size).otherwise(0))).cast("bigint").alias("total_vehicles"),
-        F.count_if(can & ~failed).alias("success_count"),
-        F.count_if(failed).alias("failed_count"),
-        F.collect_list(F.when(failed, F.struct("request_seq", "vehicle_id"))).alias("_failed"),
-    )
-    schema = T.StructType([
-        T.StructField("cycle_id", T.LongType()), T.StructField("_roster", T.IntegerType()),
-        T.StructField("total_vehicles", T.LongType()), T.StructField("success_count", T.LongType()),
-        T.StructField("failed_count", T.LongType()),
-        T.StructField("failed_vehicles", T.ArrayType(T.StringType())),
-    ])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        upd = batch.select(
-            "cycle_id", "_roster", "total_vehicles", "success_count", "failed_count",
-            F.transform(F.array_sort("_failed"), lambda x: x["vehicle_id"]).alias("failed_vehicles"),
+        v = ig.validate(new_calls(batch, batch_id, f"{out}/seen")).persist()
+        parts = v.groupBy("cycle_id").agg(
+            F.coalesce(F.bool_or(roster_ok), F.lit(False)).alias("has_roster"),
+            F.sum(F.when(roster_ok & (size >= 0), size).otherwise(0)).cast("bigint").alias("total_vehicles"),
+            F.count_if(can & ~failed).alias("success_count"),
+            F.count_if(failed).alias("failed_count"),
+            F.collect_list(F.when(failed, F.struct("request_seq", "vehicle_id"))).alias("failed"),
         )
-        prev = read_version(spark_, out, batch_id - 1, schema)
-        merged = prev.join(upd.select("cycle_id"), "cycle_id", "left_anti").unionByName(upd)
-        write_batch(merged, out, batch_id)
+        write_batch(parts, f"{out}/parts", batch_id)
+        write_batch(v.select(*SEEN.fieldNames()), f"{out}/seen", batch_id)
+        v.unpersist()
 
-    w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_end(w, trigger, wait)
 
 
 def read_cycle_summary(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("cycle_id", T.LongType()), T.StructField("_roster", T.IntegerType()),
-        T.StructField("total_vehicles", T.LongType()), T.StructField("success_count", T.LongType()),
-        T.StructField("failed_count", T.LongType()),
-        T.StructField("failed_vehicles", T.ArrayType(T.StringType())),
-    ])
-    s = read_latest(spark, out, schema).where(F.col("_roster").isNotNull())
-    return s.select("cycle_id", F.coalesce("total_vehicles", F.lit(0)).alias("total_vehicles"),
-                    "success_count", "failed_count", "failed_vehicles")
+    s = read_all_batches(spark, f"{out}/parts", CYCLE_PARTS).groupBy("cycle_id").agg(
+        F.bool_or("has_roster").alias("has_roster"),
+        *[F.sum(c).alias(c) for c in ("total_vehicles", "success_count", "failed_count")],
+        F.array_sort(F.flatten(F.collect_list("failed"))).alias("failed"),
+    )
+    return s.where("has_roster").select("cycle_id", "total_vehicles", "success_count", "failed_count",
+                                        F.col("failed.vehicle_id").alias("failed_vehicles"))
 
 
 # ---- live views over stored telemetry -----------------------------------------
