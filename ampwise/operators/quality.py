@@ -144,6 +144,18 @@ def per_vehicle_sample(telemetry: DataFrame, k: int = 100, seed: int = 7) -> Dat
     return ranked.where(F.col("_rank") <= k).select(*schemas.TELEMETRY_COLUMNS)
 
 
+def vehicle_spellings(telemetry: DataFrame, distance: DataFrame) -> DataFrame:
+    """Registrations stored under several spellings (outer blanks, lower-case letters), one row per
+    spelling with the rows stored under it. Both tables are counted before anything is joined."""
+    counts = [df.groupBy("vehicle_id").agg(F.count_if(F.lit(t)).alias("telemetry_rows"), F.count_if(F.lit(not t)).alias("distance_rows"))
+              for df, t in ((telemetry, True), (distance, False))]
+    each = counts[0].union(counts[1]).groupBy("vehicle_id").agg(F.sum("telemetry_rows").alias("telemetry_rows"), F.sum("distance_rows").alias("distance_rows"))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    each = each.withColumn("registration", F.translate(F.trim("vehicle_id"), letters, letters.upper()))
+    several = each.groupBy("registration").agg(F.count("*").alias("spellings")).where(F.col("spellings") > 1)
+    return each.join(several, "registration").select("vehicle_id", "registration", "spellings", "telemetry_rows", "distance_rows")
+
+
 # Reference SQL (DuckDB dialect) over views named like the stored tables; the
 # tests compare the DataFrame results with it.
 
@@ -194,3 +206,11 @@ SELECT id, timestamp_ms, make_timestamp(timestamp_ms * 1000) AS "timestamp", veh
   created_at
 FROM telemetry
 """
+
+VEHICLE_SPELLINGS_SQL = """
+WITH u AS (SELECT vehicle_id, 1 AS t, 0 AS d FROM telemetry UNION ALL SELECT vehicle_id, 0, 1 FROM distance_travelled),
+c AS (SELECT vehicle_id, upper(trim(vehicle_id, ' ')) AS registration, sum(t) AS telemetry_rows, sum(d) AS distance_rows
+  FROM u WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id),
+n AS (SELECT *, count(*) OVER (PARTITION BY registration) AS spellings FROM c)
+SELECT vehicle_id, registration, spellings, telemetry_rows, distance_rows FROM n WHERE spellings > 1
+"""

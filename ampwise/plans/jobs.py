@@ -294,6 +294,11 @@ def approx_power_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataF
     return qu.approx_power_quantiles_by_state(_telemetry(spark, data_dir))
 
 
+def vehicle_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations whose history is split over several spellings."""
+    return qu.vehicle_spellings(_telemetry(spark, data_dir), _distance(spark, data_dir))
+
+
 def per_vehicle_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 reproducibly random samples from every vehicle, so busy vehicles do not dominate."""
     return qu.per_vehicle_sample(_telemetry(spark, data_dir))

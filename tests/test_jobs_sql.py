@@ -10,6 +10,7 @@ from ampwise.operators import quality as qu
 from ampwise.plans import jobs
 
 CASES = {
+    "vehicle_spellings": qu.VEHICLE_SPELLINGS_SQL,
     "daily_energy_by_vehicle": en.DAILY_ENERGY_SQL,
     "hourly_fleet_energy": en.HOURLY_FLEET_ENERGY_SQL,
     "state_transitions": en.STATE_TRANSITIONS_SQL,
