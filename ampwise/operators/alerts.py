@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ampwise.functions.columns import decimal_text, epoch_ms_to_timestamp, utc_day
+from ampwise.functions.columns import MS_PER_HOUR, decimal_text, epoch_ms_to_timestamp, utc_day
 from ampwise.operators.sequence import ordered_scan, runs
 from ampwise.sources.tables import clean_metrics
 
@@ -166,6 +166,32 @@ def sensor_offline_episodes(telemetry: DataFrame, min_streak: int = OFFLINE_MIN_
     )
 
 
+def alert_recurrence(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Per vehicle and alert type, the hours between one episode's end and the next one's start."""
+    offline = sensor_offline_episodes(telemetry, hot=hot, **kw).withColumn("alert_type", F.lit(SENSOR_OFFLINE))
+    cols = ["vehicle_id", "alert_type", "start_id", "start_ms", "end_ms"]
+    e = alert_episodes(telemetry, hot=hot, **kw).select(*cols).unionByName(offline.select(*cols))
+    e = e.withColumn("series", F.to_json(F.struct("vehicle_id", "alert_type")))
+    e = ordered_scan(e, "series", ("start_ms", "start_id"), lags=("end_ms",))
+    gap = (F.col("start_ms") - F.col("prev_end_ms")) / F.lit(float(MS_PER_HOUR))
+    return e.withColumn("gap_h", gap).groupBy("vehicle_id", "alert_type").agg(
+        F.count(F.lit(1)).alias("episodes"), F.min("start_ms").alias("first_start_ms"), F.max("end_ms").alias("last_end_ms"),
+        F.min("gap_h").alias("min_gap_h"), F.median("gap_h").alias("median_gap_h"),
+        F.avg("gap_h").alias("mean_gap_h"), F.max("gap_h").alias("max_gap_h"))
+
+
+def compare_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every alert of the store or of a new run, and whether it is new, still held or
+    withdrawn. An alert is its vehicle, time and type; both sides may repeat it."""
+    key = ["vehicle_id", "timestamp_ms", "alert_type"]
+    rows = stored.select(*key, F.lit(1).alias("s"), F.lit(0).alias("n"), "created_at").unionByName(
+        fresh.select(*key, F.lit(0).alias("s"), F.lit(1).alias("n"), F.lit(None).cast("timestamp").alias("created_at")))
+    found = rows.groupBy(*key).agg(F.sum("s").alias("stored_rows"), F.sum("n").alias("new_rows"),
+                                   F.min("created_at").alias("first_stored_at"))
+    status = F.when(F.col("stored_rows") == 0, "NEW").when(F.col("new_rows") == 0, "WITHDRAWN").otherwise("HELD")
+    return found.select(*key, status.alias("status"), "stored_rows", "new_rows", "first_stored_at")
+
+
 def heavy_alert_vehicles(alerts: DataFrame, share: float = 0.01) -> DataFrame:
     """Vehicles holding at least ``share`` of all alerts, with exact counts.
 
@@ -278,3 +304,22 @@ FROM r WHERE silent GROUP BY vehicle_id, run HAVING count(*) >= 10
 ALERT_COUNTS_SQL = f"""
 SELECT alert_type, vehicle_id, count(*) AS alert_count FROM ({ALERTS_LOG_SQL}) GROUP BY ALL
 """
+
+ALERT_RECURRENCE_SQL = f"""
+WITH e AS (
+  SELECT vehicle_id, alert_type, start_id, start_ms, end_ms FROM ({ALERT_EPISODES_SQL})
+  UNION ALL SELECT vehicle_id, 'SENSOR_OFFLINE', start_id, start_ms, end_ms FROM ({SENSOR_OFFLINE_EPISODES_SQL})),
+g AS (SELECT *, (start_ms - lag(end_ms) OVER (PARTITION BY vehicle_id, alert_type ORDER BY start_ms, start_id)) / 3600000.0 AS gap FROM e)
+SELECT vehicle_id, alert_type, count(*) AS episodes, min(start_ms) AS first_start_ms, max(end_ms) AS last_end_ms,
+  min(gap) AS min_gap_h, median(gap) AS median_gap_h, avg(gap) AS mean_gap_h, max(gap) AS max_gap_h
+FROM g GROUP BY vehicle_id, alert_type
+"""
+
+ALERT_LEDGER_SQL = f"""
+WITH r AS (
+  SELECT vehicle_id, timestamp_ms, alert_type, 1 AS s, 0 AS n, created_at FROM alerts
+  UNION ALL SELECT vehicle_id, timestamp_ms, alert_type, 0, 1, NULL FROM ({ALERTS_LOG_SQL})),
+g AS (SELECT vehicle_id, timestamp_ms, alert_type, CAST(sum(s) AS BIGINT) AS stored_rows, CAST(sum(n) AS BIGINT) AS new_rows,
+             min(created_at) AS first_stored_at FROM r GROUP BY ALL)
+SELECT *, CASE WHEN stored_rows = 0 THEN 'NEW' WHEN new_rows = 0 THEN 'WITHDRAWN' ELSE 'HELD' END AS status FROM g
+"""

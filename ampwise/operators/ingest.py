@@ -138,6 +138,22 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return rejects(validate(distinct_calls(responses)))
 
 
+def cell_imbalance(responses: DataFrame) -> DataFrame:
+    """Per vehicle, how far the cells of its pack drift apart, from good CAN calls that list
+    at least two cell voltages; the last reading also names its weakest cell."""
+    calls = validate(distinct_calls(responses.where(F.col("endpoint") == CAN)))
+    items = pl.get(F.col("_v"), "$.data.cell_voltages.value", "array<variant>")
+    r = flatten_can(calls.withColumn("items", items).where(F.size("items") > 1), extra=("items",))
+    r = r.withColumn("cells", F.transform("items", lambda cell: pl.number(cell, "$")))
+    r = r.where(F.size(F.array_compact("cells")) > 1)
+    low = F.array_min("cells")
+    r = r.withColumns({"spread": F.array_max("cells") - low, "weakest": F.array_position("cells", low)})
+    last = F.max_by(F.struct("timestamp_ms", "spread", "weakest"), F.struct("timestamp_ms", "id"))
+    g = r.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readings"), last.alias("last"), F.max("spread").alias("max_spread_v"))
+    return g.select("vehicle_id", "readings", F.col("last.timestamp_ms").alias("latest_ms"), F.col("last.spread").alias("latest_spread_v"),
+                    F.col("last.weakest").alias("latest_weakest_cell"), "max_spread_v")
+
+
 # ---- rosters and cycles ---------------------------------------------------
 
 def roster_entries(responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ampwise import schemas
 from ampwise.operators import alerts as al
+from ampwise.operators import battery as bt
 from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
 from ampwise.operators.energy import top_rows, with_position
@@ -23,7 +24,7 @@ from ampwise.operators import quality as qu
 from ampwise.plans import reports, stores
 from ampwise.plans.workspace import materialize, run_folder
 from ampwise.sources.sinks import write_csv_report
-from ampwise.sources.tables import read_distance, read_responses, read_telemetry, table_path, typed_telemetry
+from ampwise.sources.tables import read_distance, read_parquet, read_responses, read_telemetry, table_path, typed_telemetry
 
 
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +140,32 @@ def asof_distance_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.asof_distance(_telemetry(spark, data_dir), _distance(spark, data_dir))
 
 
+def battery_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's real capacity from the energy its charges took, to check its reported health."""
+    return bt.capacity_estimate(_telemetry(spark, data_dir))
+
+
+def charge_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet charging power by band of state of charge: where charging tapers, how large chargers must be."""
+    return bt.charge_power_curve(_telemetry(spark, data_dir))
+
+
+def soc_cycle_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deeply each battery is cycled, to judge wear beyond its charge-cycle counter."""
+    return bt.cycle_depths(_telemetry(spark, data_dir))
+
+
+def peak_charging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the most vehicles charging at once and the highest total charging power."""
+    return bt.peak_charging_load(_telemetry(spark, data_dir))
+
+
+def odometer_efficiency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per kilometre for each vehicle and UTC day, with distances from odometer readings."""
+    odometer = read_parquet(spark, table_path(data_dir, "odometer_readings"), schemas.ODOMETER)
+    return bt.odometer_efficiency(_telemetry(spark, data_dir), odometer)
+
+
 # ---- alerts ---------------------------------------------------------------
 
 def anomaly_detection_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -200,6 +227,23 @@ def sensor_offline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.sensor_offline_episodes(_telemetry(spark, data_dir))
 
 
+def alert_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between alert episodes per vehicle and type, to tell chronic faults from one-off events."""
+    return al.alert_recurrence(_telemetry(spark, data_dir))
+
+
+def alert_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which alerts are new, still held or withdrawn since earlier runs; the new run then joins
+    the alert store in ``out_dir``, which starts as a copy of the stored alerts. By default a new folder."""
+    store = (out_dir or run_folder(spark, "alert_ledger")) + "/alerts"
+    if stores.read_if_exists(spark, store) is None:
+        stores.init_alert_store(spark.read.parquet(table_path(data_dir, "alerts")), store)
+    fresh = materialize(_alerts(spark, data_dir))
+    found = materialize(al.compare_alerts(stores.read_alert_store(spark, store), fresh))
+    stores.append_alerts(fresh, store)
+    return found
+
+
 def approx_heavy_alert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles holding at least 1% of all alerts, with their counts and share."""
     return al.heavy_alert_vehicles(_alerts(spark, data_dir), share=0.01)
@@ -392,6 +436,11 @@ def vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.vehicle_coverage(_telemetry(spark, data_dir), _distance(spark, data_dir), _responses(spark, data_dir))
 
 
+def cell_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cells of each pack drift apart, to find packs with a weak cell."""
+    return ig.cell_imbalance(_responses(spark, data_dir))
+
+
 # ---- stores -----------------------------------------------------------------
 
 INCREMENT_CUTOFF = "2026-02-20 00:00:00"
@@ -450,6 +499,18 @@ def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str =
     return stores.state_to_summary(ds.vehicle_totals(new_days), dist)
 
 
+def rebuild_from_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilds both stores from all landed calls in ``out_dir`` (by default a new folder), publishes
+    the energy and alert reports from them, and returns each vehicle's energy figures and alert count."""
+    out, responses = out_dir or run_folder(spark, "rebuild_from_landing"), _responses(spark, data_dir)
+    telemetry = stores.ingest_batch(responses, "telemetry", f"{out}/telemetry", f"{out}/rejects")
+    distance = stores.ingest_batch(responses, "distance", f"{out}/distance", f"{out}/rejects")
+    stores.append_rejects(ig.response_rejects(responses.where(F.col("endpoint") == ig.ROSTER)), f"{out}/rejects")
+    energy = reports.publish_energy_summary(telemetry, distance, out)
+    alerts = al.alerts_by_vehicle(reports.publish_alerts(telemetry, out))
+    return energy.join(alerts, "vehicle_id", "left").withColumn("alert_count", F.coalesce("alert_count", F.lit(0).cast("bigint")))
+
+
 # ---- learned views ----------------------------------------------------------
 
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ampwise import schemas
-from ampwise.functions.columns import KWH_DIVISOR, MS_PER_HOUR, ratio_or_inf, utc_day
+from ampwise.functions.columns import KWH_DIVISOR, MS_PER_HOUR, epoch_ms_to_timestamp, ratio_or_inf, utc_day
 from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.operators import daily_state as ds
@@ -49,6 +49,14 @@ def read_store(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(store_schema(kind)).parquet(path).select(*cols)
 
 
+def append_rejects(bad: DataFrame, path: str) -> None:
+    """Adds failed calls to the rejects table at ``path``, each call once."""
+    held = read_if_exists(bad.sparkSession, path)
+    if held is not None:
+        bad = bad.join(held.select("request_seq"), "request_seq", "left_anti")
+    append_table(bad, path)
+
+
 def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path: str) -> DataFrame:
     """Appends the good calls of one kind ('telemetry' or 'distance') to the
     store and the failed ones to the rejects table. Calls already stored
@@ -73,11 +81,8 @@ def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path:
         held = read_if_exists(spark, store_path, store_schema(kind))
         if held is not None:
             good = good.join(held.select("id"), "id", "left_anti")
-        held_rejects = read_if_exists(spark, rejects_path)
-        if held_rejects is not None:
-            bad = bad.join(held_rejects.select("request_seq"), "request_seq", "left_anti")
         append_table(with_event_date(good), store_path, [DATE])
-        append_table(bad, rejects_path)
+        append_rejects(bad, rejects_path)
     finally:
         compact.unpersist()
     return read_store(spark, store_path, kind)
@@ -210,6 +215,11 @@ def append_alerts(alerts: DataFrame, store_path: str) -> None:
     append_table(with_event_date(alerts).withColumn("created_at", F.current_timestamp()), store_path, [DATE])
 
 
+def init_alert_store(alerts: DataFrame, store_path: str) -> None:
+    """Starts an alert store with the alerts that earlier runs left, as they were stored."""
+    append_table(with_event_date(alerts.withColumn("timestamp", epoch_ms_to_timestamp("timestamp_ms"))), store_path, [DATE])
+
+
 def read_alert_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(_alert_store_schema()).parquet(store_path)
 

@@ -28,6 +28,16 @@ DISTANCE = T.StructType(
     ]
 )
 
+ODOMETER = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("timestamp_ms", T.LongType()),
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("odometer_km", T.DoubleType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
 RESPONSES = T.StructType(
     [
         T.StructField("request_seq", T.LongType()),

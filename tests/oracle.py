@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("telemetry", "distance_travelled", "responses")
+TABLES = ("telemetry", "distance_travelled", "responses", "alerts", "odometer_readings")
 
 
 def duck(data_dir):

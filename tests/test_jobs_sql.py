@@ -4,6 +4,7 @@ import pytest
 from oracle import compare
 
 from ampwise.operators import alerts as al
+from ampwise.operators import battery as bt
 from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.operators import quality as qu
@@ -42,6 +43,11 @@ CASES = {
     "incremental_energy_summary": en.ENERGY_SUMMARY_SQL,
     "idle_drain_by_day": en.IDLE_DRAIN_SQL,
     "temperature_by_state": en.TEMPERATURE_BY_STATE_SQL,
+    "battery_capacity_estimate": bt.CAPACITY_SQL,
+    "charge_power_curve": bt.CHARGE_POWER_SQL,
+    "odometer_efficiency_daily": bt.ODOMETER_EFFICIENCY_SQL,
+    "alert_recurrence": al.ALERT_RECURRENCE_SQL,
+    "alert_ledger": al.ALERT_LEDGER_SQL,
 }
 
 
