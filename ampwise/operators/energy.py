@@ -8,9 +8,9 @@ trapezoid energy and its length) belongs to the closing sample's state.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampwise.functions.columns import (
@@ -24,10 +24,12 @@ from ampwise.functions.columns import (
     utc_day,
     utc_hour,
 )
-from ampwise.operators.sequence import ordered_scan, resolve_hot, runs
+from ampwise.operators.sequence import BUCKET, ordered_scan, with_bucket
 from ampwise.sources.tables import clean_metrics
 
 ORDER = ("timestamp_ms", "id")
+#: Parts of one vehicle's samples that are joined apart.
+SALTS = 32
 STATES = ("CHARGING", "DISCHARGING", "IDLE")
 
 SUMMARY_COLUMNS = [
@@ -92,8 +94,32 @@ def _state_sum(state: str, value: str):
     return F.sum(F.when(F.col("state") == state, F.col(value)))
 
 
-def energy_aggregates(state_col: str = "state") -> list:
-    """Energy and state-time aggregates over interval rows: sum first, divide once."""
+def interval_sums(telemetry: DataFrame, by: Mapping[str, Column] | None = None, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Sums over the samples of each vehicle, bucket and state, and over each value of ``by``.
+
+    One pass over the samples: those of a bucket are summed where they were sorted,
+    and only the first one of a bucket has its interval added afterwards, from the
+    last sample of the buckets before. The rows add up over any grouping."""
+    by = dict(by or {})
+    t = with_bucket(prepare_telemetry(telemetry).withColumns(by), "vehicle_id", ORDER, hot, **kw)
+    series = Window.partitionBy("vehicle_id", BUCKET).orderBy(*ORDER)
+    t = t.withColumns({"prev_ms": F.lag("timestamp_ms").over(series), "prev_w": F.lag("power_w").over(series),
+                       "place": F.row_number().over(series)})
+    dt, sample = F.col("timestamp_ms") - F.col("prev_ms"), F.struct(*ORDER, "power_w")
+    g = t.groupBy("vehicle_id", BUCKET, *by, "state").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("power_w").alias("power_sum"), F.count("power_w").alias("power_n"),
+        F.sum(interval_kwh("power_w", "prev_w", dt)).alias("kwh_term"), F.coalesce(F.sum(dt), F.lit(0)).alias("dt_ms"),
+        F.max(F.when(F.col("place") == 1, sample)).alias("first"), F.max(sample).alias("last"))
+    earlier = Window.partitionBy("vehicle_id").orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("before", F.max("last").over(earlier))
+    dt = F.col("first.timestamp_ms") - F.col("before.timestamp_ms")
+    return g.select("vehicle_id", *by, "state", "samples", "power_sum", "power_n",
+                    (F.col("kwh_term") + interval_kwh("first.power_w", "before.power_w", dt)).alias("kwh_term"),
+                    (F.col("dt_ms") + F.coalesce(dt, F.lit(0))).alias("dt_ms"))
+
+
+def energy_aggregates() -> list:
+    """Energy, state-time and mean-power aggregates over ``interval_sums``: sum first, divide once."""
     def kwh(s):
         return (F.coalesce(_state_sum(s, "kwh_term"), F.lit(0.0)) / F.lit(KWH_DIVISOR))
 
@@ -106,15 +132,14 @@ def energy_aggregates(state_col: str = "state") -> list:
         hours("CHARGING").alias("charge_time_h"),
         hours("DISCHARGING").alias("discharge_time_h"),
         hours("IDLE").alias("idle_time_h"),
-        F.avg(F.when(F.col(state_col) == "CHARGING", F.col("power_w"))).alias("avg_charge_pow_w"),
-        F.avg(F.when(F.col(state_col) == "DISCHARGING", F.col("power_w"))).alias("avg_discharge_pow_w"),
+        F.try_divide(_state_sum("CHARGING", "power_sum"), _state_sum("CHARGING", "power_n")).alias("avg_charge_pow_w"),
+        F.try_divide(_state_sum("DISCHARGING", "power_sum"), _state_sum("DISCHARGING", "power_n")).alias("avg_discharge_pow_w"),
     ]
 
 
 def vehicle_energy(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """The first eight summary columns, one row per vehicle with samples."""
-    iv = sample_intervals(telemetry, hot=hot, **kw)
-    return iv.groupBy("vehicle_id").agg(*energy_aggregates())
+    return interval_sums(telemetry, hot=hot, **kw).groupBy("vehicle_id").agg(*energy_aggregates())
 
 
 def latest_distance(distance: DataFrame) -> DataFrame:
@@ -144,10 +169,10 @@ def energy_summary(telemetry: DataFrame, distance: DataFrame, hot: Sequence | No
 def daily_energy_by_vehicle(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """Energy and state hours per vehicle and UTC day; an interval counts on its closing sample's
     day."""
-    iv = sample_intervals(telemetry, hot=hot, **kw).withColumn("day", utc_day("timestamp_ms"))
+    sums = interval_sums(telemetry, {"day": utc_day("timestamp_ms")}, hot=hot, **kw)
     a = energy_aggregates()
-    return iv.groupBy("vehicle_id", "day").agg(
-        F.count(F.lit(1)).alias("samples"),
+    return sums.groupBy("vehicle_id", "day").agg(
+        F.sum("samples").alias("samples"),
         a[0].alias("energy_charged_kwh"),
         a[1].alias("energy_discharged_kwh"),
         a[2], a[3], a[4],
@@ -157,11 +182,11 @@ def daily_energy_by_vehicle(telemetry: DataFrame, hot: Sequence | None = None, *
 def hourly_fleet_energy(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """Fleet energy per UTC hour with distinct vehicles and samples; an interval counts in its
     closing hour."""
-    iv = sample_intervals(telemetry, hot=hot, **kw).withColumn("hour", utc_hour("timestamp_ms"))
+    sums = interval_sums(telemetry, {"hour": utc_hour("timestamp_ms")}, hot=hot, **kw)
     a = energy_aggregates()
-    return iv.groupBy("hour").agg(
+    return sums.groupBy("hour").agg(
         F.countDistinct("vehicle_id").alias("vehicles"),
-        F.count(F.lit(1)).alias("samples"),
+        F.sum("samples").alias("samples"),
         a[0].alias("charged_kwh"),
         a[1].alias("discharged_kwh"),
     )
@@ -176,8 +201,10 @@ def efficiency_same_window(telemetry: DataFrame, distance: DataFrame, window_ms:
     )
     iv = sample_intervals(telemetry, hot=hot, **kw).where(F.col("state") == "DISCHARGING")
     iv = iv.select("vehicle_id", "timestamp_ms", "kwh_term")
-    # One row per vehicle on the right: a plain equi-join, no range join.
-    inwin = iv.join(last.select("vehicle_id", "window_end_ms"), "vehicle_id").where(
+    # One row per vehicle and salt on the right: an equi-join that deals a busy vehicle's samples to many tasks.
+    ends = last.select("vehicle_id", "window_end_ms", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = iv.withColumn("salt", F.pmod(F.xxhash64("timestamp_ms"), F.lit(SALTS)).cast("int"))
+    inwin = salted.join(ends, ["vehicle_id", "salt"]).where(
         (F.col("timestamp_ms") > F.col("window_end_ms") - F.lit(window_ms))
         & (F.col("timestamp_ms") <= F.col("window_end_ms"))
     )
@@ -194,13 +221,12 @@ def efficiency_same_window(telemetry: DataFrame, distance: DataFrame, window_ms:
 def state_runs(telemetry: DataFrame, state: str, hot: Sequence | None = None, **kw) -> DataFrame:
     """Maximal runs of consecutive samples in one state (charging sessions,
     discharge trips), with the energy and time of the intervals they close."""
-    hot = resolve_hot(telemetry, hot, kw)
-    iv = sample_intervals(telemetry, hot=hot, **kw)
-    iv = runs(iv, "vehicle_id", ORDER, {"r": F.col("state") == state}, hot=hot, **kw)
+    # The samples in other states so far number the runs.
+    iv = sample_intervals(telemetry, hot=hot, counts={"run": F.col("state") != state}, **kw)
     order = F.struct(*ORDER)
     return (
-        iv.where(F.col("r_run").isNotNull())
-        .groupBy("vehicle_id", "r_run")
+        iv.where(F.col("state") == state)
+        .groupBy("vehicle_id", "run")
         .agg(
             F.min_by("id", order).alias("start_id"),
             F.min("timestamp_ms").alias("start_ms"),
@@ -211,7 +237,7 @@ def state_runs(telemetry: DataFrame, state: str, hot: Sequence | None = None, **
             F.min_by("soc", order).alias("soc_start"),
             F.max_by("soc", order).alias("soc_end"),
         )
-        .drop("r_run")
+        .drop("run")
     )
 
 

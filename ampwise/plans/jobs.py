@@ -253,11 +253,11 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per UTC day for the fleet: active vehicles, samples, energy charged and discharged,
     alerts."""
     t = _telemetry(spark, data_dir)
-    iv = en.sample_intervals(t).withColumn("day", en.utc_day("timestamp_ms"))
+    sums = en.interval_sums(t, {"day": en.utc_day("timestamp_ms")})
     a = en.energy_aggregates()
-    daily = iv.groupBy("day").agg(
+    daily = sums.groupBy("day").agg(
         F.countDistinct("vehicle_id").alias("vehicles"),
-        F.count(F.lit(1)).alias("samples"),
+        F.sum("samples").alias("samples"),
         a[0].alias("charged_kwh"),
         a[1].alias("discharged_kwh"),
     )

@@ -4,6 +4,7 @@ import pytest
 from oracle import compare
 
 from ampwise.operators import energy as en
+from ampwise.sources.tables import read_telemetry, table_path
 from helpers import by_key, distance_rows, telemetry_rows
 
 # A small hand-worked fleet: irregular spacing, NULL voltage and current,
@@ -171,3 +172,10 @@ def test_empty_telemetry_leaves_the_previous_report(spark, tmp_path):
     empty = reports.publish_energy_summary(t.limit(0), d, out)
     assert empty.count() == 0
     assert [open(f).read() for f in sorted(glob.glob(f"{out}/vehicle_energy_summary/part-*.csv"))] == before
+
+
+@pytest.mark.parametrize("job", ["vehicle_energy", "daily_energy_by_vehicle", "hourly_fleet_energy"])
+def test_energy_sums_scan_telemetry_once(spark, sf001, job):
+    t = read_telemetry(spark, table_path(sf001, "telemetry"))
+    plan = getattr(en, job)(t, hot=[])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
