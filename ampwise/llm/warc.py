@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from ampwise.llm.tables import stored
 
 SHARED_BYTES = 100
+#: With more ranges than this, tasks read several.
+MAX_TASKS = 1 << 16
 RANGE_BYTES = 32 << 20
 MAGIC = b"\x1f\x8b\x08"
 RECORDS = ("record_id bigint, record_type string, refers_to bigint, target_uri string, payload_length bigint, "
@@ -145,7 +147,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     """``files`` (path, n_bytes) -> a row for each record. payload_length and
     payload_digest describe the full payload, as the headers state them; ``payload`` is what the record holds."""
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint")))
-    ranges = files.select("path", "n_bytes", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", "n_bytes", starts.alias("start"))
+    # A stated number: by their few bytes, Spark would merge all ranges into one task.
+    ranges = ranges.repartition(min(max(1, ranges.count()), MAX_TASKS))
 
     def read(batches):
         for batch in batches:
