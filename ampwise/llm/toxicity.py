@@ -125,6 +125,10 @@ class ToxicityModel:
         logit = pooled @ p["out"] + p["bias"]
         return (logit, seq, att, pooled, saved) if keep else logit
 
+    def logits(self, x: np.ndarray, grid: np.ndarray) -> np.ndarray:
+        """Logits of any number of windows, some at a time."""
+        return np.concatenate([self.forward(x, grid[i : i + 4096]) for i in range(0, len(grid), 4096)])
+
     def backward(self, x, grid, back, seq, att, pooled, saved) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the parameters and of ``x`` for ``back``, the loss's slope at each logit."""
         p, g, dx = self.p, {}, np.zeros_like(x)
@@ -166,8 +170,7 @@ class ToxicityModel:
             words, chars, owner, which, text = read_words([t for _, t in pieces[at:end]])
             grid, of = windows(which, text, end - at, len(words))
             x = self.inputs(words, chars, owner)
-            logits = np.concatenate([self.forward(x, grid[i : i + 4096]) for i in range(0, len(grid), 4096)])
-            np.maximum.at(best, np.array([k for k, _ in pieces[at:end]])[of], logits)
+            np.maximum.at(best, np.array([k for k, _ in pieces[at:end]])[of], self.logits(x, grid))
             at = end
         return best
 
@@ -175,6 +178,16 @@ class ToxicityModel:
         return sigmoid(self.scale * self.raw(texts) + self.shift)
 
 
+def by_bucket(at: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets in ``at``, with the sums of their gradients and of the squares."""
+    order = np.argsort(at)
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    if not len(first):
+        return at, grad, grad
+    grad = grad[order]
+    return at[order[first]], np.add.reduceat(grad, first), np.add.reduceat(grad * grad, first)
+
+
 def fit(texts: list[str], labels: list[int], share: float, steps: int = 160, batch: int = 32, rate: float = 0.01, seed: int = 5) -> ToxicityModel:
     """Trains on texts with labels 0 and 1 for whole epochs of at least ``steps`` batches together; ``share``: of label 1 among all labelled documents."""
     model, rng = ToxicityModel.new(seed), np.random.default_rng(seed)
@@ -182,47 +195,36 @@ def fit(texts: list[str], labels: list[int], share: float, steps: int = 160, bat
     if not len(y) or y.min() == y.max():
         return ToxicityModel(model.p, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     learn, held = np.flatnonzero(np.arange(len(y)) % 5), np.arange(0, len(y), 5)
-    read = {int(k): read_words([texts[k]]) for k in learn}
     first = {k: np.zeros_like(v) for k, v in model.p.items()}
     second = {k: np.zeros_like(v) for k, v in model.p.items()}
     step = 0
     for epoch in range(-(-steps // max(1, len(learn) // batch))):
         for ids in np.array_split(rng.permutation(learn), max(1, len(learn) // batch)):
-            xs, grids, slopes, parts = [], [], [], []
-            at = 0
-            for k in ids.tolist():
-                words, chars, owner, which, text = read[k]
-                grid, _ = windows(which, text, 1, len(words))
-                x = model.inputs(words, chars, owner)
-                # At first a quarter of the windows teaches, later the strongest alone.
-                many = max(1, len(grid) // 4 >> epoch)
-                if len(grid) > 1:
-                    grid = grid[np.argsort(-model.forward(x, grid))[:many]]
-                used, grid = np.unique(grid, return_inverse=True)
-                blank = used == len(words)
-                xs.append(x[used])
-                grids.append(np.where(blank[grid], -1, grid + at).reshape(-1, SPAN))
-                slopes.append(np.full(len(grids[-1]), y[k]))
-                parts.append((used[~blank], words, chars, owner, at + np.flatnonzero(~blank)))
-                at += len(used)
-            x, grid, goal = np.concatenate([*xs, np.zeros((1, WIDTH), np.float32)]), np.concatenate(grids), np.concatenate(slopes)
-            grid[grid < 0] = at
+            words, chars, owner, which, text = read_words([texts[k] for k in ids])
+            grid, of = windows(which, text, len(ids), len(words))
+            x = model.inputs(words, chars, owner)
+            # At first a quarter of a text's windows teaches, later the strongest alone.
+            many = np.maximum(1, np.bincount(of) // 4 >> epoch)
+            order = np.lexsort((-model.logits(x, grid), of))
+            taught = order[np.arange(len(of)) - np.searchsorted(of, of) < many[of]]
+            grid, of = grid[taught], of[taught]
             logit, *rest = model.forward(x, grid, keep=True)
-            weight = np.concatenate([np.full(len(s), 1 / len(s)) for s in slopes]) / len(slopes)
-            g, dx = model.backward(x, grid, ((sigmoid(logit) - goal) * weight).astype(np.float32), *rest)
+            g, dx = model.backward(x, grid, ((sigmoid(logit) - y[ids][of]) / many[of] / len(ids)).astype(np.float32), *rest)
             step += 1
             for name, grad in g.items():
                 first[name] += 0.1 * (grad - first[name])
                 second[name] += 0.01 * (grad * grad - second[name])
                 model.p[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-7)
             # Embeddings: only the rows in use, each with a step size of its own.
-            for used, words, chars, owner, rows in parts:
-                d = dx[rows]
-                runs = np.flatnonzero(np.isin(owner, used))
-                of = np.searchsorted(used, owner[runs])
-                for name, at_, grad in (("word", words[used], d), ("char", chars[runs], d[of] / np.bincount(of, minlength=len(used))[of][:, None])):
-                    np.add.at(second[name], at_, grad * grad)
-                    np.add.at(model.p[name], at_, -5 * rate * grad / (np.sqrt(second[name][at_]) + 1e-7))
+            used = np.zeros(len(words) + 1, bool)
+            used[grid] = True
+            used = used[:-1]
+            runs = np.flatnonzero(used[owner])
+            spread = dx[owner[runs]] / np.bincount(owner)[owner[runs]][:, None]
+            for name, at, grad in (("word", words[used], dx[:-1][used]), ("char", chars[runs], spread)):
+                at, total, squares = by_bucket(at, grad)
+                second[name][at] += squares
+                model.p[name][at] -= 5 * rate * total / (np.sqrt(second[name][at]) + 1e-7)
     # Logistic scale on documents that the network has not seen, with the table's share of toxic labels.
     z, goal = model.raw([texts[k] for k in held]), y[held]
     weight = np.where(goal == 1, share / max(goal.mean(), 1e-6), (1 - share) / max(1 - goal.mean(), 1e-6))
