@@ -199,6 +199,12 @@ def _opened(data: bytes, sizes: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8), np.cumsum(expanded(sizes))
 
 
+def _by_range(part: np.ndarray) -> list[np.ndarray]:
+    """Where each value of ``part`` stands, one array for each."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(part) else []
+
+
 def _distinct(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a chunk, cut to ``bits``, and the number of each stretch's key."""
     return np.unique((keys >> np.uint64(64 - bits)).astype(np.int64), return_inverse=True)
@@ -227,8 +233,8 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
                 np.minimum.at(low, which, doc)
                 np.maximum.at(high, which, doc)
                 part = distinct % ranges
-                yield pd.DataFrame([(row.chunk, int(r), squeezed(np.diff(distinct[part == r], prepend=0)), np.packbits((low < high)[part == r]).tobytes())
-                                    for r in np.unique(part)], columns=["chunk", "range", "keys", "several"])
+                yield pd.DataFrame([(row.chunk, int(part[own[0]]), squeezed(np.diff(distinct[own], prepend=0)), np.packbits((low < high)[own]).tobytes())
+                                    for own in _by_range(part)], columns=["chunk", "range", "keys", "several"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         each = [np.cumsum(expanded(k)) for k in rows["keys"]]
@@ -253,8 +259,9 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
             keys, starts, sizes = stretches(data, ends)
             distinct, which = _distinct(keys, bits)
             hit, part = np.zeros(len(distinct), bool), distinct % ranges
+            held = {int(part[own[0]]): own for own in _by_range(part)}
             for r, mask in zip(known["range"], known["shared"]):
-                own = np.flatnonzero(part == r)
+                own = held[r]
                 hit[own] = np.unpackbits(np.frombuffer(mask, np.uint8), count=len(own)).astype(bool)
             used = np.flatnonzero(hit[which])
             keys, starts, sizes, part, bucket = keys[used], starts[used], sizes[used], part[which[used]], distinct[which[used]] // ranges
