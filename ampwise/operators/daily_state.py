@@ -31,6 +31,8 @@ from ampwise.operators.energy import ORDER, prepare_telemetry
 from ampwise.operators.sequence import ordered_scan
 
 DAY = "event_date"
+#: Parts of one vehicle's samples that are joined apart.
+SALTS = 32
 
 # Additive per-vehicle energy state: interval terms and state times by
 # state, power sums and counts for the averages.
@@ -81,6 +83,14 @@ def first_days(batch: DataFrame) -> DataFrame:
     return batch.groupBy("vehicle_id").agg(F.min(utc_day("timestamp_ms")).alias("d0"))
 
 
+def tail_rows(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """The ``rows`` (with their UTC day) of the vehicles in ``first``, from each
+    one's first day on. A busy vehicle's rows are dealt to many tasks."""
+    days = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+    return salted.join(days, ["vehicle_id", "salt"]).where(F.col(DAY) >= F.col("d0")).select(*rows.columns)
+
+
 def carry_in(summary: DataFrame, first: DataFrame) -> DataFrame:
     """Per touched vehicle, from the summary of the days before its tail: the
     silent run entering the tail and the last sample before it."""
@@ -109,21 +119,22 @@ def scan_tails(tail: DataFrame, carry: DataFrame) -> DataFrame:
     """The tail rows with state, power, the closed interval (prev_ts_ms,
     dt_ms, kwh_term) and the missing-temperature streak, continued from the
     carry. The carry's last sample goes in as an extra row that opens the
-    first interval and is dropped afterwards."""
-    t = prepare_telemetry(tail).withColumn("is_opener", F.lit(False))
+    first interval, brings the silent run along and is dropped afterwards.
+    Samples without a vehicle are left out."""
+    t = prepare_telemetry(tail).where(F.col("vehicle_id").isNotNull()).withColumn("is_opener", F.lit(False))
     opener = carry.where(F.col("carry_ts").isNotNull()).select(
         F.col("carry_id").alias("id"), F.col("carry_ts").alias("timestamp_ms"), "vehicle_id",
-        F.col("carry_power").alias("power_w"), F.lit(True).alias("is_opener"),
+        F.col("carry_power").alias("power_w"), "carry_silent", F.lit(True).alias("is_opener"),
     )
     u = t.unionByName(opener, allowMissingColumns=True)
     u = ordered_scan(
         u, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), seq="_seq",
-        counts={"_openers": F.col("is_opener")},
+        counts={"_openers": F.col("is_opener")}, maxes={"_carried": F.col("carry_silent")},
         seq_of_last={"_sol": F.col("battery_temp").isNotNull()},
     )
-    u = u.where(~F.col("is_opener")).join(carry.select("vehicle_id", "carry_silent"), "vehicle_id")
+    u = u.where(~F.col("is_opener"))
     # Since the tail's last reading, or, with none yet, the carried run plus the tail rows so far.
-    streak = F.coalesce(F.col("_seq") - F.col("_sol"), F.col("carry_silent") + F.col("_seq") - F.col("_openers"))
+    streak = F.coalesce(F.col("_seq") - F.col("_sol"), F.coalesce("_carried", F.lit(0)) + F.col("_seq") - F.col("_openers"))
     dt = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
     return u.withColumns({
         "streak": streak,
@@ -131,7 +142,7 @@ def scan_tails(tail: DataFrame, carry: DataFrame) -> DataFrame:
         "dt_ms": F.coalesce(dt, F.lit(0)),
         "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
         DAY: utc_day("timestamp_ms"),
-    }).drop("is_opener", "_seq", "_sol", "_openers", "carry_silent", "prev_timestamp_ms")
+    }).drop("is_opener", "_seq", "_sol", "_openers", "_carried", "carry_silent", "prev_timestamp_ms")
 
 
 def tail_summary(scanned: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ def fold_days(days: DataFrame, store: DataFrame, increment: DataFrame) -> DataFr
         d0_min = first.agg(F.min("d0")).first()[0]
         if d0_min is None:
             return days
-        held = store.where(F.col(DATE) >= F.lit(d0_min)).join(first, "vehicle_id").where(F.col(DATE) >= F.col("d0"))
+        held = ds.tail_rows(store.where(F.col(DATE) >= F.lit(d0_min)), first)
         tail = held.select(*schemas.TELEMETRY_COLUMNS).unionByName(increment.select(*schemas.TELEMETRY_COLUMNS))
         scanned = ds.scan_tails(tail, ds.carry_in(days, first))
         # Cut the lineage: the result outlives the persisted first days.

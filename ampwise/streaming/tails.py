@@ -23,6 +23,7 @@ from ampwise.operators.daily_state import (
     first_days,
     replace_region,
     scan_tails,
+    tail_rows,
     tail_summary,
 )
 from ampwise.streaming.state import BATCH, batch_folder, read_version, versions, write_batch
@@ -57,8 +58,7 @@ def advance(batch: DataFrame, batch_id: int, out_dir: str):
     d0_min = first.agg(F.min("d0")).first()[0]
     summary = read_version(spark, f"{out_dir}/summary", batch_id - 1, SUMMARY_SCHEMA)
     carry = carry_in(summary, first)
-    tail = read_series(spark, f"{out_dir}/series", batch_id, d0_min).join(first, "vehicle_id").where(
-        F.col(DAY) >= F.col("d0")).drop("d0", DAY)
+    tail = tail_rows(read_series(spark, f"{out_dir}/series", batch_id, d0_min), first).drop(DAY)
     scanned = scan_tails(tail, carry).persist()
     new_summary = replace_region(summary, tail_summary(scanned), first, F.col(DAY))
     write_batch(new_summary, f"{out_dir}/summary", batch_id)
