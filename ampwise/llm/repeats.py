@@ -12,8 +12,9 @@ id counts as larger than all others. Matches never cross documents.
    numbers and get back which of them are shared.
 3. Suffixes that start in windows with shared keys go, with the bytes they need, to
    buckets by key, so equal strings meet. A chunk sends each distinct stretch once, for
-   its first document; the further ones are settled on the spot. That keeps
-   passages that very many documents share small.
+   its first document. Those of larger documents are settled on the spot; where the
+   first document has the stretch again, it shares what is found for the one sent.
+   That keeps passages that very many documents share small.
 4. A task sorts one suffix bucket at a time. Positions of a difference cover modulo 7
    (residues 0, 1 and 3) are ranked first, by doubling. Any two suffixes have an offset
    below 7 at which both stand on the cover, so a long tie between them is settled by
@@ -153,13 +154,16 @@ def content_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
     return out
 
 
-def first_of_each(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal keys, the entry with the least owner, and whether an entry's owner is larger than that."""
+def first_of_each(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of equal keys, an entry with the least owner; whether an entry's owner is larger than
+    that; the other entries with the least owner, and for each of them the one chosen."""
     order = np.lexsort((owner, key))
     first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])) if len(key) else np.zeros(0, np.int64)
-    least = np.empty(len(key), np.int64)
-    least[order] = np.repeat(owner[order[first]], np.diff(first, append=len(key)))
-    return order[first], owner > least
+    chosen = np.empty(len(key), np.int64)
+    chosen[order] = np.repeat(order[first], np.diff(first, append=len(key)))
+    later = owner > owner[chosen]
+    again = np.flatnonzero(~later & (chosen != np.arange(len(key))))
+    return order[first], later, again, chosen[again]
 
 
 def _chunks(docs: DataFrame, text: str) -> DataFrame:
@@ -266,18 +270,19 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
             used = np.flatnonzero(hit[which])
             keys, starts, sizes, part, bucket = keys[used], starts[used], sizes[used], part[which[used]], distinct[which[used]] // ranges
             owner = expanded(row.ids)[np.searchsorted(ends, starts, "right")]
-            first, later = first_of_each(content_keys(data, starts, sizes + LENGTH - 1), owner)
-            out.append((row.chunk, -1, squeezed(starts[later]), squeezed(sizes[later]), b"", b"", b""))
+            first, later, again, chosen = first_of_each(content_keys(data, starts, sizes + LENGTH - 1), owner)
+            out.append((row.chunk, -1, squeezed(starts[later]), squeezed(sizes[later]), b"", b"", b"", None))
+            out.append((row.chunk, -1, squeezed(starts[again]), squeezed(sizes[again]), b"", b"", b"", squeezed(starts[chosen])))
             first = first[np.lexsort((bucket[first], part[first]))]
             for own in np.split(first, np.flatnonzero(np.diff(part[first])) + 1):
                 if len(own):
                     spans = data[ragged(starts[own], sizes[own] + LENGTH - 1)]
                     out.append((row.chunk, int(part[own[0]]), squeezed(starts[own]), squeezed(sizes[own]), squeezed(owner[own]),
-                                squeezed(bucket[own] & 0xFFFF), zstandard.ZstdCompressor(level=1).compress(spans.tobytes())))
-        return pd.DataFrame(out, columns=["chunk", "range", "starts", "sizes", "owners", "buckets", "spans"])
+                                squeezed(bucket[own] & 0xFFFF), zstandard.ZstdCompressor(level=1).compress(spans.tobytes()), None))
+        return pd.DataFrame(out, columns=["chunk", "range", "starts", "sizes", "owners", "buckets", "spans", "same_as"])
 
     by_chunk = chunks.select("chunk", "ids", "sizes", "data").groupBy("chunk").cogroup(keys.groupBy("chunk"))
-    sent = stored(by_chunk.applyInPandas(send, "chunk bigint, range bigint, starts binary, sizes binary, owners binary, buckets binary, spans binary"), "repeats-suffixes")
+    sent = stored(by_chunk.applyInPandas(send, "chunk bigint, range bigint, starts binary, sizes binary, owners binary, buckets binary, spans binary, same_as binary"), "repeats-suffixes")
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         starts, sizes, owner, bucket = ([expanded(x) for x in rows[c]] for c in ("starts", "sizes", "owners", "buckets"))
@@ -286,8 +291,12 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
         data = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(x) for x in rows["spans"]), np.uint8)
         lengths = sizes + LENGTH - 1
         place = np.cumsum(lengths) - lengths
-        first, later = first_of_each(content_keys(data, place, lengths), owner)
+        first, later, again, chosen = first_of_each(content_keys(data, place, lengths), owner)
         found = [(chunk[later], starts[later], sizes[later])]
+        # Rows of several chunks that have one id, or none, share what is found for one of them.
+        again = again[np.argsort(chosen, kind="stable")]
+        n_again = np.bincount(chosen, minlength=len(owner))
+        first_again = np.cumsum(n_again) - n_again
         first = first[np.argsort(bucket[first], kind="stable")]
         # Buckets in order, as many together as BUCKET_BYTES allow.
         filled = np.cumsum(lengths[first]) // BUCKET_BYTES
@@ -300,15 +309,19 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
             hit = np.flatnonzero(first_owner(spans, at, owner[own][span]) < owner[own][span])
             if len(hit):
                 new = np.flatnonzero((np.diff(at[hit], prepend=-2) != 1) | (np.diff(span[hit], prepend=-1) != 0))
-                one = span[hit[new]]
-                found.append((chunk[own[one]], starts[own[one]] + at[hit[new]] - begin[one], np.diff(new, append=len(hit))))
+                one, n = own[span[hit[new]]], np.diff(new, append=len(hit))
+                offset = at[hit[new]] - begin[span[hit[new]]]
+                found.append((chunk[one], starts[one] + offset, n))
+                other, many = again[ragged(first_again[one], n_again[one])], n_again[one]
+                found.append((chunk[other], starts[other] + np.repeat(offset, many), np.repeat(n, many)))
         chunk, starts, sizes = map(np.concatenate, zip(*found))
         order = np.lexsort((starts, chunk))
         parts = np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1) if len(order) else []
         return pd.DataFrame([(chunk[p[0]], squeezed(starts[p]), squeezed(sizes[p])) for p in parts], columns=["chunk", "starts", "sizes"])
 
     found = sent.where("range >= 0").groupBy("range").applyInPandas(sort, "chunk bigint, starts binary, sizes binary")
-    found = found.union(sent.where("range < 0").select("chunk", "starts", "sizes"))
+    found = found.withColumn("same_as", F.lit(None).cast("binary"))
+    found = found.union(sent.where("range < 0").select("chunk", "starts", "sizes", "same_as"))
 
     schema = docs.drop(text).schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
     schema = schema.add(text, "string") if with_text else schema
@@ -318,11 +331,24 @@ def repeated(docs: DataFrame, text: str = "text", with_text: bool = True) -> Dat
         out = []
         for row in chunk.to_pylist():
             data, ends = _opened(row["data"], row["sizes"])
-            depth = np.zeros(len(data) + 1, np.int32)
-            for starts, sizes in zip(removed["starts"].to_pylist(), removed["sizes"].to_pylist()):
+            depth, copied = np.zeros(len(data) + 1, np.int32), []
+            for starts, sizes, same_as in zip(*(removed[c].to_pylist() for c in ("starts", "sizes", "same_as"))):
                 starts, sizes = expanded(starts), expanded(sizes)
+                if same_as is not None:
+                    copied.append((starts, sizes, expanded(same_as)))
+                    continue
                 np.add.at(depth, starts, 1)
-                np.add.at(depth, starts + sizes + LENGTH - 1, -1)
+                np.add.at(depth, starts + sizes, -1)
+            # Windows that are repeated, then the bytes in them.
+            hit = np.cumsum(depth, dtype=np.int32) > 0
+            for starts, sizes, same_as in copied:
+                for i in range(0, len(starts), 1 << 14):
+                    part = slice(i, i + (1 << 14))
+                    hit[ragged(starts[part], sizes[part])] = hit[ragged(same_as[part], sizes[part])]
+            edges = np.flatnonzero(np.diff(hit, prepend=False))
+            depth[:] = 0
+            depth[edges[::2]] = 1
+            np.add.at(depth, edges[1::2] + LENGTH - 1, -1)
             gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
             begins = ends - expanded(row["sizes"])
             sums = np.cumsum(np.append(False, gone), dtype=np.int32)

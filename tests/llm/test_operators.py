@@ -1,5 +1,6 @@
 """Operators for training data against plain Python versions. All texts are made up for the tests."""
 
+import functools
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,8 +59,19 @@ def test_dense_and_chained_fingerprints(spark):
     assert {found[c] for c in chain} == {0} and not set(far) & set(found)
 
 
-def test_repeated_strings_are_cut(spark):
-    docs = corpus(spark)
+def separate_passages(spark):
+    """Documents in partitions of their own that hold a passage once, or several times."""
+    r = random.Random(4)
+    one, two = ("".join(r.choices("abcdefghij klmnop", k=600)) for _ in range(2))
+    parts = [[(10, f"{one} between {one} and {two}{two} end"), (11, f"{one}{one}")], [(3, f"start {one}")], [(7, f"{two} {one[:200]}")],
+             [(12, f"{two} here {two}")], [(12, f"{two} there {two}")]]
+    tables = [spark.createDataFrame(p, "doc_id bigint, text string").coalesce(1) for p in parts]
+    return functools.reduce(DataFrame.union, tables)
+
+
+@pytest.mark.parametrize("made", [corpus, separate_passages])
+def test_repeated_strings_are_cut(spark, made):
+    docs = made(spark)
     got = sorted((r.doc_id is None, r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.repeated(docs).collect() if r.doc_id is not None)
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect() if r.doc_id is not None]
     want = []
