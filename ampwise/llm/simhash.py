@@ -146,11 +146,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
-    """(doc_id, simhash, text_key, component_id) for each row of ``docs`` (doc_id, text).
+    """(doc_id, simhash, text_key, component_id, root) for each row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links reach from the document,
     itself included; text_key is xxhash64 of the text and tells apart rows that
-    repeat a doc_id."""
+    repeat a doc_id. root, the group's least fingerprint, tells groups apart
+    even where ids are NULL or repeated."""
     prints = with_fingerprint(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), width).drop("text")
     prints = stored(prints, "simhash")
     groups = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-groups")
@@ -158,17 +159,17 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     groups = groups.join(roots, groups.simhash == roots.node, "left").select(
         "simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = groups.join(least, "root").select("simhash", "component_id")
-    return prints.join(groups, "simhash").select("doc_id", "simhash", "text_key", "component_id")
+    groups = groups.join(least, "root").select("simhash", "component_id", "root")
+    return prints.join(groups, "simhash").select("doc_id", "simhash", "text_key", "component_id", "root")
 
 
 def one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the
     smallest doc_id, and one of the rows if several share that doc_id."""
     found = near_duplicates(docs, width, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_key").alias("text_key_"))
-    kept = kept.select(F.coalesce("component_id", F.lit(NO_ID)).alias("doc_key_"), "text_key_")
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key_"))
+    kept = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_key_"), "text_key_")
     keys = {"doc_key_": F.coalesce("doc_id", F.lit(NO_ID)), "text_key_": F.xxhash64("text")}
     # The second step finds the rows where the join has put them: no further shuffle.
     return (docs.withColumns(keys).join(kept, list(keys), "left_semi")

@@ -48,7 +48,15 @@ def test_fingerprints_and_groups(spark):
         want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
         assert rows[key].simhash % 2**64 == want
     kept = simhash.one_of_each(corpus(spark))
-    assert kept.count() == len({r.component_id for r in rows.values()})
+    assert kept.count() == len({r.root for r in rows.values()})
+
+
+def test_groups_without_an_id_of_their_own_keep_a_document(spark):
+    r = random.Random(6)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(40)) for _ in range(7)]
+    rows = [(None, t) for t in texts[:3]] + [(5, t) for t in texts[3:6]] + [(None, texts[6]), (8, texts[6]), (None, texts[0]), (5, texts[3]), (9, texts[3])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*rows[:6], (8, texts[6])], key=str)
 
 
 def test_dense_and_chained_fingerprints(spark):
