@@ -10,7 +10,9 @@ repeats the conversation's system turn and the turns that start in the last
 ``history`` tokens. The token budget of a window is ``budget``: what is left
 beside system turn, history and fresh stretch is room for the last turn's end.
 Turns are never cut: ``n_tokens`` exceeds the budget only where one turn, or
-the system turn, is longer than its room. The loss covers assistant texts,
+the system turn, is longer than its room. Without a column of real token counts
+the tokens are an estimate for English, and so is the budget: other scripts, code
+and digits can have more. The loss covers assistant texts,
 each in the one window where it is fresh; repeated turns are masked.
 
 Turns are ordered by turn, then role and text. NULL texts and roles are empty;
@@ -19,6 +21,8 @@ rows with a NULL conv_id form one conversation. Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,21 +53,32 @@ def _role_in(role: Column) -> Column:
     return F.replace(F.replace(unescaped(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
+def written(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window: what a tokenizer has to count."""
+    role, text = F.coalesce(role, F.lit("")), F.coalesce(text, F.lit(""))
+    return F.concat(F.lit(START), _role_out(role), F.lit("\n"), escaped(text), F.lit(END))
+
+
 def token_estimate(text: Column) -> Column:
-    """Four bytes a token, and four tokens for the turn's marks."""
+    """Four bytes a token, and four tokens for the turn's marks: an average for English, not a bound."""
     return F.ceil(F.octet_length(text) / 4) + 4
 
 
 def chat_windows(turns: DataFrame, budget: int = 2048, system: int = 256, history: int = 512, longest: int = 512,
-                 tokens=token_estimate) -> DataFrame:
+                 tokens: str | Callable[[Column], Column] = token_estimate) -> DataFrame:
     """``turns`` (conv_id, turn, role, text) -> one row per window: conv_id, window,
     formatted, loss (start from 0 and length of each trained stretch, in
-    characters), n_repeated (leading turns that earlier windows hold), n_tokens."""
+    characters), n_repeated (leading turns that earlier windows hold), n_tokens.
+
+    ``tokens`` names a column of ``turns`` with the token count of each turn as
+    ``written``, or is a function that gives it for a text."""
     fresh = budget - system - history - longest
     if fresh <= history:
         raise ValueError("the budget leaves no more room for new turns than for repeated ones")
-    t = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    t = t.withColumns({"n": tokens(F.col("text")), "block": F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS)})
+    text = F.coalesce("text", F.lit(""))
+    n = F.col(tokens) if isinstance(tokens, str) else tokens(text)
+    t = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), n.alias("n"))
+    t = t.withColumns({"block": F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS)})
 
     # Tokens before each turn: within its block, plus those of the blocks before.
     order = ["turn", "role", "text"]

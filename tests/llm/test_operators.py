@@ -119,6 +119,19 @@ def test_chat_windows_keep_budget_and_train_each_answer_once(spark):
     assert all("be <\\|im_start|> kind" in r.formatted for r in windows.where("conv_id = 1").collect())
 
 
+def test_chat_windows_keep_budget_in_real_tokens(spark):
+    # Invented turns in a script with more than a token for four bytes.
+    rows = [(1, i, ("user", "assistant")[i % 2], f"{i} 日本語の文章 7391 " * 3) for i in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    path = tokens.tokenizer_file("byte_bpe_50k.json")
+    counter = Tokenizer.from_file(path)
+    count = F.udf(lambda t: len(counter.encode(t, add_special_tokens=False).ids), "bigint")
+    counted = turns.withColumn("count", count(chat.written(F.col("role"), F.col("text")))).localCheckpoint()
+    sizes = {name: [len(counter.encode(r.formatted, add_special_tokens=False).ids) for r in chat.chat_windows(counted, 1024, 128, 192, 192, **how).collect()]
+             for name, how in {"estimated": {}, "counted": {"tokens": "count"}}.items()}
+    assert max(sizes["counted"]) <= 1024 < max(sizes["estimated"])
+
+
 def test_packing_is_gapless_and_tight(spark):
     got = packing.packed_documents(corpus(spark), tokens.tokenizer_file("byte_bpe_50k.json"), capacity=64).collect()
     places = {}
