@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampwise.llm import chat, decontaminate, language, packing, repeats, search, simhash, tokens, toxicity, warc
+from ampwise.llm import chat, decontaminate, infill, language, packing, repeats, search, simhash, tokens, toxicity, warc
 from ampwise.plans.workspace import run_folder
 from ampwise.sources.tables import table_path
 
@@ -93,3 +93,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one has."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return repeats.repeated(docs, with_text=False)
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with the hash of the text rebuilt from it."""
+    made = infill.fill_in_middle(read(spark, folder, "documents"))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"))
