@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampwise.llm import chat, decontaminate, infill, language, packing, repeats, search, simhash, tokens, toxicity, warc
+from ampwise.llm import chat, decontaminate, infill, language, packing, repeats, search, simhash, suffix_tree, tokens, toxicity, warc
 from ampwise.plans.workspace import run_folder
 from ampwise.sources.tables import table_path
 
@@ -100,3 +100,10 @@ def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
     made = infill.fill_in_middle(read(spark, folder, "documents"))
     return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model that has not seen a fifth of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    found = suffix_tree.text_scores(read(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
