@@ -1,177 +1,208 @@
-"""Per-(vehicle, day) state for keeping ordered per-vehicle figures current
-when rows arrive late.
-
-A late sample changes the figures of the samples after it: it can lengthen,
-split or reset a run of missing temperatures, it closes a new interval and
-shortens the next one. Rather than recomputing a vehicle's whole history,
-only its *tail* is recomputed: the UTC days from the earliest day holding
-one of its new rows. What a tail needs from before it comes from a small
-per-(vehicle, day) summary:
-
-* the day's rows, whether one of them had a temperature reading, and the
-  silent rows after the day's last reading (the run carried into the next
-  day, or all rows when the day had no reading);
-* the day's last sample (time, id, power): the opening sample of the next
-  day's first interval;
-* the day's additive energy sums, so that per-vehicle energy totals are
-  the sums over a vehicle's days.
-
-The summary holds one row per vehicle and day, thousands of times fewer
-rows than the samples. Incremental batch runs and live streams share it.
+"""Summaries of vehicles' days that can be joined in time order.
+
+Most figures about a vehicle depend on the order of its samples: an interval
+closes with the next sample, and a silent temperature sensor counts as offline
+from the tenth missing reading in a row on. A late sample changes what comes
+after it. Yet nearly all of that lies within the sample's own UTC day, so
+each vehicle and day has one summary made from its samples alone:
+
+* its first and last sample, which close and open the intervals across midnight;
+* energy, time and alerts within the day, by hour where needed;
+* the missing readings at its start and end, which may belong to longer runs.
+
+Two summaries of successive stretches of time join into the summary of both, so
+
+* samples that follow the day's last one are summarised alone and joined to it;
+* late samples only cause their own vehicle and day to be read again;
+* what crosses midnight is added when the figures are read, from one row per
+  vehicle and day.
+
+The live views and the incremental batch summary share this.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ampwise.functions.columns import interval_kwh, utc_day
+from ampwise.functions.columns import MS_PER_DAY, MS_PER_HOUR, interval_kwh, utc_day
+from ampwise.operators.alerts import OFFLINE_MIN_STREAK, SENSOR_OFFLINE, default_rules
 from ampwise.operators.energy import ORDER, prepare_telemetry
 from ampwise.operators.sequence import ordered_scan
 
 DAY = "event_date"
-#: Parts of one vehicle's samples that are joined apart.
-SALTS = 32
-
-# Additive per-vehicle energy state: interval terms and state times by
-# state, power sums and counts for the averages.
-STATE_COLUMNS = [
-    "vehicle_id", "kwh_c", "kwh_d", "ms_c", "ms_d", "ms_i", "pw_c", "pn_c", "pw_d", "pn_d",
-]
-
-
-def state_sums(rows: DataFrame) -> list:
-    """Additive per-vehicle sums: interval terms by state, power sums and counts."""
-    def s(state, col):
-        return F.coalesce(F.sum(F.when(F.col("state") == state, F.col(col))), F.lit(0))
-
-    def cnt(state):
-        return F.count(F.when(F.col("state") == state, F.col("power_w")))
-
-    return [
-        s("CHARGING", "kwh_term").cast("double").alias("kwh_c"),
-        s("DISCHARGING", "kwh_term").cast("double").alias("kwh_d"),
-        s("CHARGING", "dt_ms").cast("bigint").alias("ms_c"),
-        s("DISCHARGING", "dt_ms").cast("bigint").alias("ms_d"),
-        s("IDLE", "dt_ms").cast("bigint").alias("ms_i"),
-        s("CHARGING", "power_w").cast("double").alias("pw_c"),
-        cnt("CHARGING").alias("pn_c"),
-        s("DISCHARGING", "power_w").cast("double").alias("pw_d"),
-        cnt("DISCHARGING").alias("pn_d"),
-    ]
-
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField(DAY, T.DateType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("has_reading", T.BooleanType()),
-    T.StructField("trailing_silent", T.LongType()),
-    T.StructField("last_ts", T.LongType()),
-    T.StructField("last_id", T.LongType()),
-    T.StructField("last_power", T.DoubleType()),
-    # Additive energy sums of the intervals closed on the day (see STATE_COLUMNS).
-    *[T.StructField(c, T.LongType() if c.startswith(("ms_", "pn_")) else T.DoubleType())
-      for c in STATE_COLUMNS[1:]],
-])
-
-
-
-def first_days(batch: DataFrame) -> DataFrame:
-    """One row per vehicle in the batch: the first UTC day its tail starts on."""
-    return batch.groupBy("vehicle_id").agg(F.min(utc_day("timestamp_ms")).alias("d0"))
-
-
-def tail_rows(rows: DataFrame, first: DataFrame) -> DataFrame:
-    """The ``rows`` (with their UTC day) of the vehicles in ``first``, from each
-    one's first day on. A busy vehicle's rows are dealt to many tasks."""
-    days = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-    return salted.join(days, ["vehicle_id", "salt"]).where(F.col(DAY) >= F.col("d0")).select(*rows.columns)
-
-
-def carry_in(summary: DataFrame, first: DataFrame) -> DataFrame:
-    """Per touched vehicle, from the summary of the days before its tail: the
-    silent run entering the tail and the last sample before it."""
-    s = summary.join(first, "vehicle_id").where(F.col(DAY) < F.col("d0"))
-    g = s.groupBy("vehicle_id").agg(
-        F.max(F.when(F.col("has_reading"), F.col(DAY))).alias("_lrd"),
-        F.max_by(F.struct("last_ts", "last_id", "last_power"), F.col(DAY)).alias("_last"),
-    )
-    s = s.join(g.select("vehicle_id", "_lrd"), "vehicle_id")
-    silent = (
-        F.when(F.col("_lrd").isNull() | (F.col(DAY) > F.col("_lrd")), F.col("rows"))
-        .when(F.col(DAY) == F.col("_lrd"), F.col("trailing_silent"))
-        .otherwise(F.lit(0))
-    )
-    runs = s.groupBy("vehicle_id").agg(F.sum(silent).alias("carry_silent"))
-    return first.join(g, "vehicle_id", "left").join(runs, "vehicle_id", "left").select(
-        "vehicle_id", "d0",
-        F.coalesce("carry_silent", F.lit(0)).cast("bigint").alias("carry_silent"),
-        F.col("_last.last_ts").alias("carry_ts"),
-        F.col("_last.last_id").alias("carry_id"),
-        F.col("_last.last_power").alias("carry_power"),
-    )
-
-
-def scan_tails(tail: DataFrame, carry: DataFrame) -> DataFrame:
-    """The tail rows with state, power, the closed interval (prev_ts_ms,
-    dt_ms, kwh_term) and the missing-temperature streak, continued from the
-    carry. The carry's last sample goes in as an extra row that opens the
-    first interval, brings the silent run along and is dropped afterwards.
-    Samples without a vehicle are left out."""
-    t = prepare_telemetry(tail).where(F.col("vehicle_id").isNotNull()).withColumn("is_opener", F.lit(False))
-    opener = carry.where(F.col("carry_ts").isNotNull()).select(
-        F.col("carry_id").alias("id"), F.col("carry_ts").alias("timestamp_ms"), "vehicle_id",
-        F.col("carry_power").alias("power_w"), "carry_silent", F.lit(True).alias("is_opener"),
-    )
-    u = t.unionByName(opener, allowMissingColumns=True)
-    u = ordered_scan(
-        u, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), seq="_seq",
-        counts={"_openers": F.col("is_opener")}, maxes={"_carried": F.col("carry_silent")},
-        seq_of_last={"_sol": F.col("battery_temp").isNotNull()},
-    )
-    u = u.where(~F.col("is_opener"))
-    # Since the tail's last reading, or, with none yet, the carried run plus the tail rows so far.
-    streak = F.coalesce(F.col("_seq") - F.col("_sol"), F.coalesce("_carried", F.lit(0)) + F.col("_seq") - F.col("_openers"))
-    dt = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
-    return u.withColumns({
-        "streak": streak,
-        "prev_ts_ms": F.col("prev_timestamp_ms"),
-        "dt_ms": F.coalesce(dt, F.lit(0)),
-        "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
-        DAY: utc_day("timestamp_ms"),
-    }).drop("is_opener", "_seq", "_sol", "_openers", "_carried", "carry_silent", "prev_timestamp_ms")
-
-
-def tail_summary(scanned: DataFrame) -> DataFrame:
-    """Summary rows of the recomputed days."""
-    last = F.max_by(F.struct("timestamp_ms", "id", "power_w", "streak"), F.struct(*ORDER))
-    g = scanned.groupBy("vehicle_id", DAY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("battery_temp").isNotNull()).alias("has_reading"),
-        last.alias("_l"),
-        *state_sums(scanned),
-    )
-    return g.select(
-        "vehicle_id", DAY, "rows", "has_reading",
-        F.when(F.col("has_reading"), F.col("_l.streak")).otherwise(F.col("rows")).cast("bigint").alias("trailing_silent"),
-        F.col("_l.timestamp_ms").alias("last_ts"), F.col("_l.id").alias("last_id"),
-        F.col("_l.power_w").alias("last_power"),
-        *STATE_COLUMNS[1:],
-    )
-
-
-def replace_region(previous: DataFrame, fresh: DataFrame, first: DataFrame, day_col) -> DataFrame:
-    """``previous`` without the touched vehicles' rows on or after their
-    first day (``day_col`` gives a row's UTC day), plus the recomputed rows."""
-    keep = previous.join(first, "vehicle_id", "left").where(
-        F.col("d0").isNull() | (day_col < F.col("d0"))
-    ).drop("d0")
-    return keep.unionByName(fresh.select(*previous.columns))
+KEY = ["vehicle_id", DAY]
+#: Additive sums: interval terms and times by state, power sums and counts for the averages.
+SUMS = ["kwh_c", "kwh_d", "ms_c", "ms_d", "ms_i", "pw_c", "pn_c", "pw_d", "pn_d"]
+HOUR_SUMS = ("samples", "charged", "discharged")
+SUMMARY = ("vehicle_id string, event_date date, rows bigint, first struct<ts: bigint, id: bigint, power: double, state: string>, "
+           "last struct<ts: bigint, id: bigint, power: double>, has_reading boolean, leading_silent bigint, trailing_silent bigint, "
+           "offline bigint, kwh_c double, kwh_d double, ms_c bigint, ms_d bigint, ms_i bigint, pw_c double, pn_c bigint, pw_d double, "
+           "pn_d bigint, alerts map<string, bigint>, hours map<int, struct<samples: bigint, charged: double, discharged: double>>, rebuilt bigint")
+COLUMNS = ["rows", "first", "last", "has_reading", "leading_silent", "trailing_silent", "offline", *SUMS, "alerts", "hours"]
+
+
+def scan_days(samples: DataFrame) -> DataFrame:
+    """Samples with state, power, the interval since the one before on the same day, and how
+    many readings are missing since the day's last one; ``leading``: the day has had none."""
+    t = prepare_telemetry(samples).where(F.col("vehicle_id").isNotNull())
+    reading = F.col("battery_temp").isNotNull()
+    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), seq="seq",
+                     seq_of_last={"read": reading}, maxes={"read_ms": F.when(reading, F.col("timestamp_ms"))})
+    day = utc_day("timestamp_ms")
+    dt = F.when(utc_day("prev_timestamp_ms") == day, F.col("timestamp_ms") - F.col("prev_timestamp_ms"))
+    return t.withColumns({DAY: day, "dt_ms": F.coalesce(dt, F.lit(0)), "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
+                          "leading": ~F.coalesce(utc_day("read_ms") == day, F.lit(False)), "streak": F.col("seq") - F.col("read")})
+
+
+def _hour(ms: Column) -> Column:
+    return F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
+
+
+def _state_sum(state: str, column: str, kind: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("state") == state, F.col(column))), F.lit(0)).cast(kind)
+
+
+def summarize(scanned: DataFrame) -> DataFrame:
+    """One row for each vehicle and day of scanned samples, by way of one for each hour."""
+    ts, order = F.col("timestamp_ms"), F.struct(*ORDER)
+    sample = [ts.alias("ts"), F.col("id"), F.col("power_w").alias("power")]
+    rules = default_rules()
+    hours = scanned.groupBy(*KEY, _hour(ts).alias("hour")).agg(
+        F.count("*").alias("rows"), F.min_by(F.struct(*sample, "state"), order).alias("first"), F.max_by(F.struct(*sample), order).alias("last"),
+        F.max(~F.col("leading")).alias("has_reading"), F.count_if("leading").alias("leading_silent"),
+        F.max_by("streak", order).alias("streak"), F.count_if(~F.col("leading") & (F.col("streak") >= OFFLINE_MIN_STREAK)).alias("offline"),
+        _state_sum("CHARGING", "kwh_term", "double").alias("kwh_c"), _state_sum("DISCHARGING", "kwh_term", "double").alias("kwh_d"),
+        _state_sum("CHARGING", "dt_ms", "bigint").alias("ms_c"), _state_sum("DISCHARGING", "dt_ms", "bigint").alias("ms_d"),
+        _state_sum("IDLE", "dt_ms", "bigint").alias("ms_i"),
+        _state_sum("CHARGING", "power_w", "double").alias("pw_c"), F.count(F.when(F.col("state") == "CHARGING", F.col("power_w"))).alias("pn_c"),
+        _state_sum("DISCHARGING", "power_w", "double").alias("pw_d"), F.count(F.when(F.col("state") == "DISCHARGING", F.col("power_w"))).alias("pn_d"),
+        *[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules])
+    hour = F.struct("hour", F.struct(F.col("rows").alias("samples"), F.col("kwh_c").alias("charged"), F.col("kwh_d").alias("discharged")))
+    days = hours.groupBy(*KEY).agg(
+        F.min_by("first", "hour").alias("first"), F.max_by("last", "hour").alias("last"), F.max("has_reading").alias("has_reading"),
+        F.max_by("streak", "hour").alias("streak"), *[F.sum(c).alias(c) for c in ("rows", "leading_silent", "offline", *SUMS, *[r.name for r in rules])],
+        F.map_from_entries(F.collect_list(hour)).alias("hours"))
+    counts = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.col(r.name))])
+    return days.withColumns({"trailing_silent": F.when(F.col("has_reading"), F.col("streak")).otherwise(F.col("rows")), "alerts": counts}).select(*KEY, *COLUMNS)
+
+
+def _offline(carried: Column, silent: Column) -> Column:
+    """How many of ``silent`` samples are offline after a run of ``carried`` silent ones."""
+    def reached(n: Column) -> Column:
+        return F.greatest(n - (OFFLINE_MIN_STREAK - 1), F.lit(0))
+    return reached(carried + silent) - reached(carried)
+
+
+def _across(after: Mapping[str, Column], last: Column) -> dict[str, Column]:
+    """Sums and hours of a summary with the interval since ``last``, the sample before its first one."""
+    first = after["first"]
+    ms = F.coalesce(first["ts"] - last["ts"], F.lit(0))
+    kwh = interval_kwh(first["power"], last["power"], ms)
+    charged, discharged = (F.when(first["state"] == s, kwh).otherwise(0.0) for s in ("CHARGING", "DISCHARGING"))
+    added = {"kwh_c": charged, "kwh_d": discharged}
+    added |= {c: F.when(first["state"] == s, ms).otherwise(0) for c, s in (("ms_c", "CHARGING"), ("ms_d", "DISCHARGING"), ("ms_i", "IDLE"))}
+    own = F.create_map(_hour(first["ts"]), F.struct(F.lit(0).cast("bigint").alias("samples"), charged.alias("charged"), discharged.alias("discharged")))
+    return {c: after[c] + added.get(c, 0) for c in SUMS} | {"hours": _added(after["hours"], own)}
+
+
+def _added(a: Column, b: Column) -> Column:
+    def both(_, x: Column, y: Column) -> Column:
+        return F.struct(*[(F.coalesce(x[c], F.lit(0)) + F.coalesce(y[c], F.lit(0))).alias(c) for c in HOUR_SUMS])
+    return F.map_zip_with(a, b, both)
+
+
+def _joined(a: Mapping[str, Column], b: Mapping[str, Column]) -> dict[str, Column]:
+    """The summary of a stretch of time and the next one."""
+    b = {**b, **_across(b, a["last"])}
+    return {
+        "rows": a["rows"] + b["rows"], "first": a["first"], "last": b["last"], "has_reading": a["has_reading"] | b["has_reading"],
+        "leading_silent": F.when(a["has_reading"], a["leading_silent"]).otherwise(a["rows"] + b["leading_silent"]),
+        "trailing_silent": F.when(b["has_reading"], b["trailing_silent"]).otherwise(a["trailing_silent"] + b["rows"]),
+        "offline": a["offline"] + b["offline"] + F.when(a["has_reading"], _offline(a["trailing_silent"], b["leading_silent"])).otherwise(0),
+        **{c: a[c] + b[c] for c in SUMS}, "hours": _added(a["hours"], b["hours"]),
+        "alerts": F.map_zip_with(a["alerts"], b["alerts"], lambda _, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))),
+    }
+
+
+def advance(days: DataFrame, stored: Callable[[list], DataFrame], new: DataFrame, version: int = 0) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """What new samples change: summaries, offline, and tables to unpersist after use.
+
+    ``days`` holds the summaries of the new samples' days, and ``stored(days)`` gives the
+    samples already kept of some days. The summaries take the place of those held; ``rebuilt``
+    is the ``version`` that last read all of the day's samples. ``offline`` lists the samples that
+    raise offline alerts or may, if days before end silently (``leading``); those listed for
+    the day before it was rebuilt no longer count."""
+    start = F.min(F.struct(F.col("timestamp_ms").alias("ts"), "id"))
+    touched = new.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id", utc_day("timestamp_ms").alias(DAY)).agg(start.alias("start"))
+    held = touched.join(days.select(*KEY, F.struct(*COLUMNS, "rebuilt").alias("held")), KEY, "left")
+    late = F.coalesce(F.col("start") < F.struct(F.col("held.last.ts").alias("ts"), F.col("held.last.id").alias("id")), F.lit(False))
+    held = held.select(*KEY, late.alias("late"), F.when(~late, F.col("held")).alias("held")).persist()
+    again = held.where("late").select(*KEY)
+    # One value for each day that late samples belong to.
+    late_days = [r[0] for r in again.select(DAY).distinct().collect()]
+    rows = new
+    if late_days:
+        old = stored(late_days).withColumn(DAY, utc_day("timestamp_ms"))
+        rows = rows.unionByName(old.join(again, KEY).select(*new.columns))
+    scanned = scan_days(rows).persist()
+
+    made = summarize(scanned).join(held, KEY)
+    before, after = ({c: F.col(f"held.{c}") for c in COLUMNS}, {c: F.col(c) for c in COLUMNS})
+    both = _joined(before, after)
+    follows = F.col("held").isNotNull()
+    summaries = made.select(*KEY, *[F.when(follows, both[c]).otherwise(after[c]).alias(c) for c in COLUMNS],
+                            F.when(follows, F.col("held.rebuilt")).otherwise(version).cast("bigint").alias("rebuilt"))
+
+    silent = scanned.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)).select(*KEY, "id", "timestamp_ms", "seq", "streak", "leading")
+    opening = silent.where("leading").groupBy(*KEY).agg(F.min("seq").alias("opening"))
+    silent = silent.join(opening, KEY, "left").join(held, KEY)
+    run = F.when(~F.col("leading"), F.col("streak")).otherwise(F.col("seq") - F.col("opening") + 1 + F.coalesce("held.trailing_silent", F.lit(0)))
+    offline = silent.select(*KEY, "id", "timestamp_ms", run.cast("bigint").alias("streak"),
+                            (F.col("leading") & ~F.coalesce("held.has_reading", F.lit(False))).alias("leading"))
+    return summaries, offline.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)), [held, scanned]
+
+
+# ---- figures across midnight ------------------------------------------------------
+
+def whole_days(days: DataFrame) -> DataFrame:
+    """``days`` with the intervals since the day before in their sums, and ``carried``: the
+    silent samples that directly precede the day."""
+    in_order = Window.partitionBy("vehicle_id").orderBy(DAY)
+    before, upto = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(Window.unboundedPreceding, 0)
+    d = days.withColumns({"last_before": F.lag("last").over(in_order), "rows_before": F.coalesce(F.sum("rows").over(before), F.lit(0)),
+                          "read": F.when(F.col("has_reading"), F.sum("rows").over(upto) - F.col("trailing_silent"))})
+    carried = F.col("rows_before") - F.coalesce(F.last("read", ignorenulls=True).over(before), F.lit(0))
+    d = d.withColumn("carried", carried)
+    return d.withColumns(_across({c: F.col(c) for c in COLUMNS}, F.col("last_before"))).drop("last_before", "rows_before", "read")
 
 
 def vehicle_totals(days: DataFrame) -> DataFrame:
-    """Per-vehicle energy state: the sums over a vehicle's days."""
-    return days.groupBy("vehicle_id").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS[1:]])
+    """Energy sums for each vehicle."""
+    return whole_days(days).groupBy("vehicle_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def hourly_energy(days: DataFrame) -> DataFrame:
+    """vehicle_id, hour, samples, charged and discharged (kWh before the final division)."""
+    hours = whole_days(days).select("vehicle_id", DAY, F.explode("hours").alias("hour", "sums"))
+    start = F.timestamp_millis(F.unix_date(DAY).cast("bigint") * MS_PER_DAY + F.col("hour") * MS_PER_HOUR)
+    return hours.select("vehicle_id", start.alias("hour"), "sums.*")
+
+
+def alert_counts(days: DataFrame) -> DataFrame:
+    """Threshold and offline alerts for each type and vehicle that has some."""
+    d = whole_days(days)
+    offline = F.col("offline") + _offline(F.col("carried"), F.col("leading_silent"))
+    every = F.map_concat("alerts", F.create_map(F.lit(SENSOR_OFFLINE), offline))
+    counts = d.select("vehicle_id", F.explode(every).alias("alert_type", "n")).groupBy("alert_type", "vehicle_id").agg(F.sum("n").alias("alert_count"))
+    return counts.where("alert_count > 0")
+
+
+def offline_alerts(days: DataFrame, offline: DataFrame) -> DataFrame:
+    """The alerts among ``offline`` samples, their runs continued from the days before."""
+    run = F.col("streak") + F.when(F.col("leading"), F.col("carried")).otherwise(0)
+    found = offline.join(whole_days(days).select(*KEY, "carried"), KEY).withColumn("streak", run)
+    return found.where(F.col("streak") >= OFFLINE_MIN_STREAK).select(
+        "id", "timestamp_ms", "vehicle_id", "streak", F.lit(SENSOR_OFFLINE).alias("alert_type"), F.lit("NA").alias("alert_value"))

@@ -24,6 +24,7 @@ from ampwise.operators import quality as qu
 from ampwise.plans import reports, stores
 from ampwise.plans.workspace import materialize, run_folder
 from ampwise.sources.sinks import write_csv_report
+from ampwise.sources.store import Store
 from ampwise.sources.tables import read_distance, read_parquet, read_responses, read_telemetry, table_path, typed_telemetry
 
 
@@ -236,7 +237,7 @@ def alert_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Which alerts are new, still held or withdrawn since earlier runs; the new run then joins
     the alert store in ``out_dir``, which starts as a copy of the stored alerts. By default a new folder."""
     store = (out_dir or run_folder(spark, "alert_ledger")) + "/alerts"
-    if stores.read_if_exists(spark, store) is None:
+    if stores.ROWS not in Store(spark, store):
         stores.init_alert_store(spark.read.parquet(table_path(data_dir, "alerts")), store)
     fresh = materialize(_alerts(spark, data_dir))
     found = materialize(al.compare_alerts(stores.read_alert_store(spark, store), fresh))
@@ -486,13 +487,13 @@ def incremental_energy_summary(spark: SparkSession, data_dir: str, cutoff: str =
     t, d = _telemetry(spark, data_dir), _distance(spark, data_dir)
     cut = F.to_utc_timestamp(F.lit(cutoff), "UTC")
     before, since = F.col("created_at") < cut, F.col("created_at") >= cut
-    # Run one: a date-partitioned store and the per-(vehicle, day) state.
+    # Run one: a date-partitioned store and a summary of each vehicle's days.
     base_store = stores.init_store(t.where(before), f"{out}/telemetry", "telemetry")
     stores.summarize_days(base_store).write.parquet(f"{out}/days")
     en.latest_distance(d.where(before)).write.parquet(f"{out}/latest_distance")
-    # Run two: stored state, the store from the touched days on, and the increment.
-    days = spark.read.schema(ds.SUMMARY_SCHEMA).parquet(f"{out}/days")
-    store = spark.read.schema(stores.store_schema("telemetry")).parquet(f"{out}/telemetry")
+    # Run two: the summaries, the store for days with late rows, and the increment.
+    days = spark.read.schema(ds.SUMMARY).parquet(f"{out}/days")
+    store = Store(spark, f"{out}/telemetry").read(stores.ROWS)
     new_days = stores.fold_days(days, store, t.where(since))
     held = spark.read.parquet(f"{out}/latest_distance").withColumn("created_at", F.current_timestamp())
     dist = held.select(*schemas.DISTANCE_COLUMNS).unionByName(d.where(since))

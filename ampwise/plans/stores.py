@@ -1,8 +1,9 @@
 """Keeping the stored tables: batch ingest, compaction, keyed merges,
 window backfills and the incremental energy summary.
 
-Stores are Parquet folders partitioned by UTC event date. Appends are
-idempotent (rows whose key is already held are skipped), and merges
+Stores are tables partitioned by UTC event date that change in one step (see
+``sources.store``): a merge that dies halfway leaves readers the old table, whole.
+Appends are idempotent (rows whose key is already held are skipped), and merges
 rewrite only the partitions they touch.
 """
 
@@ -20,10 +21,13 @@ from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.operators import daily_state as ds
 from ampwise.plans.workspace import materialize
-from ampwise.sources.sinks import append_table, keyed_merge, replace_partitions
+from ampwise.sources.sinks import keyed_merge
+from ampwise.sources.store import Change, Store
 from ampwise.sources.tables import distinct_calls
 
 DATE = "event_date"
+#: The one table of a store.
+ROWS = "rows"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -46,15 +50,24 @@ def store_schema(kind: str):
 
 def read_store(spark: SparkSession, path: str, kind: str) -> DataFrame:
     cols = schemas.TELEMETRY_COLUMNS if kind == "telemetry" else schemas.DISTANCE_COLUMNS
-    return spark.read.schema(store_schema(kind)).parquet(path).select(*cols)
+    return Store(spark, path).read(ROWS, schema=store_schema(kind)).select(*cols)
+
+
+def replace_dates(store: Store, content: DataFrame, dates: DataFrame) -> None:
+    """Makes ``content`` all that the store holds of the ``dates`` (one column, a value for each day)."""
+    store.commit(Change(ROWS, content, by=DATE, replace=[r[0] for r in dates.distinct().collect()]))
 
 
 def append_rejects(bad: DataFrame, path: str) -> None:
     """Adds failed calls to the rejects table at ``path``, each call once."""
-    held = read_if_exists(bad.sparkSession, path)
-    if held is not None:
-        bad = bad.join(held.select("request_seq"), "request_seq", "left_anti")
-    append_table(bad, path)
+    store = Store(bad.sparkSession, path)
+    if ROWS in store:
+        bad = bad.join(store.read(ROWS).select("request_seq"), "request_seq", "left_anti").select(*bad.columns)
+    store.commit(Change(ROWS, bad))
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return Store(spark, path).read(ROWS)
 
 
 def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path: str) -> DataFrame:
@@ -78,10 +91,10 @@ def ingest_batch(responses: DataFrame, kind: str, store_path: str, rejects_path:
     try:
         good = compact.where(F.col("_good").isNotNull()).select("_good.*")
         bad = compact.where(F.col("_bad").isNotNull()).select("_bad.*")
-        held = read_if_exists(spark, store_path, store_schema(kind))
-        if held is not None:
-            good = good.join(held.select("id"), "id", "left_anti")
-        append_table(with_event_date(good), store_path, [DATE])
+        store = Store(spark, store_path)
+        if ROWS in store:
+            good = good.join(store.read(ROWS).select("id"), "id", "left_anti").select(*good.columns)
+        store.commit(Change(ROWS, with_event_date(good), by=DATE))
         append_rejects(bad, rejects_path)
     finally:
         compact.unpersist()
@@ -94,15 +107,18 @@ def init_store(df: DataFrame, path: str, kind: str) -> DataFrame:
     vehicle is spread over many files, each sorted for pruning."""
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = Store(spark, path)
+    if ROWS in store:
+        raise ValueError(f"{path} holds a table already")
     out = with_event_date(df).repartitionByRange(n, DATE, "vehicle_id", "timestamp_ms", "id")
-    out.sortWithinPartitions(DATE, "vehicle_id", "timestamp_ms", "id").write.partitionBy(DATE).parquet(path)
+    store.commit(Change(ROWS, out.sortWithinPartitions(DATE, "vehicle_id", "timestamp_ms", "id"), by=DATE))
     return read_store(spark, path, kind)
 
 
 def compact_by_date(telemetry: DataFrame, path: str) -> DataFrame:
     """Rewrites telemetry into a table partitioned by UTC event date, each row once."""
     init_store(telemetry, path, "telemetry")
-    return telemetry.sparkSession.read.schema(store_schema("telemetry")).parquet(path)
+    return Store(telemetry.sparkSession, path).read(ROWS)
 
 
 def merge_by_key(store_path: str, incoming: DataFrame, kind: str, keys: Sequence[str] = ("id",),
@@ -112,10 +128,11 @@ def merge_by_key(store_path: str, incoming: DataFrame, kind: str, keys: Sequence
     receive a row or lose a replaced one are rewritten. Running the same
     merge again changes nothing."""
     spark = incoming.sparkSession
-    existing = spark.read.schema(store_schema(kind)).parquet(store_path)
-    merged, touched = keyed_merge(existing, with_event_date(incoming), list(keys), DATE, keep_from_existing)
-    # Cut the lineage so the store is not read by the plan that overwrites it.
-    replace_partitions(materialize(merged), touched, store_path, DATE)
+    store = Store(spark, store_path)
+    # Written once: both the dates it touches and their new content are made from it.
+    incoming = materialize(with_event_date(incoming))
+    merged, touched = keyed_merge(store.read(ROWS), incoming, list(keys), DATE, keep_from_existing)
+    replace_dates(store, merged, touched)
     return read_store(spark, store_path, kind)
 
 
@@ -129,7 +146,8 @@ def backfill_window(responses: DataFrame, store_path: str, from_ms: int, to_ms:
     )
     calls = ig.validate(distinct_calls(window))
     fresh = with_event_date(ig.flatten_can(calls))
-    existing = spark.read.schema(store_schema("telemetry")).parquet(store_path)
+    store = Store(spark, store_path)
+    existing = store.read(ROWS)
     window_ids = calls.select(F.col("request_seq").alias("id"))
     touched = (
         fresh.select(DATE)
@@ -138,48 +156,31 @@ def backfill_window(responses: DataFrame, store_path: str, from_ms: int, to_ms:
     )
     stay = existing.join(touched, DATE, "left_semi").join(window_ids, "id", "left_anti")
     content = stay.unionByName(fresh.select(*existing.columns))
-    replace_partitions(materialize(content), touched, store_path, DATE)
+    replace_dates(store, content, touched)
     return read_store(spark, store_path, "telemetry")
 
 
 # ---- incremental energy summary ------------------------------------------
 
-def _no_carry(first: DataFrame) -> DataFrame:
-    return first.select(
-        "vehicle_id", "d0", F.lit(0).cast("bigint").alias("carry_silent"),
-        F.lit(None).cast("bigint").alias("carry_ts"), F.lit(None).cast("bigint").alias("carry_id"),
-        F.lit(None).cast("double").alias("carry_power"),
-    )
-
-
 def summarize_days(telemetry: DataFrame) -> DataFrame:
-    """Run one: the per-(vehicle, day) state of every stored row (see
-    ``operators.daily_state``); the energy totals are its sums per vehicle."""
-    t = telemetry.select(*schemas.TELEMETRY_COLUMNS)
-    scanned = ds.scan_tails(t, _no_carry(ds.first_days(t)))
-    return ds.tail_summary(scanned)
+    """Run one: a summary of each vehicle's days (see ``operators.daily_state``)."""
+    return ds.summarize(ds.scan_days(telemetry.select(*schemas.TELEMETRY_COLUMNS))).withColumn("rebuilt", F.lit(0).cast("bigint"))
 
 
 def fold_days(days: DataFrame, store: DataFrame, increment: DataFrame) -> DataFrame:
-    """Run two: the day state updated with newly stored rows.
-
-    A late row changes the figures after it, so each touched vehicle's days
-    from its earliest new row's day on are recomputed from the store (read
-    only from that day on, pruned by the event_date partitions) plus the
-    new rows, continuing from the state of its earlier days; the rest of
-    the state is kept as it is. ``store`` must carry the event_date column."""
-    first = ds.first_days(increment).persist()
-    try:
-        d0_min = first.agg(F.min("d0")).first()[0]
-        if d0_min is None:
-            return days
-        held = ds.tail_rows(store.where(F.col(DATE) >= F.lit(d0_min)), first)
-        tail = held.select(*schemas.TELEMETRY_COLUMNS).unionByName(increment.select(*schemas.TELEMETRY_COLUMNS))
-        scanned = ds.scan_tails(tail, ds.carry_in(days, first))
-        # Cut the lineage: the result outlives the persisted first days.
-        return materialize(ds.replace_region(days, ds.tail_summary(scanned), first, F.col(ds.DAY)))
-    finally:
-        first.unpersist()
+    """Run two: the summaries updated with newly stored rows. Only days to which a vehicle's
+    rows came late are read again from ``store``, which carries the event_date column."""
+    new = increment.select(*schemas.TELEMETRY_COLUMNS)
+
+    def stored(dates: list) -> DataFrame:
+        return store.where(F.col(DATE).isin(dates)).select(*schemas.TELEMETRY_COLUMNS)
+
+    fresh, _, cached = ds.advance(days, stored, new)
+    # The result outlives what it was made from.
+    fresh = materialize(fresh)
+    for df in cached:
+        df.unpersist()
+    return days.join(fresh, ds.KEY, "left_anti").select(*fresh.columns).unionByName(fresh)
 
 
 def state_to_summary(state: DataFrame, distance: DataFrame) -> DataFrame:
@@ -212,16 +213,21 @@ def _alert_store_schema():
 
 def append_alerts(alerts: DataFrame, store_path: str) -> None:
     """Adds a run's alerts to the alert store with the time of storage."""
-    append_table(with_event_date(alerts).withColumn("created_at", F.current_timestamp()), store_path, [DATE])
+    _add_alerts(with_event_date(alerts).withColumn("created_at", F.current_timestamp()), store_path)
 
 
 def init_alert_store(alerts: DataFrame, store_path: str) -> None:
     """Starts an alert store with the alerts that earlier runs left, as they were stored."""
-    append_table(with_event_date(alerts.withColumn("timestamp", epoch_ms_to_timestamp("timestamp_ms"))), store_path, [DATE])
+    _add_alerts(with_event_date(alerts.withColumn("timestamp", epoch_ms_to_timestamp("timestamp_ms"))), store_path)
+
+
+def _add_alerts(alerts: DataFrame, store_path: str) -> None:
+    rows = alerts.select(*_alert_store_schema().fieldNames())
+    Store(alerts.sparkSession, store_path).commit(Change(ROWS, rows, by=DATE))
 
 
 def read_alert_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(_alert_store_schema()).parquet(store_path)
+    return Store(spark, store_path).read(ROWS, schema=_alert_store_schema())
 
 
 def _fingerprints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -239,7 +245,8 @@ def replace_alerts(store_path: str, fresh_alerts: DataFrame) -> DataFrame:
     spark = fresh_alerts.sparkSession
     cols = list(schemas.ALERTS.fieldNames())
     fresh = with_event_date(fresh_alerts.dropDuplicates(ALERT_KEY).select(*cols))
-    held = spark.read.schema(_alert_store_schema()).parquet(store_path)
+    store = Store(spark, store_path)
+    held = store.read(ROWS, schema=_alert_store_schema())
     old_fp = _fingerprints(held, cols).select(DATE, F.col("_n").alias("_on"), F.col("_h").alias("_oh"))
     new_fp = _fingerprints(fresh, cols)
     changed = old_fp.join(new_fp, DATE, "full").where(
@@ -247,6 +254,5 @@ def replace_alerts(store_path: str, fresh_alerts: DataFrame) -> DataFrame:
     ).select(DATE)
     since = held.groupBy(*ALERT_KEY).agg(F.min("created_at").alias("created_at"))
     content = fresh.join(changed, DATE, "left_semi").join(since, ALERT_KEY, "left")
-    content = materialize(content.withColumn("created_at", F.coalesce("created_at", F.current_timestamp())))
-    replace_partitions(content, changed, store_path, DATE)
-    return spark.read.schema(_alert_store_schema()).parquet(store_path).select(*cols)
+    replace_dates(store, content.withColumn("created_at", F.coalesce("created_at", F.current_timestamp())), changed)
+    return read_alert_store(spark, store_path).select(*cols)

@@ -2,37 +2,26 @@
 
 Ingest follows the landed API calls (every 30 s for CAN, every 5 minutes
 for distance) and writes exactly once: calls that an earlier batch stored are
-skipped, no line is too late, and every micro-batch writes into its own
-batch-keyed folder. The live views keep per-vehicle results current while
-rows arrive late: a late row changes the figures after it, so each batch
-recomputes only the days of each touched vehicle from its earliest new
-row's day on, continuing from a small per-(vehicle, day) summary (see
-``tails``).
+skipped, and no line is too late. All that a micro-batch stores is committed in one
+step with its number (see ``sources.store``), so a replayed batch adds nothing, and the
+files a batch opens don't grow in number while the stream runs. Views that late
+samples change are in ``live``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ampwise import schemas
 from ampwise.functions import payloads as pl
-from ampwise.functions.columns import utc_day, utc_hour
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
-from ampwise.operators import daily_state as ds
 from ampwise.operators import ingest as ig
-from ampwise.plans import stores
-from ampwise.streaming import tails
-from ampwise.streaming.state import (
-    newest_per_key,
-    read_all_batches,
-    read_latest,
-    read_version,
-    run_to_end,
-    write_batch,
-)
+from ampwise.plans.stores import with_event_date
+from ampwise.sources.store import Change, Store
+from ampwise.streaming.state import newest_per_key, run_to_end
 
 TELEMETRY_TRIGGER = {"processingTime": "30 seconds"}
 DISTANCE_TRIGGER = {"processingTime": "5 minutes"}
@@ -48,21 +37,27 @@ def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | Non
     return r.json(path) if fmt == "json" else r.parquet(path)
 
 
-SEEN = T.StructType([T.StructField("request_seq", T.LongType()), T.StructField("landed_at", T.TimestampType())])
+#: Calls stored so far, by the hour in which they landed.
+SEEN, LANDED = "seen", "landed_hour"
+SEEN_CALLS = f"request_seq bigint, {LANDED} string"
 
 
-def new_calls(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """The batch's calls that no earlier batch had, each once, however late they land.
+def landed_hour() -> Column:
+    return F.date_format(F.date_trunc("hour", "landed_at"), "yyyy-MM-dd-HH")
 
-    ``seen`` holds the calls of earlier batches (request_seq, landed_at). Copies of a
-    line share landed_at, so only the stretch of it that the batch covers is read."""
-    calls = batch.dropDuplicates(["request_seq"])
-    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
-    held = read_all_batches(batch.sparkSession, seen, SEEN, before=batch_id)
-    near = F.col("landed_at").isNull()
-    if first is not None:
-        near = near | F.col("landed_at").between(F.lit(first), F.lit(last))
-    return calls.join(held.where(near).select("request_seq"), "request_seq", "left_anti").select(*batch.columns)
+
+def new_calls(batch: DataFrame, store: Store) -> DataFrame:
+    """The batch's calls that no earlier batch stored, each once, however late they land.
+
+    Copies of a line share landed_at, so only the hours that the batch covers are
+    looked up, and each hour has a few files."""
+    hours = [r[0] for r in batch.select(landed_hour()).distinct().collect()]
+    held = store.read(SEEN, hours, SEEN_CALLS).select("request_seq")
+    return batch.dropDuplicates(["request_seq"]).join(held, "request_seq", "left_anti").select(*batch.columns)
+
+
+def seen(calls: DataFrame) -> Change:
+    return Change(SEEN, calls.select("request_seq", landed_hour().alias(LANDED)), by=LANDED)
 
 
 # ---- ingest ---------------------------------------------------------------
@@ -78,18 +73,19 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, ch
                   trigger: dict | None = None, files_per_trigger: int | None = None, wait: bool = True,
                   fmt: str = "parquet"):
     """Continuous ingest of one kind ('telemetry' or 'distance') into
-    ``out_dir/<kind>``, with rejects and per-batch cycle counts beside it."""
+    the store ``out_dir``: tables <kind>, rejects and cycle_counts."""
     pl.allow_duplicate_keys(spark)
     endpoint = ig.CAN if kind == "telemetry" else ig.DISTANCE
     calls = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt).where(F.col("endpoint") == endpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = ig.validate(new_calls(batch, batch_id, f"{out_dir}/seen")).persist()
+        store = Store(batch.sparkSession, out_dir)
+        if store.batch >= batch_id:
+            return
+        v = ig.validate(new_calls(batch, store)).persist()
         good = ig.flatten_can(v) if kind == "telemetry" else ig.flatten_distance(v)
-        write_batch(good, f"{out_dir}/{kind}", batch_id)
-        write_batch(ig.rejects(v), f"{out_dir}/rejects", batch_id)
-        write_batch(_cycle_counts(v), f"{out_dir}/cycle_counts", batch_id)
-        write_batch(v.select(*SEEN.fieldNames()), f"{out_dir}/seen", batch_id)
+        store.commit(Change(kind, with_event_date(good), by="event_date"), Change("rejects", ig.rejects(v)),
+                     Change("cycle_counts", _cycle_counts(v)), seen(v), batch=batch_id)
         v.unpersist()
 
     trigger = trigger or (TELEMETRY_TRIGGER if kind == "telemetry" else DISTANCE_TRIGGER)
@@ -99,21 +95,26 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, kind: str, ch
 
 def read_ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     schema = schemas.TELEMETRY if kind == "telemetry" else schemas.DISTANCE
-    return read_all_batches(spark, f"{out_dir}/{kind}", schema)
+    return Store(spark, out_dir).read(kind, schema=schema).select(*schema.fieldNames())
 
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  trigger: dict | None = None, files_per_trigger: int | None = None, fmt: str = "parquet"):
-    """Passes each landed call on once, into a batch-keyed table (see ``read_calls``)."""
+    """Passes each landed call on once, into the store ``out`` (see ``read_calls``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_calls(batch, batch_id, out), out, batch_id)
+        store = Store(batch.sparkSession, out)
+        if store.batch >= batch_id:
+            return
+        calls = new_calls(batch, store).persist()
+        store.commit(Change("calls", calls.withColumn(LANDED, landed_hour()), by=LANDED), seen(calls), batch=batch_id)
+        calls.unpersist()
 
     calls = _stream(spark, landing, schemas.RESPONSES, files_per_trigger, fmt)
     return run_to_end(calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_calls(spark: SparkSession, out: str) -> DataFrame:
-    return read_all_batches(spark, out, schemas.RESPONSES)
+    return Store(spark, out).read("calls", schema=schemas.RESPONSES).select(*schemas.RESPONSES.fieldNames())
 
 
 CYCLE_PARTS = T.StructType([
@@ -138,7 +139,10 @@ def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint
     failed = can & F.col("failure_reason").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = ig.validate(new_calls(batch, batch_id, f"{out}/seen")).persist()
+        store = Store(batch.sparkSession, out)
+        if store.batch >= batch_id:
+            return
+        v = ig.validate(new_calls(batch, store)).persist()
         parts = v.groupBy("cycle_id").agg(
             F.coalesce(F.bool_or(roster_ok), F.lit(False)).alias("has_roster"),
             F.sum(F.when(roster_ok & (size >= 0), size).otherwise(0)).cast("bigint").alias("total_vehicles"),
@@ -146,8 +150,7 @@ def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint
             F.count_if(failed).alias("failed_count"),
             F.collect_list(F.when(failed, F.struct("request_seq", "vehicle_id"))).alias("failed"),
         )
-        write_batch(parts, f"{out}/parts", batch_id)
-        write_batch(v.select(*SEEN.fieldNames()), f"{out}/seen", batch_id)
+        store.commit(Change("parts", parts), seen(v), batch=batch_id)
         v.unpersist()
 
     w = calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -155,7 +158,7 @@ def cycle_summary_stream(spark: SparkSession, landing: str, out: str, checkpoint
 
 
 def read_cycle_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = read_all_batches(spark, f"{out}/parts", CYCLE_PARTS).groupBy("cycle_id").agg(
+    s = Store(spark, out).read("parts", schema=CYCLE_PARTS).groupBy("cycle_id").agg(
         F.bool_or("has_roster").alias("has_roster"),
         *[F.sum(c).alias(c) for c in ("total_vehicles", "success_count", "failed_count")],
         F.array_sort(F.flatten(F.collect_list("failed"))).alias("failed"),
@@ -192,7 +195,7 @@ def latest_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
     agg = newest_per_key(t, "vehicle_id", ["timestamp_ms", "id"], STATUS_COLUMNS)
     schema = T.StructType([T.StructField("vehicle_id", T.StringType()),
                            *[f for f in schemas.TELEMETRY.fields if f.name in STATUS_COLUMNS]])
-    return _upsert_board(agg, out, checkpoint, schema, "vehicle_id", trigger)
+    return _upsert_board(agg, out, checkpoint, trigger)
 
 
 def latest_distance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -201,14 +204,16 @@ def latest_distance_stream(spark: SparkSession, source: str, out: str, checkpoin
     agg = newest_per_key(d, "vehicle_id", ["timestamp_ms", "id"], ["id", "timestamp_ms", "distance_km"])
     schema = T.StructType([T.StructField("vehicle_id", T.StringType()), T.StructField("id", T.LongType()),
                            T.StructField("timestamp_ms", T.LongType()), T.StructField("distance_km", T.DoubleType())])
-    return _upsert_board(agg, out, checkpoint, schema, "vehicle_id", trigger)
+    return _upsert_board(agg, out, checkpoint, trigger)
 
 
-def _upsert_board(agg: DataFrame, out: str, checkpoint: str, schema, key: str, trigger):
+def _upsert_board(agg: DataFrame, out: str, checkpoint: str, trigger):
+    """Adds the vehicles that a batch updated; of a vehicle's rows the newest counts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = read_version(batch.sparkSession, out, batch_id - 1, schema)
-        merged = prev.join(batch.select(key), key, "left_anti").unionByName(batch.select(*schema.fieldNames()))
-        write_batch(merged, out, batch_id)
+        store = Store(batch.sparkSession, out)
+        if store.batch < batch_id:
+            rows = batch.withColumn("version", F.lit(batch_id).cast("bigint"))
+            store.commit(Change("board", rows, key=("vehicle_id",), order="version"), batch=batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_end(w, trigger)
@@ -217,144 +222,10 @@ def _upsert_board(agg: DataFrame, out: str, checkpoint: str, schema, key: str, t
 def read_status_board(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("vehicle_id", T.StringType()),
                            *[f for f in schemas.TELEMETRY.fields if f.name in STATUS_COLUMNS]])
-    return en.latest_vehicle_status(read_latest(spark, out, schema))
+    return en.latest_vehicle_status(Store(spark, out).read("board", schema=schema).select(*schema.fieldNames()))
 
 
 def read_distance_board(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("vehicle_id", T.StringType()), T.StructField("id", T.LongType()),
                            T.StructField("timestamp_ms", T.LongType()), T.StructField("distance_km", T.DoubleType())])
-    return read_latest(spark, out, schema)
-
-
-# Per-vehicle results that late rows change: recomputed over each touched
-# vehicle's tail only (see ``tails``).
-
-OFFLINE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("timestamp_ms", T.LongType()),
-    T.StructField("vehicle_id", T.StringType()), T.StructField("streak", T.LongType()),
-    T.StructField("alert_type", T.StringType()), T.StructField("alert_value", T.StringType()),
-])
-
-ALERT_COUNT_SCHEMA = T.StructType([
-    T.StructField("alert_type", T.StringType()), T.StructField("vehicle_id", T.StringType()),
-    T.StructField("alert_count", T.LongType()),
-])
-
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()), T.StructField("hour", T.TimestampType()),
-    T.StructField("samples", T.LongType()), T.StructField("charged", T.DoubleType()),
-    T.StructField("discharged", T.DoubleType()),
-])
-
-
-def _tail_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, update, trigger,
-                 files_per_trigger):
-    """Runs ``update(scanned_tails, first_days, batch, batch_id)`` after each
-    batch has been appended and its tails recomputed."""
-    t = telemetry_stream(spark, source, files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scanned, first = tails.advance(batch, batch_id, out_dir)
-        try:
-            update(scanned, first, batch, batch_id)
-        finally:
-            scanned.unpersist()
-            first.unpersist()
-
-    w = t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_to_end(w, trigger)
-
-
-def _offline_from_tails(scanned: DataFrame) -> DataFrame:
-    return scanned.where(F.col("streak") >= al.OFFLINE_MIN_STREAK).select(
-        "id", "timestamp_ms", "vehicle_id", F.col("streak").cast("bigint").alias("streak"),
-        F.lit(al.SENSOR_OFFLINE).alias("alert_type"), F.lit("NA").alias("alert_value"),
-    )
-
-
-def _replace_offline(scanned: DataFrame, first: DataFrame, base: str, batch_id: int):
-    """Writes offline-alert version batch_id; returns (previous version, fresh region alerts)."""
-    s = scanned.sparkSession
-    prev = read_version(s, base, batch_id - 1, OFFLINE_SCHEMA)
-    fresh = _offline_from_tails(scanned)
-    write_batch(ds.replace_region(prev, fresh, first, utc_day("timestamp_ms")), base, batch_id)
-    return prev, fresh
-
-
-def sensor_offline_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    """Sensor-offline alerts kept current: a late row can lengthen, split or
-    reset a streak, so each touched vehicle's alerts from its first new day
-    on are recomputed and replaced."""
-    def update(scanned, first, batch, batch_id):
-        _replace_offline(scanned, first, f"{out_dir}/result", batch_id)
-    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
-
-
-def alert_count_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    """Alert counts per (type, vehicle): threshold alerts of the new rows add
-    to the counts; sensor-offline counts change by the recomputed region's
-    alerts minus the ones it replaced."""
-    def update(scanned, first, batch, batch_id):
-        s = batch.sparkSession
-        prev_off, fresh_off = _replace_offline(scanned, first, f"{out_dir}/offline", batch_id)
-        replaced = prev_off.join(first, "vehicle_id").where(utc_day("timestamp_ms") >= F.col("d0"))
-        one = F.lit(1).cast("bigint")
-        delta = (
-            al.threshold_alerts(batch).select("alert_type", "vehicle_id", one.alias("n"))
-            .unionByName(fresh_off.select("alert_type", "vehicle_id", one.alias("n")))
-            .unionByName(replaced.select("alert_type", "vehicle_id", (-one).alias("n")))
-        )
-        prev = read_version(s, f"{out_dir}/result", batch_id - 1, ALERT_COUNT_SCHEMA)
-        counts = prev.select("alert_type", "vehicle_id", F.col("alert_count").alias("n")).unionByName(delta)
-        counts = counts.groupBy("alert_type", "vehicle_id").agg(F.sum("n").cast("bigint").alias("alert_count"))
-        write_batch(counts.where(F.col("alert_count") > 0), f"{out_dir}/result", batch_id)
-    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
-
-
-def hourly_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    """Energy per vehicle and UTC hour; the hours from each touched vehicle's
-    first new day on are recomputed from its tail and replaced."""
-    def update(scanned, first, batch, batch_id):
-        st = F.col("state")
-        fresh = scanned.groupBy("vehicle_id", utc_hour("timestamp_ms").alias("hour")).agg(
-            F.count(F.lit(1)).alias("samples"),
-            F.coalesce(F.sum(F.when(st == "CHARGING", F.col("kwh_term"))), F.lit(0.0)).alias("charged"),
-            F.coalesce(F.sum(F.when(st == "DISCHARGING", F.col("kwh_term"))), F.lit(0.0)).alias("discharged"),
-        )
-        prev = read_version(batch.sparkSession, f"{out_dir}/result", batch_id - 1, HOURLY_SCHEMA)
-        day = utc_day(F.unix_millis("hour"))
-        write_batch(ds.replace_region(prev, fresh, first, day), f"{out_dir}/result", batch_id)
-    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
-
-
-def read_result(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/result", schema)
-
-
-def read_hourly_energy(spark: SparkSession, out_dir: str) -> DataFrame:
-    per_vehicle = read_result(spark, out_dir, HOURLY_SCHEMA)
-    return per_vehicle.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.sum("samples").cast("bigint").alias("samples"),
-        (F.sum("charged") / F.lit(en.KWH_DIVISOR)).alias("charged_kwh"),
-        (F.sum("discharged") / F.lit(en.KWH_DIVISOR)).alias("discharged_kwh"),
-    )
-
-
-# Live energy: additive per-vehicle totals folded batch by batch.
-
-def live_energy_stream(spark, source, out_dir, checkpoint, trigger=None, files_per_trigger=None):
-    """Per-vehicle energy and state-time totals kept live. The per-(vehicle,
-    day) summary that every tail recompute rewrites holds each day's additive
-    energy sums, so the totals are their sums per vehicle and a late row
-    only recomputes its vehicle's days from its own day on."""
-    def update(scanned, first, batch, batch_id):
-        pass
-    return _tail_stream(spark, source, out_dir, checkpoint, update, trigger, files_per_trigger)
-
-
-def read_live_energy(spark: SparkSession, out_dir: str) -> DataFrame:
-    days = read_latest(spark, f"{out_dir}/summary", ds.SUMMARY_SCHEMA)
-    state = ds.vehicle_totals(days)
-    empty = spark.createDataFrame([], schemas.DISTANCE)
-    return stores.state_to_summary(state, empty).drop("distance_km", "energy_effic_kwhpkm")
+    return Store(spark, out).read("board", schema=schema).select(*schema.fieldNames())

@@ -9,6 +9,7 @@ from ampwise.functions import payloads as pl
 from ampwise.operators import energy as en
 from ampwise.operators import ingest as ig
 from ampwise.plans import jobs, reports, stores
+from ampwise.sources.store import Store
 from ampwise.streaming import queries as sq
 
 DAY = 86_400
@@ -63,8 +64,8 @@ def test_late_and_repeated_calls_are_stored_once(spark, tmp_path):
     land("c", [late])
     run()
     assert sorted(r.request_seq for r in sq.read_calls(spark, f"{tmp_path}/calls").collect()) == [1, 3, 9]
-    assert sorted(r.request_seq for r in spark.read.parquet(f"{tmp_path}/telemetry/rejects").collect()) == [1, 3]
-    assert [r.request_seq for r in spark.read.parquet(f"{tmp_path}/distance/rejects").collect()] == [9]
+    assert sorted(r.request_seq for r in Store(spark, f"{tmp_path}/telemetry").read("rejects").collect()) == [1, 3]
+    assert [r.request_seq for r in Store(spark, f"{tmp_path}/distance").read("rejects").collect()] == [9]
 
 
 def test_only_decimal_text_is_a_number(spark):

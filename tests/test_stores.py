@@ -32,7 +32,7 @@ def test_ingest_batch_is_idempotent(spark, tmp_path):
     assert first.count() == 5
     again = stores.ingest_batch(calls.unionByName(calls), "telemetry", store, rejects)
     assert again.count() == 5
-    assert spark.read.parquet(rejects).count() == 1
+    assert stores.read_rejects(spark, rejects).count() == 1
     more = stores.ingest_batch(_calls(spark, 3, start_seq=20), "telemetry", store, rejects)
     assert more.count() == 8
 
@@ -95,9 +95,8 @@ def test_incremental_summary_equals_full_recompute(spark):
 def test_alert_store_merge_holds_each_alert_once(spark, tmp_path):
     store = str(tmp_path / "alerts")
     t = telemetry_rows(spark, [dict(id=i, vehicle_id="V", t_s=30 * i, soc=5.0, battery_temp=60.0) for i in range(1, 5)])
-    early = stores.with_event_date(al.alerts_log(t.where(F.col("id") <= 2)))
     for _ in range(2):
-        early.write.mode("append").partitionBy(stores.DATE).parquet(store)
+        stores.append_alerts(al.alerts_log(t.where(F.col("id") <= 2)), store)
     fresh = al.alerts_log(t)
     want = _multiset(fresh, al.ALERT_COLUMNS)
     merged = stores.replace_alerts(store, fresh)

@@ -6,6 +6,7 @@ import math
 
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.streaming import live
 from ampwise.streaming import queries as sq
 from helpers import telemetry_rows
 
@@ -54,28 +55,25 @@ def test_tail_streams_match_batch(spark, tmp_path):
     root = str(tmp_path)
     all_rows = _land(spark, root)
     src = f"{root}/landing/*"
-    sq.sensor_offline_stream(spark, src, f"{root}/off", f"{root}/ck-off", files_per_trigger=1)
-    sq.alert_count_stream(spark, src, f"{root}/cnt", f"{root}/ck-cnt", files_per_trigger=1)
-    sq.hourly_energy_stream(spark, src, f"{root}/hour", f"{root}/ck-hour", files_per_trigger=1)
-    sq.live_energy_stream(spark, src, f"{root}/live", f"{root}/ck-live", files_per_trigger=1)
+    live.vehicle_day_stream(spark, src, f"{root}/live", f"{root}/ck", files_per_trigger=1)
 
     cols = ["id", "vehicle_id", "streak"]
-    got = sq.read_result(spark, f"{root}/off", sq.OFFLINE_SCHEMA).select(*cols).collect()
+    got = live.read_offline_alerts(spark, f"{root}/live").select(*cols).collect()
     want = al.sensor_offline_alerts(all_rows, hot=[]).select(*cols).collect()
     assert len(want) > 0
     assert _same([tuple(r) for r in got], [tuple(r) for r in want])
 
     cols = ["alert_type", "vehicle_id", "alert_count"]
-    got = sq.read_result(spark, f"{root}/cnt", sq.ALERT_COUNT_SCHEMA).select(*cols).collect()
+    got = live.read_alert_counts(spark, f"{root}/live").select(*cols).collect()
     want = al.alerts_summary(al.alerts_log(all_rows, hot=[])).select(*cols).collect()
     assert _same([tuple(r) for r in got], [tuple(r) for r in want])
 
     cols = ["hour", "vehicles", "samples", "charged_kwh", "discharged_kwh"]
-    got = sq.read_hourly_energy(spark, f"{root}/hour").select(*cols).collect()
+    got = live.read_hourly_energy(spark, f"{root}/live").select(*cols).collect()
     want = en.hourly_fleet_energy(all_rows, hot=[]).select(*cols).collect()
     assert _same([tuple(r) for r in got], [tuple(r) for r in want])
 
-    got = sq.read_live_energy(spark, f"{root}/live").collect()
+    got = live.read_live_energy(spark, f"{root}/live").collect()
     want = en.vehicle_energy(all_rows, hot=[]).collect()
     assert _same([tuple(r) for r in got], [tuple(r) for r in want])
 
@@ -85,10 +83,10 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     root = str(tmp_path)
     _land(spark, root)
     src = f"{root}/landing/*"
-    sq.sensor_offline_stream(spark, src, f"{root}/off", f"{root}/ck", files_per_trigger=1)
-    first = sorted(tuple(r) for r in sq.read_result(spark, f"{root}/off", sq.OFFLINE_SCHEMA).collect())
-    sq.sensor_offline_stream(spark, src, f"{root}/off", f"{root}/ck", files_per_trigger=1)
-    again = sorted(tuple(r) for r in sq.read_result(spark, f"{root}/off", sq.OFFLINE_SCHEMA).collect())
+    live.vehicle_day_stream(spark, src, f"{root}/off", f"{root}/ck", files_per_trigger=1)
+    first = sorted(tuple(r) for r in live.read_offline_alerts(spark, f"{root}/off").collect())
+    live.vehicle_day_stream(spark, src, f"{root}/off", f"{root}/ck", files_per_trigger=1)
+    again = sorted(tuple(r) for r in live.read_offline_alerts(spark, f"{root}/off").collect())
     assert first == again
 
 
