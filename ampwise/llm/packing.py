@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ampwise.llm.bpe import BatchEncoder
 from ampwise.llm.tables import stored
-from ampwise.llm.tokens import encoder
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -41,9 +41,11 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, separator
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches):
+        # The task's own, so that a worker that goes on to other work doesn't keep its tables and known words.
+        own_encoder = BatchEncoder(spec.value)
         for batch in batches:
             texts, at = batch["text"].fillna("").tolist(), 0
-            for counts, ids in encoder(spec.value).batches(texts):
+            for counts, ids in own_encoder.batches(texts):
                 rows = []
                 ends = np.cumsum(counts)
                 doc_ids = batch["doc_id"].iloc[at : at + len(counts)]
