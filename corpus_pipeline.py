@@ -21,16 +21,25 @@ from ampwise.llm.queries import read
 from ampwise.llm.tables import stored
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Texts are long: fewer of them at once keep Arrow's buffers and the Python workers small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     found = language.with_language(docs, language.train(docs.select("doc_id", "text", "lang")))
     return found.where("lang_accepted").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return simhash.one_of_each(docs, width=3, max_bits=3)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     left = repeats.repeated(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     return left.select(*docs.columns)
 
@@ -41,6 +50,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of a document, with its token ids (32-bit, little-endian) and its place."""
+    small_batches(spark)
     return packing.packed_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
