@@ -84,8 +84,8 @@ def offline_streaks(telemetry: DataFrame, hot: Sequence | None = None, **kw) ->
 
 def sensor_offline_alerts(telemetry: DataFrame, min_streak: int = OFFLINE_MIN_STREAK,
                           hot: Sequence | None = None, **kw) -> DataFrame:
-    """One alert per sample whose missing-temperature streak reached min_streak."""
-    s = offline_streaks(telemetry, hot=hot, **kw)
+    """One alert per sample whose missing-temperature streak reached min_streak; samples without a vehicle raise none."""
+    s = offline_streaks(telemetry.where(F.col("vehicle_id").isNotNull()), hot=hot, **kw)
     return s.where(F.col("streak") >= min_streak).select(
         "id", "timestamp_ms", "vehicle_id", F.col("streak").cast("bigint").alias("streak"),
         F.lit(SENSOR_OFFLINE).alias("alert_type"), F.lit("NA").alias("alert_value"),

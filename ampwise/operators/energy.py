@@ -54,12 +54,15 @@ def prepare_telemetry(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def sample_intervals(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+def sample_intervals(telemetry: DataFrame, hot: Sequence | None = None, keep: Sequence[str] | None = None, **kw) -> DataFrame:
     """Per sample: the previous sample's time and power and the interval
     closed by this sample. ``dt_ms`` is 0 on a vehicle's first sample, and
-    ``kwh_term`` is (power + previous power) * dt_ms, 0 when a power is NULL."""
+    ``kwh_term`` is (power + previous power) * dt_ms, 0 when a power is NULL. ``keep``
+    names the other columns wanted: with no more than these the samples are read once."""
     t = prepare_telemetry(telemetry)
-    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), hot=hot, **kw)
+    if keep is not None:
+        t = t.select(*ORDER, "vehicle_id", "power_w", *keep)
+    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), hot=hot, share_shuffle=keep is not None, **kw)
     t = t.withColumnRenamed("prev_timestamp_ms", "prev_ts_ms")
     dt = F.col("timestamp_ms") - F.col("prev_ts_ms")
     return t.withColumns(
@@ -72,7 +75,7 @@ def sample_intervals(telemetry: DataFrame, hot: Sequence | None = None, **kw) ->
 
 def interval_energy(telemetry: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
     """The per-sample interval table with the readable columns."""
-    iv = sample_intervals(telemetry, hot=hot, **kw)
+    iv = sample_intervals(telemetry, hot=hot, keep=["state"], **kw)
     time_diff_s = (F.col("timestamp_ms") - F.col("prev_ts_ms")) / F.lit(1000.0)
     avg_power = (F.col("power_w") + F.col("prev_power_w")) / F.lit(2.0)
     return iv.select(

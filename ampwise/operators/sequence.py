@@ -8,13 +8,14 @@ buckets that are contiguous in that order; the window runs per (vehicle,
 bucket), and what crosses a bucket boundary (the previous row, counts and
 maxima so far) comes from a small per-bucket summary.
 
-Vehicles get one bucket per UTC day. Busy vehicles (at least
-``hot_fraction`` of all rows) are instead range-partitioned on
-(vehicle, time, id) into equal-count buckets: a parked vehicle that keeps
-returning the same stale snapshot stores many rows with one timestamp, which
-no time bucket could split, while the range partitioner breaks such ties by
-id. The list of busy vehicles is collected to the driver, and it is
-bounded: at most ``1 / hot_fraction`` of them.
+Vehicles get one bucket per UTC day. Busy vehicles, with a day of at least
+``HOT_MIN_ROWS`` rows, are instead range-partitioned on (vehicle, time, id) into
+equal-count buckets: a parked vehicle that keeps returning the same stale snapshot
+stores many rows with one timestamp, which no time bucket could split, while the
+range partitioner breaks such ties by id. So no bucket is larger than a fixed number
+of rows, whatever the size of the table. The list of busy vehicles is collected to
+the driver: at most one for each ``HOT_MIN_ROWS`` rows, where a vehicle polled every
+30 seconds has 2880 rows a day.
 """
 
 from __future__ import annotations
@@ -26,34 +27,35 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bkt"
 COARSE_BUCKET_MS = 86_400_000
-HOT_FRACTION = 0.001
+# Share of all rows that a day needs besides; none by default.
+HOT_FRACTION = 0.0
 HOT_MIN_ROWS = 2_000_000
 # Rows per range bucket of a busy key: a few hundred MB of scanned columns per task.
 HOT_ROWS_PER_BUCKET = 5_000_000
 
 
 def heavy_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION,
-               min_rows: int = HOT_MIN_ROWS) -> list:
-    """Keys holding at least max(min_rows, fraction * all rows) rows.
+               min_rows: int = HOT_MIN_ROWS, bucket: Column | None = None) -> list:
+    """Keys holding at least max(min_rows, fraction * all rows) rows, in one ``bucket`` if given.
 
-    At most 1 / fraction keys qualify, so collecting them is bounded. The
-    row count comes first: when the whole table is smaller than the
+    The row count comes first: when the whole table is smaller than the
     threshold no key can qualify and the per-key count is skipped."""
     total = df.count()
     threshold = max(int(min_rows), int(total * fraction), 1)
     if total < threshold:
         return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.where(F.col("n") >= threshold).select(key).collect()
+    by = [F.col(key)] if bucket is None else [F.col(key), bucket.alias(BUCKET)]
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.where(F.col("n") >= threshold).select(key).distinct().collect()
     return [r[0] for r in rows]
 
 
-def resolve_hot(df: DataFrame, hot: Sequence | None, kw: dict, key: str = "vehicle_id") -> list:
+def resolve_hot(df: DataFrame, hot: Sequence | None, kw: dict, key: str = "vehicle_id", ts: str = "timestamp_ms") -> list:
     """The busy keys to use for several scans of the same data, found once.
     Removes the detection settings from ``kw``."""
     fraction = kw.pop("hot_fraction", HOT_FRACTION)
     min_rows = kw.pop("hot_min_rows", HOT_MIN_ROWS)
-    return list(hot) if hot is not None else heavy_keys(df, key, fraction, min_rows)
+    return list(hot) if hot is not None else heavy_keys(df, key, fraction, min_rows, time_bucket(ts))
 
 
 def time_bucket(ts: str, coarse_ms: int = COARSE_BUCKET_MS) -> Column:
@@ -75,10 +77,11 @@ def with_bucket(df: DataFrame, key: str, order: Sequence[str], hot: Sequence | N
     if BUCKET in df.columns:
         return df
     if hot is None:
-        hot = heavy_keys(df, key, kw.pop("hot_fraction", HOT_FRACTION), kw.pop("hot_min_rows", HOT_MIN_ROWS))
+        hot = heavy_keys(df, key, kw.pop("hot_fraction", HOT_FRACTION), kw.pop("hot_min_rows", HOT_MIN_ROWS),
+                         time_bucket(order[0], coarse_ms))
     kw.pop("hot_fraction", None)
     kw.pop("hot_min_rows", None)
-    coarse = df.withColumn(BUCKET, time_bucket(order[0], coarse_ms))
+    coarse = df.withColumn(BUCKET, F.coalesce(time_bucket(order[0], coarse_ms), F.lit(0)))
     if not hot:
         return coarse
     is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
@@ -106,6 +109,7 @@ def ordered_scan(
     seq_of_last: Mapping[str, Column] | None = None,
     hot: Sequence | None = None,
     keep_bucket: bool = False,
+    share_shuffle: bool = False,
     **bucket_kw,
 ) -> DataFrame:
     """Adds, per ``key`` in ``order`` (a total order):
@@ -116,6 +120,9 @@ def ordered_scan(
     * ``seq``: 1-based row number within the key;
     * ``seq_of_last[name]``: row number of the latest row so far (inclusive) where
       the condition holds, NULL if none.
+
+    With ``share_shuffle`` the rows are read and shuffled once, for the scan and for what
+    crosses bucket boundaries; it pays if the result's user needs all columns of ``df``.
     """
     counts = dict(counts or {})
     maxes = dict(maxes or {})
@@ -138,7 +145,9 @@ def ordered_scan(
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if lags:
-        aggs.append(F.max_by(F.struct(*lags), F.struct(*order)).alias("_last"))
+        # Spark shares a shuffle between two uses with the same columns; otherwise less is shuffled if this one is summed up before.
+        last = F.max_by(F.struct(*df.columns), "_rn") if share_shuffle else F.max_by(F.struct(*lags), F.struct(*order))
+        aggs.append(last.alias("_last"))
     aggs += [F.max(f"_cnt_{n}").alias(f"_bc_{n}") for n in counts]
     aggs += [F.max(f"_max_{n}").alias(f"_bm_{n}") for n in maxes]
     aggs += [F.max(f"_sol_{n}").alias(f"_bs_{n}") for n in seq_of_last]
@@ -158,8 +167,10 @@ def ordered_scan(
         summary = summary.withColumns(
             {f"_cs_{n}": F.max(F.col("_off") + F.col(f"_bs_{n}")).over(before) for n in seq_of_last}
         )
-    keep = [key, BUCKET, "_off"] + [c for c in summary.columns if c.startswith(("_carry", "_cc_", "_cm_", "_cs_"))]
-    out = b.join(summary.select(*keep), [key, BUCKET], "left")
+    keep = ["_off"] + [c for c in summary.columns if c.startswith(("_carry", "_cc_", "_cm_", "_cs_"))]
+    # Never NULL, so that the join puts no filter on this side's scan that the other side's lacks.
+    places = [F.coalesce(F.col(c), F.lit("" if t == "string" else 0).cast(t)).alias(c) for c, t in summary.select(key, BUCKET).dtypes]
+    out = b.join(summary.select(*places, *keep), [key, BUCKET], "left")
 
     first = F.col("_rn") == 1
     final = {}

@@ -9,6 +9,7 @@ from helpers import BASE_MS, by_key, response_rows, telemetry_rows
 from ampwise.operators import battery as bt
 from ampwise.operators import ingest as ig
 from ampwise.plans import jobs
+from ampwise.sources.store import Store
 
 
 def plain_cycles(values):
@@ -97,9 +98,9 @@ def test_ledger_lasts(spark, data_root, tmp_path):
 def test_rebuild_from_landing_repeats(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     first = jobs.rebuild_from_landing(spark, folder, str(tmp_path))
-    stored = [spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("telemetry", "distance", "rejects")]
+    stored = [Store(spark, f"{tmp_path}/{t}").read("rows").count() for t in ("telemetry", "distance", "rejects")]
     again = jobs.rebuild_from_landing(spark, folder, str(tmp_path))
-    assert stored == [spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("telemetry", "distance", "rejects")]
-    assert first.count() == spark.read.parquet(f"{tmp_path}/telemetry").select("vehicle_id").distinct().count() > 0
+    assert stored == [Store(spark, f"{tmp_path}/{t}").read("rows").count() for t in ("telemetry", "distance", "rejects")]
+    assert first.count() == Store(spark, f"{tmp_path}/telemetry").read("rows").select("vehicle_id").distinct().count() > 0
     counts = ["vehicle_id", "alert_count"]
     assert sorted(map(tuple, first.select(*counts).collect())) == sorted(map(tuple, again.select(*counts).collect()))

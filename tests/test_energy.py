@@ -179,3 +179,13 @@ def test_energy_sums_scan_telemetry_once(spark, sf001, job):
     t = read_telemetry(spark, table_path(sf001, "telemetry"))
     plan = getattr(en, job)(t, hot=[])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_state_of_health_trend(spark):
+    rows = [dict(id=i, vehicle_id="A", t_s=86_400 * i, soh=90.0 - i) for i in range(3)]
+    rows += [dict(id=10, vehicle_id="A", t_s=0, soh=float("nan")), dict(id=11, vehicle_id="A", t_s=0, soh=None)]
+    rows += [dict(id=20, vehicle_id="B", t_s=0, soh=80.0), dict(id=21, vehicle_id="B", t_s=0, soh=82.0), dict(id=30, vehicle_id="C", t_s=0)]
+    got = {r.vehicle_id: r for r in en.soh_trend(telemetry_rows(spark, rows), span_start_day=19723.0 + 10).collect()}
+    assert set(got) == {"A", "B"} and got["A"].points == 3
+    assert math.isclose(got["A"].slope_per_day, -1.0) and math.isclose(got["A"].soh_at_span_start, 80.0)
+    assert got["B"].points == 2 and got["B"].slope_per_day is None

@@ -8,6 +8,7 @@ from oracle import compare
 
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.operators.sequence import heavy_keys, time_bucket
 from ampwise.plans import jobs
 from ampwise.sources.tables import read_distance, read_telemetry
 from test_jobs_sql import CASES
@@ -37,8 +38,10 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
 def test_summary_with_busy_vehicle_buckets(spark, odd):
     t = read_telemetry(spark, f"{odd}/telemetry.parquet")
     d = read_distance(spark, f"{odd}/distance_travelled.parquet")
-    # Force busy-vehicle detection at this size: the padded id holds ~45% of rows.
-    out = en.energy_summary(t, d, hot_fraction=0.2, hot_min_rows=1000)
+    # Vehicles with some ten rows on a day count as busy here, to split them at this size.
+    busy = {"hot_min_rows": 10}
+    assert heavy_keys(t, "vehicle_id", min_rows=10, bucket=time_bucket("timestamp_ms"))
+    out = en.energy_summary(t, d, **busy)
     assert compare(out, en.ENERGY_SUMMARY_SQL, odd) == []
-    offline = al.sensor_offline_alerts(t, hot_fraction=0.2, hot_min_rows=1000)
+    offline = al.sensor_offline_alerts(t, **busy)
     assert compare(offline, al.SENSOR_OFFLINE_ALERTS_SQL, odd) == []

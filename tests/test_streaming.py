@@ -6,6 +6,7 @@ import math
 
 from ampwise.operators import alerts as al
 from ampwise.operators import energy as en
+from ampwise.sources.store import Store
 from ampwise.streaming import live
 from ampwise.streaming import queries as sq
 from helpers import telemetry_rows
@@ -90,6 +91,33 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert first == again
 
 
+def test_late_rows_read_only_their_own_day(spark, tmp_path, monkeypatch):
+    """Rows in order read no earlier samples; a late one, or one with a bogus old date, only those of its day."""
+    path, asked = str(tmp_path / "live"), []
+    read = Store.read
+
+    def noted(self, table, partitions=None, schema=None):
+        if table == live.SAMPLES:
+            asked.append(sorted(map(str, partitions)))
+        return read(self, table, partitions, schema)
+
+    monkeypatch.setattr(Store, "read", noted)
+    batches = [_series("A", 1, 0, "nnnnnn") + _series("A", 20, DAY_S, "nnnnnnn"), _series("A", 40, DAY_S + 3_600, "nv") + _series("B", 50, 0, "n"),
+               [dict(id=60, vehicle_id="A", t_s=-9_000 * DAY_S, battery_temp=1.0)], [dict(id=61, vehicle_id="A", t_s=DAY_S + 45, battery_temp=None)]]
+    for k, rows in enumerate(batches):
+        live.advance(telemetry_rows(spark, rows), k, path)
+        written = [p for p in Store(spark, path).pieces(live.DAYS)]
+        assert len(written) == [2, 4, 5, 6][k]
+    assert asked == [["2024-01-02"]]
+    live.advance(telemetry_rows(spark, batches[0]), 3, path)  # a replay
+
+    every = telemetry_rows(spark, [r for rows in batches for r in rows])
+    cols = ["id", "vehicle_id", "streak"]
+    want = [tuple(r) for r in al.sensor_offline_alerts(every, hot=[]).select(*cols).collect()]
+    assert len(want) > 5 and _same([tuple(r) for r in live.read_offline_alerts(spark, path).select(*cols).collect()], want)
+    assert _same([tuple(r) for r in live.read_live_energy(spark, path).collect()], [tuple(r) for r in en.vehicle_energy(every, hot=[]).collect()])
+
+
 def test_collection_service_over_json_lines(spark, tmp_path):
     """Landed JSON lines (made up for the test), one line landing twice, in two
     files picked up one per trigger: each call is ingested once."""
