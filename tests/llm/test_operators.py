@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ampwise.llm import chat, decontaminate, language, packing, repeats, search, simhash, tokens, toxicity, warc
 from ampwise.llm.bpe import BatchEncoder
+from ampwise.plans.workspace import materialize
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", " ", "'", "it's  we'll\n\n x ", "<|endoftext|> a <|endoftext|>", "ΑΣ İ é ½²Ⅷ 123", "aaaaaaaaaaa", "\U0010ffff b", "日本 한국 🙂", "x" * 5000]
@@ -126,7 +127,7 @@ def test_chat_windows_keep_budget_in_real_tokens(spark):
     path = tokens.tokenizer_file("byte_bpe_50k.json")
     counter = Tokenizer.from_file(path)
     count = F.udf(lambda t: len(counter.encode(t, add_special_tokens=False).ids), "bigint")
-    counted = turns.withColumn("count", count(chat.written(F.col("role"), F.col("text")))).localCheckpoint()
+    counted = materialize(turns.withColumn("count", count(chat.written(F.col("role"), F.col("text")))))
     sizes = {name: [len(counter.encode(r.formatted, add_special_tokens=False).ids) for r in chat.chat_windows(counted, 1024, 128, 192, 192, **how).collect()]
              for name, how in {"estimated": {}, "counted": {"tokens": "count"}}.items()}
     assert max(sizes["counted"]) <= 1024 < max(sizes["estimated"])
