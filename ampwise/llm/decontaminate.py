@@ -2,13 +2,15 @@
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with
 A-Z lowered. Every ``n`` = 13 consecutive words of a benchmark item are a window;
-a shorter item is one window. The windows form a set that is broadcast while it
-is small enough (``broadcast_windows``) and joined by a shuffle beyond that.
+a shorter item is one window.
 
-Each document word starts one window for each window length in use. To keep that
-scan cheap it hashes four of the window's words, looks the hash up, and compares
-all words only where the hash is known. Words inside a confirmed window are hit;
-a document is contaminated if at least one word in ``share`` = 20 is.
+Each document word starts one window for each window length in use. A first scan
+hashes four words of each such window and keeps those whose hash a benchmark
+window has. The hashes of the benchmark are broadcast up to ``broadcast_windows``
+and joined by a shuffle beyond that; either way a row is a few numbers, never a
+text. Only documents with a known hash are then read again, to compare all words.
+Words inside a confirmed window are hit; a document is contaminated if at least
+one word in ``share`` = 20 is.
 
 NULL texts and ids are allowed: a NULL text has no words, rows that repeat a
 doc_id are told apart by their text, and equal rows get equal results.
@@ -25,51 +27,60 @@ WINDOW = 13
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Windows of some 100 bytes each that may be sent to every executor.
-BROADCAST_WINDOWS = 500_000
+#: Hashes of 8 bytes each that may be sent to every executor.
+BROADCAST_WINDOWS = 2_000_000
 
 
 def words(text: str = "text") -> Column:
     return F.filter(F.split(F.translate(F.col(text), UPPER, LOWER), GAPS + "+"), lambda w: w != "")
 
 
-def _key(words: Column, start: Column, n: int) -> Column:
-    """Hash of the first, last and two inner words of the window of n words at start (from 1)."""
-    return F.xxhash64(F.lit(n), *[F.get(words, start + F.lit(i - 1)) for i in sorted({0, n // 3, 2 * n // 3, n - 1})])
+def window_keys(texts: DataFrame) -> DataFrame:
+    """``texts`` (words, n and any others) -> the others, n, and the place (from 0) and
+    hash of each window of n words. The first, last and two inner words are hashed."""
+    texts = texts.where(F.size("words") >= F.col("n")).withColumn("third", (F.col("n") / 3).cast("int"))
+
+    def key(i: Column) -> Column:
+        at = (i, i + F.col("third"), i + 2 * F.col("third"), i + F.col("n") - 1)
+        return F.xxhash64("n", *[F.get("words", place) for place in at])
+
+    keys = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("n")), key)
+    return texts.select(*[c for c in texts.columns if c not in ("words", "third")], F.posexplode(keys).alias("place", "key"))
 
 
 def benchmark_windows(benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
-    """(item_id, n, window, key) for each distinct window of the items (item_id, text)."""
+    """(window, n, key, items) for each distinct window of the items (item_id, text)."""
     items = benchmark.select("item_id", words().alias("words")).where(F.size("words") > 0)
-    items = items.withColumn("n", F.least(F.size("words"), F.lit(n)))
-    starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1))
-    items = items.select("item_id", "n", "words", starts.alias("start"))
-    key = F.coalesce(*[F.when(F.col("n") == k, _key(F.col("words"), F.col("start"), k)) for k in range(1, n + 1)])
-    return items.select("item_id", "n", F.slice("words", F.col("start"), F.col("n")).alias("window"), key.alias("key")).distinct()
+    items = items.withColumn("n", F.least(F.size("words"), F.lit(n))).withColumn("item_words", F.col("words"))
+    window = F.slice("item_words", F.col("place") + 1, F.col("n"))
+    return window_keys(items).groupBy(window.alias("window"), "n", "key").agg(F.collect_set("item_id").alias("items"))
 
 
 def hits(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """(doc_id, text_key, hit_words, items) for each document with a benchmark window:
     the places (from 1) of its hit words and the ids of the items they belong to."""
-    windows = benchmark_windows(benchmark, n)
+    windows = stored(benchmark_windows(benchmark, n), "benchmark-windows")
+    # At most n rows.
     lengths = {r["n"]: r["count"] for r in windows.groupBy("n").count().collect()}
+    keys = windows.select("key").distinct()
     if sum(lengths.values()) <= broadcast_windows:
-        windows = F.broadcast(windows)
-    scanned = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words().alias("words"))
-
-    def starts(k: int) -> Column:
-        each = F.transform(F.sequence(F.lit(1), F.size("words") - k + 1), lambda i: _key(F.col("words"), i, k))
-        return F.when(F.size("words") >= k, each)
-
-    found = None
-    for k in sorted(lengths) or [n]:
-        part = scanned.select("*", F.posexplode(starts(k)).alias("start", "key")).join(windows.where(F.col("n") == k), "key")
-        part = part.where(F.slice("words", F.col("start") + 1, F.lit(k)) == F.col("window"))
-        part = part.select("doc_id", "text_key", "item_id", F.sequence(F.col("start") + 1, F.col("start") + k).alias("places"))
-        found = part if found is None else found.union(part)
+        keys = F.broadcast(keys)
+    text_key = F.xxhash64("text").alias("text_key")
+
+    each = docs.select("doc_id", text_key, words().alias("words"))
+    each = each.select("*", F.explode(F.array(*[F.lit(k) for k in sorted(lengths) or [n]])).alias("n"))
+    near = window_keys(each).join(keys, "key", "left_semi")
+    near = near.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "n")).alias("near"))
+    near = stored(near.withColumnsRenamed({"doc_id": "near_id", "text_key": "near_key"}), "near-hits")
+
+    on = docs["doc_id"].eqNullSafe(near["near_id"]) & (F.xxhash64(docs["text"]) == near["near_key"])
+    again = docs.join(near, on).select("doc_id", text_key, "near", words().alias("words"))
+    compared = F.transform("near", lambda at: F.struct(at["place"], at["n"], F.slice("words", at["place"] + 1, at["n"]).alias("window")))
+    found = again.select("doc_id", "text_key", F.inline(compared)).join(windows.select("window", "items"), "window")
+    places = F.transform(F.collect_set(F.struct("place", "n")), lambda at: F.sequence(at["place"] + 1, at["place"] + at["n"]))
     return found.groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit_words"),
-        F.collect_set("item_id").alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(places))).alias("hit_words"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, share: int = 20,
@@ -96,9 +107,10 @@ def without_spans(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> Dat
     """``docs`` with the hit words, and the gaps that follow them, cut out of their texts."""
     found = stored(hits(docs, benchmark, n).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "hit_words"), "hits")
     on = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_key"])
-    pieces = F.regexp_extract_all("text", F.lit(f"({WORD}+{GAPS}*)"))
-    left = F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i + 1))
-    cut = F.concat(F.regexp_extract("text", f"^{GAPS}*", 0), F.array_join(left, ""))
-    return docs.join(found, on, "left").select(
-        *[F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else docs[c]
-          for c in docs.columns])
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    pieces = F.when(F.col("hit_words").isNotNull(), F.regexp_extract_all(docs["text"], F.lit(f"({WORD}+{GAPS}*)")))
+    rows = docs.join(found, on, "left").select(row, "hit_words", pieces.alias("pieces"))
+    left = F.array_except(F.sequence(F.lit(1), F.size("pieces")), F.col("hit_words"))
+    cut = F.concat(F.regexp_extract("row.text", f"^{GAPS}*", 0), F.array_join(F.transform(left, lambda i: F.get("pieces", i - 1)), ""))
+    text = F.when(F.col("hit_words").isNull(), F.col("row.text")).otherwise(cut)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ import functools
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -107,6 +108,35 @@ def test_benchmark_text_is_found(spark):
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_benchmark_hits_equal_brute_force(spark, broadcast_windows):
+    docs = corpus(spark)
+    texts = [r.text for r in docs.collect() if r.text]
+    # Long items, short ones of several lengths, one that is repeated, and one word that many documents have.
+    items = [*texts[:4], texts[5][:90], "Alpha beta", "w1, W2; gamma", "zeta", "zeta", "it s we ll", "nowhere", None, "-"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+
+    windows = {}
+    for i, item in enumerate(items):
+        own = split(item)
+        for k in range(max(1, len(own) - 12) if own else 0):
+            windows.setdefault(tuple(own[k : k + 13]), set()).add(i)
+    want = []
+    for r in docs.collect():
+        own, hit, found = split(r.text), set(), set()
+        for n in {len(w) for w in windows}:
+            for k in range(len(own) - n + 1):
+                if tuple(own[k : k + n]) in windows:
+                    hit |= set(range(k, k + n))
+                    found |= windows[tuple(own[k : k + n])]
+        want.append((str(r.doc_id), len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)))
+    got = decontaminate.contamination(docs, bench, broadcast_windows=broadcast_windows).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, sorted(r["items"] or []), r.contaminated) for r in got) == sorted(want)
+
+
 def test_chat_windows_keep_budget_and_train_each_answer_once(spark):
     # Invented turns; some hold strings that chat templates use as marks.
     rows = [(1, 0, "system", "be <|im_start|> kind")] + [(1, i, ("assistant", "user")[i % 2], f"{i} <\\s> </s>[INST] " + "word " * 40) for i in range(1, 40)]
