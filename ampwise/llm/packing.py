@@ -10,7 +10,8 @@ open when no gap is large enough. Pieces of equal length are interchangeable, an
 so are equal gaps, so the sweeps run over counts by length: at most
 ``capacity`` rows, however many documents there are. Which piece goes where
 follows from its rank among those of its length. Ranks are found in parallel:
-within salted parts of a length, plus the sizes of the parts before.
+within salted parts of a length, plus the sizes of the parts before. Full pieces
+need no rank: each is a sequence of its own, with a negative number.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from ampwise.llm.tables import stored
 CAPACITY = 2048
 SEPARATOR = 0
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-#: Parts of one length that are ranked by tasks of their own.
-SALTS = 64
+#: Parts of one length that are ranked by tasks of their own: at least this many, and more for many pieces.
+SALTS, ROWS_PER_SALT = 64, 1_000_000
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, separator: int = SEPARATOR, with_ids: bool = False) -> DataFrame:
@@ -103,7 +104,11 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any others; a stored table, as it is
     read twice) with sequence_id and offset."""
-    salted = pieces.withColumn("salt_", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)))
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    shorter = pieces.where(F.col("length") < capacity)
+    salts = max(SALTS, shorter.count() // ROWS_PER_SALT)
+    salted = shorter.withColumn("salt_", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     parts = stored(salted.groupBy("length", "salt_").agg(F.count("*").alias("n_")), "packing-parts")
     # A row for each length: at most ``capacity``.
     plan = best_fit({r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n_").alias("n")).collect()}, capacity)
@@ -123,7 +128,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"sequence_id": plan[at, 3] + rank.to_numpy() - plan[at, 1], "offset": plan[at, 4]})
 
     placed = ranked.withColumn("place_", place("length", F.col("rank_") + F.col("before_")))
-    return placed.select(*pieces.columns, "place_.sequence_id", "place_.offset")
+    return placed.select(*pieces.columns, "place_.sequence_id", "place_.offset").union(full)
 
 
 def packed_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
