@@ -59,6 +59,7 @@ def benchmark_windows(benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
 def hits(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """(doc_id, text_key, hit_words, items) for each document with a benchmark window:
     the places (from 1) of its hit words and the ids of the items they belong to."""
+    docs = docs.select("doc_id", "text")
     windows = stored(benchmark_windows(benchmark, n), "benchmark-windows")
     # At most n rows.
     lengths = {r["n"]: r["count"] for r in windows.groupBy("n").count().collect()}
@@ -108,8 +109,8 @@ def without_spans(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> Dat
     found = stored(hits(docs, benchmark, n).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "hit_words"), "hits")
     on = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_key"])
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    pieces = F.when(F.col("hit_words").isNotNull(), F.regexp_extract_all(docs["text"], F.lit(f"({WORD}+{GAPS}*)")))
-    rows = docs.join(found, on, "left").select(row, "hit_words", pieces.alias("pieces"))
+    pieces = F.when(found["hit_words"].isNotNull(), F.regexp_extract_all(docs["text"], F.lit(f"({WORD}+{GAPS}*)")))
+    rows = docs.join(found, on, "left").select(row, found["hit_words"], pieces.alias("pieces"))
     left = F.array_except(F.sequence(F.lit(1), F.size("pieces")), F.col("hit_words"))
     cut = F.concat(F.regexp_extract("row.text", f"^{GAPS}*", 0), F.array_join(F.transform(left, lambda i: F.get("pieces", i - 1)), ""))
     text = F.when(F.col("hit_words").isNull(), F.col("row.text")).otherwise(cut)

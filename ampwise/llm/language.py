@@ -4,8 +4,9 @@ A text is the average of hashed embeddings of its subwords (runs of 2 to 4
 UTF-8 bytes within a word, the spaces around it included), followed by a linear
 softmax. The model is trained by stochastic gradient descent in numpy on a
 bounded sample of labelled documents: at most ``per_language`` = 400 for each
-language, chosen by the hash of their id. Executors turn the sampled texts into
-subword counts; no text reaches the driver.
+language, chosen by the hash of their id; rows that repeat an id and a language
+count as one document. Executors turn the sampled texts into subword counts; no
+text reaches the driver.
 
 Every fifth sampled document only serves calibration: it sets the softmax
 temperature, and the confidence below which a prediction is rejected, such that
@@ -13,7 +14,8 @@ temperature, and the confidence below which a prediction is rejected, such that
 even odds.
 
 Texts without a letter, and NULL, are ``und`` with confidence 0, and rejected.
-Existing columns with the results' names are replaced.
+``with_language`` replaces existing columns with its results' names;
+``identified`` gives the same results as one column and touches no other.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -145,27 +147,32 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = known.select("doc_id", "lang").withColumn("k", F.row_number().over(by_hash)).where(F.col("k") <= per_language)
     counts = F.pandas_udf(lambda texts: texts.map(_counts), "binary")
-    # At most per_language ids for each language.
-    sample = known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").select("doc_id", "lang", counts("text").alias("counts"))
+    # At most per_language ids for each language, and one text for each.
+    sample = known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
+    sample = sample.select("doc_id", "lang", counts("text").alias("counts"))
     return fit([(r["lang"], bytes(r["counts"])) for r in sample.orderBy("doc_id", "lang").collect()])
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, lang_score and lang_accepted."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def identified(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """A struct of lang_pred, lang_score and lang_accepted for column ``text``."""
+    sent = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, lang_score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("lang_pred string, lang_score double, lang_accepted boolean")
+    def identify(texts: pd.Series, letters: pd.Series) -> pd.DataFrame:
         which, score = sent.value.predict(texts.fillna("").tolist())
-        return pd.DataFrame({"lang_pred": np.array(sent.value.languages, object)[which], "lang_score": score})
-
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumns({"lang_": identify(text), "letters_": letters})
-    return found.withColumns({
-        "lang_pred": F.when(F.col("letters_"), F.col("lang_.lang_pred")).otherwise(UNKNOWN),
-        "lang_score": F.when(F.col("letters_"), F.col("lang_.lang_score")).otherwise(0.0),
-        "lang_accepted": F.col("letters_") & (F.col("lang_.lang_score") >= model.threshold),
-    }).drop("lang_", "letters_")
+        letters = letters.to_numpy(bool)
+        names = np.where(letters, np.array(sent.value.languages, object)[which], UNKNOWN)
+        return pd.DataFrame({"lang_pred": names, "lang_score": np.where(letters, score, 0.0), "lang_accepted": letters & (score >= sent.value.threshold)})
+
+    return identify(F.col(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+
+
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with lang_pred, lang_score and lang_accepted."""
+    results = ("lang_pred", "lang_score", "lang_accepted")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), identified(docs.sparkSession, model, text).alias("found"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in results]
+    return rows.select(*kept, *[F.col("found")[c].alias(c) for c in results])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -170,7 +170,7 @@ def one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key_"))
     kept = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_key_"), "text_key_")
-    keys = {"doc_key_": F.coalesce("doc_id", F.lit(NO_ID)), "text_key_": F.xxhash64("text")}
+    keys = [F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_key_"), F.xxhash64("text").alias("text_key_")]
     # The second step finds the rows where the join has put them: no further shuffle.
-    return (docs.withColumns(keys).join(kept, list(keys), "left_semi")
-            .dropDuplicates(list(keys)).select(*docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *keys).join(kept, ["doc_key_", "text_key_"], "left_semi")
+    return rows.dropDuplicates(["doc_key_", "text_key_"]).select("row.*")

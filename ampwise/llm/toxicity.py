@@ -7,7 +7,8 @@ words that overlap by half and cover the whole text; attention pools the states
 of a window to one logit, and the strongest window speaks for the document.
 
 Training is plain numpy on a bounded sample: at most ``per_class`` = 800 labelled
-documents of each class, chosen by the hash of their id. In each epoch a
+documents of each class, chosen by the hash of their id, one text for each id and
+none of more than ``longest`` = 100,000 bytes. In each epoch a
 document teaches through its currently strongest windows. A fifth of the
 sample sets the scale of the final probability, weighted to the share of toxic
 labels in the whole table.
@@ -235,7 +236,7 @@ def fit(texts: list[str], labels: list[int], share: float, steps: int = 160, bat
     return ToxicityModel(model.p, max(a, 1e-3), b)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 800) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 800, longest: int = 100_000) -> ToxicityModel:
     """Fits a model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic); NULL labels and texts are passed over."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
@@ -243,8 +244,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 800) -> ToxicityM
     for label in (0, 1):
         part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.union(part)
-    # At most 2 * per_class rows.
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    # At most 2 * per_class rows of at most ``longest`` bytes.
+    rows = docs.select("doc_id", "text").where(F.octet_length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     rows = sorted(rows.collect(), key=lambda r: (r["doc_id"] * 2654435761 % 2**32, r["text"]))
     return fit([r["text"] for r in rows], [r["toxic"] for r in rows], float(share))
 

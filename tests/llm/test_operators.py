@@ -214,7 +214,22 @@ def test_models_on_held_out_texts(spark):
 
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
     spark.createDataFrame([(1, "alpha beta")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for docs in (corpus(spark).withColumn("n_removed", F.lit("clash")), corpus(spark).limit(0)):
-        for name, stage in corpus_pipeline.STAGES[1:]:
+    # Names that the operators use for results or on the way.
+    clashing = {c: F.lit("own") for c in ("lang_", "lang_pred", "lang_accepted", "n_removed", "n_bytes", "doc_key_", "row", "words", "near")}
+    for docs in (corpus(spark).withColumns(clashing), corpus(spark).limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
             columns, docs = docs.columns, corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), name)
-            assert name == "packing" or docs.columns == columns
+            if name != "packing":
+                assert docs.columns == columns
+                assert "row" not in columns or {tuple(r) for r in docs.select(*clashing).distinct().collect()} == {("own",) * len(clashing)}
+
+
+def test_samples_for_training_are_bounded_when_ids_repeat(spark, monkeypatch):
+    rows = [(i % 3, f"some words {i}", ("en", "de")[i % 2], i % 3 % 2) for i in range(500)] + [(9, "long " * 100, "en", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    seen = {}
+    monkeypatch.setattr(language, "fit", lambda found: seen.update(language=len(found)))
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, share: seen.update(toxicity=len(texts)))
+    language.train(docs)
+    toxicity.train(docs, docs.select("doc_id", "toxic"), longest=100)
+    assert seen == {"language": 7, "toxicity": 3}
