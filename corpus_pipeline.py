@@ -29,8 +29,8 @@ def small_batches(spark: SparkSession) -> None:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     small_batches(spark)
-    found = language.with_language(docs, language.train(docs.select("doc_id", "text", "lang")))
-    return found.where("lang_accepted").select(*docs.columns)
+    model = language.train(docs.select("doc_id", "text", "lang"))
+    return docs.where(language.identified(spark, model)["lang_accepted"])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     small_batches(spark)
-    left = repeats.repeated(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return left.select(*docs.columns)
+    # The other columns travel as one, so that none is taken for a result.
+    row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    left = repeats.repeated(docs.select("doc_id", "text", row))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return left.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
