@@ -4,11 +4,13 @@ Words are runs of ASCII letters and digits and of characters beyond ASCII, with
 A-Z lowered. Every ``n`` = 13 consecutive words of a benchmark item are a window;
 a shorter item is one window.
 
-Each document word starts one window for each window length in use. A first scan
-hashes four words of each such window and keeps those whose hash a benchmark
-window has. The hashes of the benchmark are broadcast up to ``broadcast_windows``
-and joined by a shuffle beyond that; either way a row is a few numbers, never a
-text. Only documents with a known hash are then read again, to compare all words.
+Each document word starts one window for each window length in use. Documents are
+scanned in blocks of ``BLOCK`` window starts: four words of each window are
+hashed, the hash is looked up in the broadcast set of benchmark windows, and all
+words are compared only where it is known. Texts are neither shuffled nor read
+again. A benchmark of more than ``broadcast_windows`` windows is sent in parts of
+that size, with a scan for each.
+
 Words inside a confirmed window are hit; a document is contaminated if at least
 one word in ``share`` = 20 is.
 
@@ -27,8 +29,10 @@ WINDOW = 13
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Hashes of 8 bytes each that may be sent to every executor.
-BROADCAST_WINDOWS = 2_000_000
+#: Windows of some 100 bytes each that are sent to every executor at once.
+BROADCAST_WINDOWS = 500_000
+#: Window starts of a document that share a row, whose words are copied for each of them.
+BLOCK = 32
 
 
 def words(text: str = "text") -> Column:
@@ -36,49 +40,49 @@ def words(text: str = "text") -> Column:
 
 
 def window_keys(texts: DataFrame) -> DataFrame:
-    """``texts`` (words, n and any others) -> the others, n, and the place (from 0) and
-    hash of each window of n words. The first, last and two inner words are hashed."""
-    texts = texts.where(F.size("words") >= F.col("n")).withColumn("third", (F.col("n") / 3).cast("int"))
+    """``texts`` (words, n and any others) with the place (from 0) and hash of each
+    window of n words. The first, last and two inner words are hashed."""
+    thirds = texts.where(F.size("words") >= F.col("n")).withColumn("third", (F.col("n") / 3).cast("int"))
 
     def key(i: Column) -> Column:
         at = (i, i + F.col("third"), i + 2 * F.col("third"), i + F.col("n") - 1)
         return F.xxhash64("n", *[F.get("words", place) for place in at])
 
     keys = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("n")), key)
-    return texts.select(*[c for c in texts.columns if c not in ("words", "third")], F.posexplode(keys).alias("place", "key"))
+    return thirds.select(*texts.columns, F.posexplode(keys).alias("place", "key"))
 
 
 def benchmark_windows(benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
     """(window, n, key, items) for each distinct window of the items (item_id, text)."""
     items = benchmark.select("item_id", words().alias("words")).where(F.size("words") > 0)
-    items = items.withColumn("n", F.least(F.size("words"), F.lit(n))).withColumn("item_words", F.col("words"))
-    window = F.slice("item_words", F.col("place") + 1, F.col("n"))
-    return window_keys(items).groupBy(window.alias("window"), "n", "key").agg(F.collect_set("item_id").alias("items"))
+    found = window_keys(items.withColumn("n", F.least(F.size("words"), F.lit(n))))
+    window = F.slice("words", F.col("place") + 1, F.col("n")).alias("window")
+    return found.groupBy(window, "n", "key").agg(F.collect_set("item_id").alias("items"))
 
 
 def hits(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """(doc_id, text_key, hit_words, items) for each document with a benchmark window:
     the places (from 1) of its hit words and the ids of the items they belong to."""
-    docs = docs.select("doc_id", "text")
     windows = stored(benchmark_windows(benchmark, n), "benchmark-windows")
     # At most n rows.
-    lengths = {r["n"]: r["count"] for r in windows.groupBy("n").count().collect()}
-    keys = windows.select("key").distinct()
-    if sum(lengths.values()) <= broadcast_windows:
-        keys = F.broadcast(keys)
-    text_key = F.xxhash64("text").alias("text_key")
-
-    each = docs.select("doc_id", text_key, words().alias("words"))
-    each = each.select("*", F.explode(F.array(*[F.lit(k) for k in sorted(lengths) or [n]])).alias("n"))
-    near = window_keys(each).join(keys, "key", "left_semi")
-    near = near.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "n")).alias("near"))
-    near = stored(near.withColumnsRenamed({"doc_id": "near_id", "text_key": "near_key"}), "near-hits")
-
-    on = docs["doc_id"].eqNullSafe(near["near_id"]) & (F.xxhash64(docs["text"]) == near["near_key"])
-    again = docs.join(near, on).select("doc_id", text_key, "near", words().alias("words"))
-    compared = F.transform("near", lambda at: F.struct(at["place"], at["n"], F.slice("words", at["place"] + 1, at["n"]).alias("window")))
-    found = again.select("doc_id", "text_key", F.inline(compared)).join(windows.select("window", "items"), "window")
-    places = F.transform(F.collect_set(F.struct("place", "n")), lambda at: F.sequence(at["place"] + 1, at["place"] + at["n"]))
+    lengths = {r["n"]: r["size"] for r in windows.groupBy("n").agg(F.sum(F.size("items") + 1).alias("size")).collect()}
+    parts = max(1, -(-sum(lengths.values()) // (2 * broadcast_windows)))
+
+    each = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words().alias("words"))
+    each = each.select("*", F.explode(F.array(*[F.lit(k) for k in sorted(lengths) or [n]])).alias("n")).where(F.size("words") >= F.col("n"))
+    blocks = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("n"), F.lit(BLOCK)), lambda first: F.struct(
+        first.alias("first"), F.slice("words", first + 1, F.col("n") + BLOCK - 1).alias("words")))
+    starts = window_keys(each.select("doc_id", "text_key", "n", F.inline(blocks)))
+
+    found = None
+    for part in range(parts):
+        known = windows.select("key", "window", "items").where(F.pmod("key", F.lit(parts)) == part)
+        # Not written as an equality, which would become a join key and be computed for every window.
+        same = F.array_contains(F.array(F.slice("words", F.col("place") + 1, F.col("n"))), F.col("window"))
+        hit = starts.join(F.broadcast(known), "key").where(same)
+        hit = hit.select("doc_id", "text_key", F.struct((F.col("first") + F.col("place") + 1).alias("start"), "n").alias("at"), "items")
+        found = hit if found is None else found.union(hit)
+    places = F.transform(F.collect_set("at"), lambda at: F.sequence(at["start"], at["start"] + at["n"] - 1))
     return found.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.array_distinct(F.flatten(places))).alias("hit_words"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))

@@ -108,7 +108,7 @@ def test_benchmark_text_is_found(spark):
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
-@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+@pytest.mark.parametrize("broadcast_windows", [40, 1000])
 def test_benchmark_hits_equal_brute_force(spark, broadcast_windows):
     docs = corpus(spark)
     texts = [r.text for r in docs.collect() if r.text]
