@@ -8,6 +8,8 @@ standard does not allow but the API sends) is read as null.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,29 @@ def first_present_number(v: Column, paths: list[str]) -> Column:
     for p in reversed(paths):
         out = F.when(is_present(v, p), number(v, p)).otherwise(out)
     return out
+
+
+JSON_TYPES = {dict: "object", list: "list", str: "string", bool: "boolean", float: "number", type(None): "null"}
+
+
+def _constant(name: str) -> None:
+    if name != "NaN":
+        raise ValueError(name)
+
+
+def json_fields(body: str) -> set[tuple[str, str]]:
+    """Path and type of every field of a JSON object, at any depth: ``a.b`` is b in a, and
+    ``a[]`` an element of the list a. Empty for any other text."""
+    try:
+        # Whole numbers may have more digits than Python's int reads from text.
+        top = json.loads(body, parse_int=float, parse_constant=_constant)
+    except (ValueError, RecursionError):
+        return set()
+    found, todo = set(), [(None, top)] if isinstance(top, dict) else []
+    while todo:
+        path, value = todo.pop()
+        inner = [(k if path is None else f"{path}.{k}", v) for k, v in value.items()] if isinstance(value, dict) else [(path + "[]", v) for v in value]
+        found.update((p, JSON_TYPES[type(v)]) for p, v in inner)
+        todo += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
+    # A key may hold half a surrogate pair, which is no valid text.
+    return {(path.encode("utf-8", "replace").decode(), kind) for path, kind in found}

@@ -1,6 +1,6 @@
 """What packs and chargers do over their life: real capacity, charging power
-by state of charge, depth of cycling, the fleet's charging load, and energy per
-kilometre by odometer.
+by state of charge, depth of cycling, the fleet's charging load, energy per
+kilometre by odometer, remaining range and internal resistance.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ampwise.functions.columns import (
     CHARGE_BELOW,
+    DISCHARGE_ABOVE,
     KWH_DIVISOR,
     interval_kwh,
     nan_to_null,
@@ -185,6 +186,73 @@ def odometer_efficiency(telemetry: DataFrame, odometer: DataFrame, hot: Sequence
         "kwh_per_km", ratio_or_inf("discharge_kwh", "distance_km"))
 
 
+def odometer_at(moments: DataFrame, odometer: DataFrame, hot: Sequence | None = None, **kw) -> DataFrame:
+    """``moments`` (vehicle_id, timestamp_ms and more) with ``km``: the odometer then, on the straight
+    line between the vehicle's readings around it; NULL before its first and after its last.
+
+    Each reading learns its successor in a backward scan; then readings and
+    moments are merged into one ordered scan that carries the last reading forward."""
+    km = odometer.withColumn("odometer_km", nan_to_null("odometer_km")).where("odometer_km > 0")
+    # Of several readings at one time the last stored one counts.
+    km = km.groupBy("vehicle_id", "timestamp_ms").agg(F.max_by("odometer_km", "id").alias("km"))
+    km = km.withColumn("back", -F.col("timestamp_ms"))
+    km = ordered_scan(km, "vehicle_id", ("back",), lags=("timestamp_ms", "km"), hot=hot, **kw)
+    reading = F.struct(F.col("timestamp_ms").alias("ms"), "km", F.col("prev_timestamp_ms").alias("next_ms"), F.col("prev_km").alias("next_km"))
+    rest = F.struct(*[c for c in moments.columns if c not in ("vehicle_id", "timestamp_ms")])
+    both = km.select("vehicle_id", "timestamp_ms", F.lit(0).alias("kind"), reading.alias("reading")).unionByName(
+        moments.select("vehicle_id", "timestamp_ms", F.lit(1).alias("kind"), rest.alias("moment")), allowMissingColumns=True)
+    both = ordered_scan(both, "vehicle_id", ("timestamp_ms", "kind"), maxes={"last": F.col("reading")}, hot=hot, **kw)
+    since, last = F.col("timestamp_ms") - F.col("last.ms"), F.col("last")
+    slope = (last["next_km"] - last["km"]) / (last["next_ms"] - last["ms"])
+    at = F.when(since == 0, last["km"]).otherwise(last["km"] + slope * since)
+    return both.where("kind = 1").select("vehicle_id", "timestamp_ms", "moment.*", at.alias("km"))
+
+
+def remaining_range(telemetry: DataFrame, odometer: DataFrame, max_gap_ms: int = MAX_GAP_MS,
+                    hot: Sequence | None = None, **kw) -> DataFrame:
+    """Kilometres that each vehicle's present charge will last, at the distance it has driven per
+    point of state of charge.
+
+    A drive is a run of consecutive usable samples that discharge, none more than
+    ``max_gap_ms`` after the one before. It counts if odometer readings surround its start and its end."""
+    t = usable_samples(telemetry).select("vehicle_id", *ORDER, "soc", "current")
+    hot = resolve_hot(t, hot, kw)
+    latest = t.groupBy("vehicle_id").agg(F.max_by("soc", F.struct(*ORDER)).alias("soc"))
+    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "current"), hot=hot, **kw)
+    gap = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
+    goes_on = F.coalesce((F.col("prev_current") > DISCHARGE_ABOVE) & (gap <= max_gap_ms), F.lit(False))
+    driving = t.where(F.col("current") > DISCHARGE_ABOVE).select("vehicle_id", *ORDER, "soc", goes_on.alias("goes_on"))
+    driving = ordered_scan(driving, "vehicle_id", ORDER, counts={"drive": ~F.col("goes_on")}, hot=hot, **kw)
+    order = F.struct(*ORDER)
+    drives = driving.groupBy("vehicle_id", "drive").agg(
+        (F.min_by("soc", order) - F.max_by("soc", order)).alias("used"),
+        F.array(F.min("timestamp_ms"), F.max("timestamp_ms")).alias("times"))
+    ends = drives.select("vehicle_id", "drive", "used", F.posexplode("times").alias("end", "timestamp_ms"))
+    ends = odometer_at(ends, odometer)
+    drives = ends.groupBy("vehicle_id", "drive").agg(
+        F.max("used").alias("used"), (F.max(F.when(F.col("end") == 1, F.col("km"))) - F.max(F.when(F.col("end") == 0, F.col("km")))).alias("km"))
+    # Summed as decimals: what rounding leaves of uses and gains that cancel out is no use.
+    totals = drives.where("km IS NOT NULL").groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("drives"), F.sum(F.col("used").cast("decimal(18,9)")).cast("double").alias("soc_used"),
+        F.sum("km").alias("distance_km"))
+    reach = F.when(F.col("soc_used") > 0, F.col("soc") * F.col("distance_km") / F.col("soc_used"))
+    return totals.join(latest, "vehicle_id").select("vehicle_id", "drives", "soc_used", "distance_km", "soc", reach.alias("range_km"))
+
+
+def internal_resistance(telemetry: DataFrame, min_jump_a: float = 10.0, max_gap_ms: int = 60_000,
+                        hot: Sequence | None = None, **kw) -> DataFrame:
+    """Each battery's internal resistance by month, in milliohms: the least-squares slope of the
+    voltage's answers to jumps in current between neighbouring samples. It rises as a pack ages."""
+    t = clean_metrics(telemetry, ["battery_voltage", "current"]).select("vehicle_id", *ORDER, "battery_voltage", "current")
+    t = t.where("battery_voltage IS NOT NULL AND current IS NOT NULL")
+    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "battery_voltage", "current"), hot=hot, share_shuffle=True, **kw)
+    amps, volts = F.col("current") - F.col("prev_current"), F.col("battery_voltage") - F.col("prev_battery_voltage")
+    near = F.col("timestamp_ms") - F.col("prev_timestamp_ms") <= max_gap_ms
+    jumps = t.where(near & (F.abs(amps) >= min_jump_a))
+    return jumps.groupBy("vehicle_id", F.trunc(utc_day("timestamp_ms"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("jumps"), (F.lit(-1000.0) * F.sum(volts * amps) / F.sum(amps * amps)).alias("resistance_mohm"))
+
+
 # Reference SQL (DuckDB dialect) over views named like the stored tables; the
 # tests compare the DataFrame results with it.
 
@@ -231,3 +299,33 @@ SELECT vehicle_id, day, discharge_kwh, distance_km,
        ELSE discharge_kwh / distance_km END AS kwh_per_km
 FROM e LEFT JOIN k USING (vehicle_id, day)
 """
+
+INTERNAL_RESISTANCE_SQL = """
+WITH s AS (SELECT vehicle_id, timestamp_ms, "current" - lag("current") OVER w AS di, battery_voltage - lag(battery_voltage) OVER w AS dv,
+             timestamp_ms - lag(timestamp_ms) OVER w AS d
+           FROM telemetry WHERE NOT isnan(battery_voltage) AND NOT isnan("current")
+           WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestamp_ms, id))
+SELECT vehicle_id, CAST(date_trunc('month', make_timestamp(timestamp_ms * 1000)) AS DATE) AS month, count(*) AS jumps,
+  -1000 * sum(dv * di) / sum(di * di) AS resistance_mohm
+FROM s WHERE d <= 60000 AND abs(di) >= 10 GROUP BY ALL
+"""
+
+REMAINING_RANGE_SQL = f"""
+WITH u AS ({_USABLE_SQL}),
+l AS (SELECT *, lag(c) OVER w AS pc, timestamp_ms - lag(timestamp_ms) OVER w AS d
+      FROM u WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestamp_ms, id)),
+g AS (SELECT *, count(*) FILTER (NOT coalesce(pc > 0.5 AND d <= 600000, false)) OVER (
+        PARTITION BY vehicle_id ORDER BY timestamp_ms, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS drive FROM l WHERE c > 0.5),
+r AS (SELECT vehicle_id, drive, first(soc ORDER BY timestamp_ms, id) - last(soc ORDER BY timestamp_ms, id) AS used,
+        min(timestamp_ms) AS a, max(timestamp_ms) AS b FROM g GROUP BY ALL),
+o AS (SELECT vehicle_id, timestamp_ms AS ms, arg_max(odometer_km, id) AS km FROM odometer_readings
+      WHERE odometer_km > 0 AND NOT isnan(odometer_km) GROUP BY ALL),
+n AS (SELECT *, lead(ms) OVER w AS ms2, lead(km) OVER w AS km2 FROM o WINDOW w AS (PARTITION BY vehicle_id ORDER BY ms)),
+k AS (SELECT r.*, CASE WHEN r.a = x.ms THEN x.km ELSE x.km + (x.km2 - x.km) * (r.a - x.ms) / (x.ms2 - x.ms) END AS ka,
+        CASE WHEN r.b = y.ms THEN y.km ELSE y.km + (y.km2 - y.km) * (r.b - y.ms) / (y.ms2 - y.ms) END AS kb
+      FROM r ASOF JOIN n x ON r.vehicle_id = x.vehicle_id AND r.a >= x.ms ASOF JOIN n y ON r.vehicle_id = y.vehicle_id AND r.b >= y.ms),
+t AS (SELECT vehicle_id, count(*) AS drives, CAST(sum(CAST(used AS DECIMAL(18, 9))) AS DOUBLE) AS soc_used, sum(kb - ka) AS distance_km
+      FROM k WHERE ka IS NOT NULL AND kb IS NOT NULL GROUP BY vehicle_id),
+e AS (SELECT vehicle_id, last(soc ORDER BY timestamp_ms, id) AS soc FROM u GROUP BY vehicle_id)
+SELECT *, CASE WHEN soc_used > 0 THEN soc * distance_km / soc_used END AS range_km FROM t JOIN e USING (vehicle_id)
+"""

@@ -12,8 +12,9 @@ batch jobs and the streaming queries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -346,6 +347,57 @@ def vehicle_failure_streaks(responses: DataFrame, hot: Sequence | None = None, *
     )
 
 
+def data_availability(responses: DataFrame, max_gap_ms: int = 600_000, hot: Sequence | None = None, **kw) -> DataFrame:
+    """Per vehicle and UTC day, the hours in which fresh data came in, nothing new came (``idle``),
+    calls failed, or none was made for more than ``max_gap_ms``.
+
+    Each CAN call closes the time since the vehicle's call before it. It brought nothing new if it
+    has no metric, or repeats the last reading that had one."""
+    from ampwise.functions.columns import MS_PER_HOUR, utc_day
+
+    calls = distinct_calls(responses.where((F.col("endpoint") == CAN) & F.col("vehicle_id").isNotNull()))
+    reading = F.struct(*can_reading_columns())
+    calls = validate(calls).select("vehicle_id", "fetched_at_ms", "request_seq", F.when(F.col("failure_reason").isNull(), reading).alias("reading"))
+    reading = F.struct(*[F.col(f"reading.{c}") for c in ("timestamp_ms", *schemas.METRICS)])
+    # Only readings with a metric are compared and remembered.
+    some = F.when(F.coalesce(*[F.col(f"reading.{m}") for m in schemas.METRICS]).isNotNull(), reading)
+    calls = calls.select("vehicle_id", "fetched_at_ms", "request_seq", F.col("reading").isNull().alias("failed"), some.alias("snap"))
+    order = ("fetched_at_ms", "request_seq")
+    known = F.when(F.col("snap").isNotNull(), F.struct(*order, "snap"))
+    calls = ordered_scan(calls, "vehicle_id", order, lags=("fetched_at_ms",), maxes_before={"known": known}, hot=hot, share_shuffle=True, **kw)
+    ms = F.col("fetched_at_ms") - F.col("prev_fetched_at_ms")
+    kind = (F.when(ms > max_gap_ms, F.lit("unpolled")).when(F.col("failed"), F.lit("failed"))
+            .when(F.col("snap").isNull() | F.col("snap").eqNullSafe(F.col("known.snap")), F.lit("idle")).otherwise(F.lit("fresh")))
+    calls = calls.select("vehicle_id", utc_day("fetched_at_ms").alias("day"), ms.alias("ms"), kind.alias("kind"))
+    return calls.groupBy("vehicle_id", "day").agg(F.count(F.lit(1)).alias("calls"), *[
+        (F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("ms"))), F.lit(0)) / F.lit(float(MS_PER_HOUR))).alias(f"{k}_h")
+        for k in ("fresh", "idle", "failed", "unpolled")])
+
+
+def payload_fields(responses: DataFrame) -> DataFrame:
+    """Every field in the JSON objects that the API sent, by endpoint, path and type, with the number
+    of calls that had it and when, to notice changes early.
+
+    Bodies nest to any depth, so each is walked where it lies; every Arrow batch
+    is counted up before anything is shuffled."""
+    calls = distinct_calls(responses.where(F.col("body").isNotNull()).select("request_seq", "endpoint", "fetched_at_ms", "body"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for calls in batches:
+            found: dict[tuple, list] = {}
+            for endpoint, ms, body in zip(calls["endpoint"], calls["fetched_at_ms"].tolist(), calls["body"]):
+                for field in pl.json_fields(body):
+                    seen = found.setdefault((endpoint, *field), [0, ms, ms])
+                    seen[:] = seen[0] + 1, min(seen[1], ms), max(seen[2], ms)
+            yield pd.DataFrame([(*field, *seen) for field, seen in found.items()],
+                               columns=["endpoint", "path", "json_type", "calls", "first_ms", "last_ms"])
+
+    found = calls.select("endpoint", "fetched_at_ms", "body").mapInPandas(
+        count, "endpoint string, path string, json_type string, calls bigint, first_ms bigint, last_ms bigint")
+    return found.groupBy("endpoint", "path", "json_type").agg(
+        F.sum("calls").alias("calls"), F.min("first_ms").alias("first_seen_ms"), F.max("last_ms").alias("last_seen_ms"))
+
+
 def telemetry_vs_landing(responses: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Each good landed CAN reading with the number of stored telemetry rows of the same vehicle
     and time; the store side is counted per (vehicle, time) first, so the join stays one-to-one."""

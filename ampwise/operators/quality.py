@@ -7,7 +7,7 @@ task, so a busy vehicle or day never gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampwise import schemas
@@ -144,14 +144,19 @@ def per_vehicle_sample(telemetry: DataFrame, k: int = 100, seed: int = 7) -> Dat
     return ranked.where(F.col("_rank") <= k).select(*schemas.TELEMETRY_COLUMNS)
 
 
+def registration(vehicle_id: str) -> Column:
+    """A registration without outer blanks and lower-case letters."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(F.trim(vehicle_id), letters, letters.upper())
+
+
 def vehicle_spellings(telemetry: DataFrame, distance: DataFrame) -> DataFrame:
     """Registrations stored under several spellings (outer blanks, lower-case letters), one row per
     spelling with the rows stored under it. Both tables are counted before anything is joined."""
     counts = [df.groupBy("vehicle_id").agg(F.count_if(F.lit(t)).alias("telemetry_rows"), F.count_if(F.lit(not t)).alias("distance_rows"))
               for df, t in ((telemetry, True), (distance, False))]
     each = counts[0].union(counts[1]).groupBy("vehicle_id").agg(F.sum("telemetry_rows").alias("telemetry_rows"), F.sum("distance_rows").alias("distance_rows"))
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    each = each.withColumn("registration", F.translate(F.trim("vehicle_id"), letters, letters.upper()))
+    each = each.withColumn("registration", registration("vehicle_id"))
     several = each.groupBy("registration").agg(F.count("*").alias("spellings")).where(F.col("spellings") > 1)
     return each.join(several, "registration").select("vehicle_id", "registration", "spellings", "telemetry_rows", "distance_rows")
 

@@ -105,6 +105,7 @@ def ordered_scan(
     lags: Sequence[str] = (),
     counts: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
+    maxes_before: Mapping[str, Column] | None = None,
     seq: str | None = None,
     seq_of_last: Mapping[str, Column] | None = None,
     hot: Sequence | None = None,
@@ -117,6 +118,7 @@ def ordered_scan(
     * ``prev_<c>`` for each c in ``lags``: the value on the previous row, NULL on the first;
     * ``counts[name]``: running number of rows so far (inclusive) where the condition holds;
     * ``maxes[name]``: running maximum of the expression so far (inclusive);
+    * ``maxes_before[name]``: its maximum over the rows before this one;
     * ``seq``: 1-based row number within the key;
     * ``seq_of_last[name]``: row number of the latest row so far (inclusive) where
       the condition holds, NULL if none.
@@ -126,6 +128,7 @@ def ordered_scan(
     """
     counts = dict(counts or {})
     maxes = dict(maxes or {})
+    maxes_before = dict(maxes_before or {})
     seq_of_last = dict(seq_of_last or {})
     b = with_bucket(df, key, order, hot, **bucket_kw)
 
@@ -138,6 +141,8 @@ def ordered_scan(
         local[f"_cnt_{name}"] = F.sum(F.when(cond, 1).otherwise(0)).over(upto)
     for name, expr in maxes.items():
         local[f"_max_{name}"] = F.max(expr).over(upto)
+    for name, expr in maxes_before.items():
+        local[f"_bef_{name}"] = F.max(expr).over(w.rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumns(local)
     # Needs the row number first, so it is a second window on the same sort.
     b = b.withColumns({f"_sol_{name}": F.max(F.when(cond, F.col("_rn"))).over(upto)
@@ -150,6 +155,7 @@ def ordered_scan(
         aggs.append(last.alias("_last"))
     aggs += [F.max(f"_cnt_{n}").alias(f"_bc_{n}") for n in counts]
     aggs += [F.max(f"_max_{n}").alias(f"_bm_{n}") for n in maxes]
+    aggs += [F.max(expr).alias(f"_bb_{n}") for n, expr in maxes_before.items()]
     aggs += [F.max(f"_sol_{n}").alias(f"_bs_{n}") for n in seq_of_last]
     summary = b.groupBy(key, BUCKET).agg(*aggs)
 
@@ -162,12 +168,14 @@ def ordered_scan(
         carry[f"_cc_{n}"] = F.coalesce(F.sum(f"_bc_{n}").over(before), F.lit(0))
     for n in maxes:
         carry[f"_cm_{n}"] = F.max(f"_bm_{n}").over(before)
+    for n in maxes_before:
+        carry[f"_cb_{n}"] = F.max(f"_bb_{n}").over(before)
     summary = summary.withColumns(carry)
     if seq_of_last:
         summary = summary.withColumns(
             {f"_cs_{n}": F.max(F.col("_off") + F.col(f"_bs_{n}")).over(before) for n in seq_of_last}
         )
-    keep = ["_off"] + [c for c in summary.columns if c.startswith(("_carry", "_cc_", "_cm_", "_cs_"))]
+    keep = ["_off"] + [c for c in summary.columns if c.startswith(("_carry", "_cc_", "_cm_", "_cb_", "_cs_"))]
     # Never NULL, so that the join puts no filter on this side's scan that the other side's lacks.
     places = [F.coalesce(F.col(c), F.lit("" if t == "string" else 0).cast(t)).alias(c) for c, t in summary.select(key, BUCKET).dtypes]
     out = b.join(summary.select(*places, *keep), [key, BUCKET], "left")
@@ -180,6 +188,8 @@ def ordered_scan(
         final[n] = F.col(f"_cnt_{n}") + F.col(f"_cc_{n}")
     for n in maxes:
         final[n] = F.greatest(F.col(f"_max_{n}"), F.col(f"_cm_{n}"))
+    for n in maxes_before:
+        final[n] = F.greatest(F.col(f"_bef_{n}"), F.col(f"_cb_{n}"))
     for n in seq_of_last:
         final[n] = F.coalesce(F.col("_off") + F.col(f"_sol_{n}"), F.col(f"_cs_{n}"))
     if seq is not None:

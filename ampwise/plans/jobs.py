@@ -17,14 +17,15 @@ from ampwise.operators import alerts as al
 from ampwise.operators import battery as bt
 from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
+from ampwise.operators import grid
 from ampwise.operators.energy import top_rows, with_position
 from ampwise.operators import ingest as ig
 from ampwise.operators import models as md
 from ampwise.operators import quality as qu
-from ampwise.plans import reports, stores
+from ampwise.plans import renaming, reports, restatements, retention, stores
 from ampwise.plans.workspace import materialize, run_folder
 from ampwise.sources.sinks import write_csv_report
-from ampwise.sources.store import Store
+from ampwise.sources.store import Change, Store
 from ampwise.sources.tables import read_distance, read_parquet, read_responses, read_telemetry, table_path, typed_telemetry
 
 
@@ -36,6 +37,10 @@ def _distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_distance(spark, table_path(data_dir, "distance_travelled"))
 
 
+def _odometer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, "odometer_readings"), schemas.ODOMETER)
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.alerts_log(_telemetry(spark, data_dir))
 
@@ -163,8 +168,26 @@ def peak_charging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odometer_efficiency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per kilometre for each vehicle and UTC day, with distances from odometer readings."""
-    odometer = read_parquet(spark, table_path(data_dir, "odometer_readings"), schemas.ODOMETER)
-    return bt.odometer_efficiency(_telemetry(spark, data_dir), odometer)
+    return bt.odometer_efficiency(_telemetry(spark, data_dir), _odometer(spark, data_dir))
+
+
+def remaining_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many kilometres each vehicle's present charge will last, by how far its charge took it so far."""
+    return bt.remaining_range(_telemetry(spark, data_dir), _odometer(spark, data_dir))
+
+
+def internal_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's internal resistance by month, to spot ageing that its reported health misses."""
+    return bt.internal_resistance(_telemetry(spark, data_dir))
+
+
+def telemetry_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All vehicles' readings on one five-minute grid, short outages bridged, written as a table by
+    date to ``out_dir``, by default a new folder."""
+    store = Store(spark, (out_dir or run_folder(spark, "telemetry_grid")) + "/grid")
+    rows = stores.with_event_date(grid.telemetry_grid(_telemetry(spark, data_dir)), "slot_ms")
+    store.commit(Change(stores.ROWS, rows.hint("rebalance", stores.DATE), by=stores.DATE, replace=[None]))
+    return store.read(stores.ROWS).drop(stores.DATE)
 
 
 # ---- alerts ---------------------------------------------------------------
@@ -442,9 +465,20 @@ def cell_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.cell_imbalance(_responses(spark, data_dir))
 
 
+def data_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours a day in which each vehicle's data was fresh, unchanged, failing or not asked for."""
+    return ig.data_availability(_responses(spark, data_dir))
+
+
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field found in the API's responses with its types and when it was seen, to notice changes early."""
+    return ig.payload_fields(_responses(spark, data_dir))
+
+
 # ---- stores -----------------------------------------------------------------
 
 INCREMENT_CUTOFF = "2026-02-20 00:00:00"
+RETENTION_CUTOFF_MS = 1771113600000  # 2026-02-15 00:00 UTC
 BACKFILL_FROM_MS = 1772150400000  # 2026-02-27 00:00 UTC
 BACKFILL_TO_MS = 1772236800000  # 2026-02-28 00:00 UTC
 
@@ -512,6 +546,28 @@ def rebuild_from_landing(spark: SparkSession, data_dir: str, out_dir: str | None
     return energy.join(alerts, "vehicle_id", "left").withColumn("alert_count", F.coalesce("alert_count", F.lit(0).cast("bigint")))
 
 
+def telemetry_retention(spark: SparkSession, data_dir: str, cutoff_ms: int = RETENTION_CUTOFF_MS, out_dir: str | None = None) -> DataFrame:
+    """Moves samples before the cutoff from the live store in ``out_dir``, which starts as a copy of
+    telemetry, to an archive, and returns the hourly energy totals kept in their place."""
+    path = (out_dir or run_folder(spark, "telemetry_retention")) + "/telemetry"
+    if stores.ROWS not in Store(spark, path):
+        stores.init_store(_telemetry(spark, data_dir), path, "telemetry")
+    return retention.retire(spark, path, cutoff_ms)
+
+
+def energy_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each vehicle's daily energy that the nightly runs published, added to the
+    table in ``out_dir``, by default a new folder."""
+    path = (out_dir or run_folder(spark, "energy_restatements")) + "/daily_energy"
+    return restatements.publish(_telemetry(spark, data_dir), path)
+
+
+def merge_vehicle_spellings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New copies of the stored tables with each vehicle under one registration, in ``out_dir`` or a new
+    folder, and how the energy figures of vehicles that had several spellings change."""
+    return renaming.merge_spellings(spark, data_dir, out_dir or run_folder(spark, "merge_vehicle_spellings"))
+
+
 # ---- learned views ----------------------------------------------------------
 
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from oracle import compare
 from ampwise.operators import alerts as al
 from ampwise.operators import battery as bt
 from ampwise.operators import energy as en
+from ampwise.operators import grid
 from ampwise.operators import ingest as ig
 from ampwise.operators import quality as qu
-from ampwise.plans import jobs
+from ampwise.plans import jobs, renaming, retention
 
 CASES = {
     "vehicle_spellings": qu.VEHICLE_SPELLINGS_SQL,
@@ -46,6 +47,11 @@ CASES = {
     "battery_capacity_estimate": bt.CAPACITY_SQL,
     "charge_power_curve": bt.CHARGE_POWER_SQL,
     "odometer_efficiency_daily": bt.ODOMETER_EFFICIENCY_SQL,
+    "remaining_range": bt.REMAINING_RANGE_SQL,
+    "internal_resistance": bt.INTERNAL_RESISTANCE_SQL,
+    "telemetry_grid": grid.TELEMETRY_GRID_SQL,
+    "telemetry_retention": retention.HOURLY_TOTALS_SQL,
+    "merge_vehicle_spellings": renaming.MERGED_SPELLINGS_SQL,
     "alert_recurrence": al.ALERT_RECURRENCE_SQL,
     "alert_ledger": al.ALERT_LEDGER_SQL,
 }
