@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from ampwise.operators import ingest as ig
 from helpers import by_key, response_rows, telemetry_rows
 
@@ -114,3 +116,40 @@ def test_distance_cycle_summary(spark):
     assert (c["total_vehicles"], c["success_count"], c["failed_count"], c["failed_vehicles"]) == (3, 1, 2, ["C", "B"])
     assert (c["start_time"], c["end_time"]) == (90, 210)
     assert (got[8]["total_vehicles"], got[8]["failed_vehicles"], got[8]["start_time"]) == (0, [], None)
+
+
+@pytest.mark.parametrize("hot", [[], ["V1"]])
+def test_data_availability(spark, hot):
+    start = 20 * DAY - 250_000
+    calls = [  # time since the call before (s), body or status, kind
+        (0, _can(5), None), (100, _can(5), "idle"), (100, _can(6), "fresh"), (100, None, "failed"), (100, _can(6), "idle"),
+        (700, _can(7), "unpolled"), (600, "{}", "idle"), (50, _can(7), "idle"), (50, _can(7, temp=20), "fresh"), (601, None, "unpolled"),
+        (10, _can(7), "fresh"),
+    ]
+    rows, want, at = [], {}, start
+    for k, (s, body, kind) in enumerate(calls):
+        at += 1000 * s
+        rows.append(dict(request_seq=k, fetched_at_ms=at, body=body, http_status=200 if body else 503))
+        day = want.setdefault(at // DAY, {"calls": 0, "fresh": 0, "idle": 0, "failed": 0, "unpolled": 0})
+        day["calls"] += 1
+        if kind:
+            day[kind] += s
+    rows += [rows[3], dict(request_seq=99, fetched_at_ms=start, vehicle_id=None, body="{}")]
+    got = ig.data_availability(response_rows(spark, rows), hot=hot).collect()
+    assert {(r.day - dt.date(1970, 1, 1)).days for r in got} == set(want) and len(want) == 2
+    for r in got:
+        day = want[(r.day - dt.date(1970, 1, 1)).days]
+        assert r.calls == day["calls"]
+        assert [round(3600 * h, 6) for h in (r.fresh_h, r.idle_h, r.failed_h, r.unpolled_h)] == [day[k] for k in ("fresh", "idle", "failed", "unpolled")]
+
+
+def test_payload_fields(spark):
+    bodies = ['{"a": {"b": [1, "x", {"c": null}, [true]]}, "a.b": [], "": {"k": NaN}}', '{"a": 1, "a": "last"}', '{"A": Infinity}', '[{"a": 1}]',
+              '{"a": 1', None, '{"a": %s}' % ("9" * 5000), '{"a": "z"} x', '{"\\ud800": 1}']
+    rows = [dict(request_seq=k, fetched_at_ms=100 - k, body=b, http_status=500) for k, b in enumerate(bodies)]
+    got = {(r.path, r.json_type): (r.calls, r.first_seen_ms, r.last_seen_ms) for r in ig.payload_fields(response_rows(spark, [*rows, rows[0]])).collect()}
+    once = (1, 100, 100)
+    assert got == {
+        ("a", "object"): once, ("a.b", "list"): once, ("a.b[]", "number"): once, ("a.b[]", "string"): once, ("a.b[]", "object"): once,
+        ("a.b[]", "list"): once, ("a.b[].c", "null"): once, ("a.b[][]", "boolean"): once, ("", "object"): once, (".k", "null"): once,
+        ("a", "string"): (1, 99, 99), ("a", "number"): (1, 94, 94), ("?", "number"): (1, 92, 92)}
