@@ -54,6 +54,15 @@ def test_soh_forecast_matches_least_squares(spark):
     assert out["W"].slope_per_day is None and out["W"].forecast_cross_ms is None
 
 
+def test_soh_forecast_of_steady_and_hardly_falling_health(spark):
+    rows = [dict(id=i, vehicle_id="STEADY", t_s=86400 * i * i, soh=83.7) for i in range(100)]
+    rows += [dict(id=1000 + i, vehicle_id="SLOW", t_s=8640000 * i, soh=90.0 - 1e-13 * i) for i in range(2)]
+    out = {r.vehicle_id: r for r in md.soh_forecast(telemetry_rows(spark, rows).repartition(7)).collect()}
+    assert out["STEADY"].slope_per_day == 0 and out["STEADY"].days_to_threshold is None
+    # The crossing lies further ahead than milliseconds can tell.
+    assert out["SLOW"].days_to_threshold > 1e15 and out["SLOW"].forecast_cross_ms is None
+
+
 def test_temperature_outlier_is_flagged(spark):
     rng = np.random.default_rng(2)
     cur = rng.uniform(0, 100, 200)
