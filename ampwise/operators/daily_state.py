@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from ampwise.functions.columns import MS_PER_DAY, MS_PER_HOUR, interval_kwh, utc_day
 from ampwise.operators.alerts import OFFLINE_MIN_STREAK, SENSOR_OFFLINE, default_rules
 from ampwise.operators.energy import ORDER, prepare_telemetry
-from ampwise.operators.sequence import ordered_scan
+from ampwise.operators.sequence import ordered_scan, resolve_hot
 
 DAY = "event_date"
 KEY = ["vehicle_id", DAY]
 #: Additive sums: interval terms and times by state, power sums and counts for the averages.
 SUMS = ["kwh_c", "kwh_d", "ms_c", "ms_d", "ms_i", "pw_c", "pn_c", "pw_d", "pn_d"]
+STATES = ("CHARGING", "DISCHARGING", "IDLE")
 HOUR_SUMS = ("samples", "charged", "discharged")
 SUMMARY = ("vehicle_id string, event_date date, rows bigint, first struct<ts: bigint, id: bigint, power: double, state: string>, "
            "last struct<ts: bigint, id: bigint, power: double>, has_reading boolean, leading_silent bigint, trailing_silent bigint, "
@@ -45,16 +46,29 @@ COLUMNS = ["rows", "first", "last", "has_reading", "leading_silent", "trailing_s
 
 
 def scan_days(samples: DataFrame) -> DataFrame:
-    """Samples with state, power, the interval since the one before on the same day, and how
-    many readings are missing since the day's last one; ``leading``: the day has had none."""
-    t = prepare_telemetry(samples).where(F.col("vehicle_id").isNotNull())
+    """Samples with state, power, the interval since the one before on the same day, their
+    order in the day (``seq``), and how many readings are missing since the day's last one;
+    ``leading``: the day has had none.
+
+    A day is sorted in one task, and nothing is carried from day to day; only busy vehicles,
+    whose days are too large for that, take the scan that cuts them up."""
+    t = prepare_telemetry(samples).where(F.col("vehicle_id").isNotNull()).withColumn(DAY, utc_day("timestamp_ms"))
     reading = F.col("battery_temp").isNotNull()
-    t = ordered_scan(t, "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), seq="seq",
-                     seq_of_last={"read": reading}, maxes={"read_ms": F.when(reading, F.col("timestamp_ms"))})
-    day = utc_day("timestamp_ms")
-    dt = F.when(utc_day("prev_timestamp_ms") == day, F.col("timestamp_ms") - F.col("prev_timestamp_ms"))
-    return t.withColumns({DAY: day, "dt_ms": F.coalesce(dt, F.lit(0)), "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
-                          "leading": ~F.coalesce(utc_day("read_ms") == day, F.lit(False)), "streak": F.col("seq") - F.col("read")})
+    busy = resolve_hot(t, None, {})
+    order = Window.partitionBy(*KEY).orderBy(*ORDER)
+    found = t.where(~F.col("vehicle_id").isin(busy)) if busy else t
+    found = found.withColumns({"prev_timestamp_ms": F.lag("timestamp_ms").over(order), "prev_power_w": F.lag("power_w").over(order),
+                               "seq": F.row_number().over(order).cast("bigint")})
+    found = found.withColumn("read", F.max(F.when(reading, F.col("seq"))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    found = found.withColumn("leading", F.col("read").isNull())
+    if busy:
+        cut = ordered_scan(t.where(F.col("vehicle_id").isin(busy)), "vehicle_id", ORDER, lags=("timestamp_ms", "power_w"), seq="seq",
+                           seq_of_last={"read": reading}, maxes={"read_ms": F.when(reading, F.col("timestamp_ms"))}, hot=busy)
+        cut = cut.withColumn("leading", ~F.coalesce(utc_day("read_ms") == F.col(DAY), F.lit(False)))
+        found = found.unionByName(cut.select(*found.columns))
+    dt = F.when(utc_day("prev_timestamp_ms") == F.col(DAY), F.col("timestamp_ms") - F.col("prev_timestamp_ms"))
+    return found.withColumns({"dt_ms": F.coalesce(dt, F.lit(0)), "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
+                              "streak": F.col("seq") - F.col("read")})
 
 
 def _hour(ms: Column) -> Column:
@@ -67,19 +81,24 @@ def _state_sum(state: str, column: str, kind: str) -> Column:
 
 def summarize(scanned: DataFrame) -> DataFrame:
     """One row for each vehicle and day of scanned samples, by way of one for each hour."""
-    ts, order = F.col("timestamp_ms"), F.struct(*ORDER)
-    sample = [ts.alias("ts"), F.col("id"), F.col("power_w").alias("power")]
+    sample = {"ts": "timestamp_ms", "id": "id", "power": "power_w"}
     rules = default_rules()
-    hours = scanned.groupBy(*KEY, _hour(ts).alias("hour")).agg(
-        F.count("*").alias("rows"), F.min_by(F.struct(*sample, "state"), order).alias("first"), F.max_by(F.struct(*sample), order).alias("last"),
+    # Numbers only: Spark sums these up by hash, while texts and structs would have all samples sorted again.
+    state = F.array_position(F.array(*map(F.lit, STATES)), F.col("state"))
+    hours = scanned.withColumn("state_number", state).groupBy(*KEY, _hour(F.col("timestamp_ms")).alias("hour")).agg(
+        F.count("*").alias("rows"), *[F.min_by(c, "seq").alias(f"first_{name}") for name, c in [*sample.items(), ("state", "state_number")]],
+        *[F.max_by(c, "seq").alias(f"last_{name}") for name, c in sample.items()],
         F.max(~F.col("leading")).alias("has_reading"), F.count_if("leading").alias("leading_silent"),
-        F.max_by("streak", order).alias("streak"), F.count_if(~F.col("leading") & (F.col("streak") >= OFFLINE_MIN_STREAK)).alias("offline"),
+        F.max_by("streak", "seq").alias("streak"), F.count_if(~F.col("leading") & (F.col("streak") >= OFFLINE_MIN_STREAK)).alias("offline"),
         _state_sum("CHARGING", "kwh_term", "double").alias("kwh_c"), _state_sum("DISCHARGING", "kwh_term", "double").alias("kwh_d"),
         _state_sum("CHARGING", "dt_ms", "bigint").alias("ms_c"), _state_sum("DISCHARGING", "dt_ms", "bigint").alias("ms_d"),
         _state_sum("IDLE", "dt_ms", "bigint").alias("ms_i"),
         _state_sum("CHARGING", "power_w", "double").alias("pw_c"), F.count(F.when(F.col("state") == "CHARGING", F.col("power_w"))).alias("pn_c"),
         _state_sum("DISCHARGING", "power_w", "double").alias("pw_d"), F.count(F.when(F.col("state") == "DISCHARGING", F.col("power_w"))).alias("pn_d"),
         *[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules])
+    ends = {end: [F.col(f"{end}_{name}").alias(name) for name in sample] for end in ("first", "last")}
+    opened = F.element_at(F.array(*map(F.lit, STATES)), F.col("first_state").cast("int")).alias("state")
+    hours = hours.withColumns({"first": F.struct(*ends["first"], opened), "last": F.struct(*ends["last"])})
     hour = F.struct("hour", F.struct(F.col("rows").alias("samples"), F.col("kwh_c").alias("charged"), F.col("kwh_d").alias("discharged")))
     days = hours.groupBy(*KEY).agg(
         F.min_by("first", "hour").alias("first"), F.max_by("last", "hour").alias("last"), F.max("has_reading").alias("has_reading"),

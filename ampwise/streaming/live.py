@@ -37,10 +37,11 @@ def advance(batch: DataFrame, batch_id: int, path: str) -> None:
     version = F.lit(batch_id).cast("bigint").alias("version")
     summaries, offline, cached = ds.advance(
         store.read(DAYS, touched, VERSIONED_DAYS), lambda days: store.read(SAMPLES, days, dated.schema).drop(ds.DAY), new, batch_id)
+    # Every task has vehicles of every day; brought together by day, they fill few files.
+    summaries, offline = (df.select("*", version).hint("rebalance", ds.DAY) for df in (summaries, offline))
     store.commit(
-        Change(SAMPLES, dated, by=ds.DAY),
-        Change(DAYS, summaries.select("*", version), by=ds.DAY, key=tuple(ds.KEY), order="version"),
-        Change(OFFLINE, offline.select("*", version), by=ds.DAY), batch=batch_id)
+        Change(SAMPLES, dated, by=ds.DAY), Change(DAYS, summaries, by=ds.DAY, key=tuple(ds.KEY), order="version"),
+        Change(OFFLINE, offline, by=ds.DAY), batch=batch_id)
     for df in cached:
         df.unpersist()
 

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ampwise.operators import alerts as al
+from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
+from ampwise.operators import sequence
 from ampwise.operators.sequence import BUCKET, heavy_keys, ordered_scan, time_bucket
 from helpers import telemetry_rows
 
@@ -30,3 +32,17 @@ def test_a_busy_day_makes_a_vehicle_busy_whatever_the_table_holds(spark):
     sizes = scanned.groupBy("vehicle_id", BUCKET).count().groupBy("vehicle_id").agg(F.max("count").alias("most"))
     assert all(r.most < 50 for r in sizes.collect())
     assert scanned.where("vehicle_id = 'B'").agg(F.countDistinct("n"), F.max("n")).first() == (100, 100)
+
+
+def test_day_summaries_sort_samples_once_and_cut_up_busy_days_alike(spark, tmp_path, monkeypatch):
+    rows = [dict(id=i, vehicle_id=f"V{i % 2}", t_s=(i * 997 if i % 2 else i * 300), battery_voltage=50.0, current=float(i % 5 - 2),
+                 soc=float(i % 50), battery_temp=None if i % 40 < 25 else 20.0) for i in range(600)]
+    telemetry_rows(spark, rows).write.parquet(f"{tmp_path}/t")
+    t = spark.read.parquet(f"{tmp_path}/t")
+    found = ds.summarize(ds.scan_days(t))
+    want = {(r.vehicle_id, r.event_date): r.asDict(recursive=True) for r in found.collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
+    monkeypatch.setattr(sequence, "HOT_MIN_ROWS", 100)
+    cut = ds.summarize(ds.scan_days(t)).collect()
+    assert len(cut) == len(want) and all(r.asDict(recursive=True) == want[r.vehicle_id, r.event_date] for r in cut)
