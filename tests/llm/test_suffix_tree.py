@@ -5,10 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ampwise.llm import suffix_tree
 from ampwise.llm.suffix_tree import DEPTH, SYMBOLS
+from ampwise.llm.tables import stored
 
 
 def texts(n=300, seed=2):
@@ -53,6 +56,22 @@ def test_parts_of_a_text_begin_with_the_words_before(monkeypatch):
     assert parts == text.lower().encode().split() and last
 
 
+def test_chunks_are_stored_one_by_one(spark):
+    """A reader that takes in many chunks at once would need memory for all of them."""
+    docs = spark.createDataFrame([(i, "a b") for i in range(6)], "doc_id bigint, text string").repartition(1)
+    rows = stored(docs, "large-rows", large_rows=True)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in rows.inputFiles()]
+    assert sum(g.num_rows for g in groups) == 6 and all(g.row_group(k).num_rows == 1 for g in groups for k in range(g.num_row_groups))
+
+
+def test_slices_hold_every_piece_once(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 10)
+    pieces = pa.array([b"x" * n for n in (3, 3, 3, 3, 40, 0, 1, 9, 9)])
+    parts = list(suffix_tree._slices(pieces))
+    assert [v for p in parts for v in p.to_pylist()] == pieces.to_pylist() and len(parts) > 3
+    assert max(sum(map(len, p.to_pylist()[1:])) for p in parts) <= 40
+
+
 def test_distributions_add_up_to_one(spark):
     r = np.random.default_rng(5)
     rows = []
