@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -40,9 +41,13 @@ def day_number(ms) -> Column:
 def arrivals(telemetry: DataFrame) -> DataFrame:
     """The last of each vehicle's samples of a day that became known to a run (days and runs as days since 1970)."""
     run = day_number(F.unix_millis("created_at")) + 1
-    last = F.max_by(F.struct(*SAMPLE), F.struct(*ORDER)).alias("last")
-    return telemetry.groupBy("vehicle_id", day_number(F.col("timestamp_ms")).alias("day"), run.alias("run")).agg(last).select(
-        "vehicle_id", "day", "run", "last.*")
+    # Time of the day and id in one number: Spark finds the largest by hash, while structs would have all samples sorted.
+    # Samples without a time have a day of their own, where only the id counts.
+    time = F.coalesce(F.pmod("timestamp_ms", F.lit(MS_PER_DAY)), F.lit(0)).cast("decimal(9,0)")
+    number = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(Decimal(-(1 << 63) - 1)))
+    order = time * F.lit(Decimal(1 << 64)) + number
+    return telemetry.groupBy("vehicle_id", day_number(F.col("timestamp_ms")).alias("day"), run.alias("run")).agg(
+        *[F.max_by(c, order).alias(c) for c in SAMPLE])
 
 
 def due(arrived: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
 from ampwise.operators import sequence
 from ampwise.operators.sequence import BUCKET, heavy_keys, ordered_scan, time_bucket
+from ampwise.plans import restatements
 from helpers import telemetry_rows
 
 DAY = 86_400
@@ -46,3 +47,16 @@ def test_day_summaries_sort_samples_once_and_cut_up_busy_days_alike(spark, tmp_p
     monkeypatch.setattr(sequence, "HOT_MIN_ROWS", 100)
     cut = ds.summarize(ds.scan_days(t)).collect()
     assert len(cut) == len(want) and all(r.asDict(recursive=True) == want[r.vehicle_id, r.event_date] for r in cut)
+
+
+def test_energy_of_days_is_summed_by_hash(spark):
+    """Sorting all samples of a task once more to sum them up would take as much memory again."""
+    rows = [dict(id=i, vehicle_id=f"V{i % 3}", t_s=9_000 * i, battery_voltage=50.0, current=float(i % 5 - 2)) for i in range(90)]
+    for found in (en.interval_sums(telemetry_rows(spark, rows), hot=[]), restatements.arrivals(telemetry_rows(spark, rows))):
+        assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_last_arrival_of_a_day_by_time_then_id(spark):
+    rows = [dict(id=i, vehicle_id="A", t_s=t, battery_voltage=float(i)) for i, t in [(5, 100), (7, 100), (9, 50), (-3, DAY + 2), (-8, DAY + 2), (1, -5), (2, -6)]]
+    found = restatements.arrivals(telemetry_rows(spark, rows)).collect()
+    assert [(r.id, r.battery_voltage) for r in sorted(found, key=lambda r: r.day)] == [(1, 1.0), (7, 7.0), (-3, -3.0)]
