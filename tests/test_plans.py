@@ -9,6 +9,7 @@ from ampwise.operators import energy as en
 from ampwise.operators import sequence
 from ampwise.operators.sequence import BUCKET, heavy_keys, ordered_scan, time_bucket
 from ampwise.plans import restatements
+from ampwise.sources.tables import distinct_calls
 from helpers import telemetry_rows
 
 DAY = 86_400
@@ -60,3 +61,11 @@ def test_last_arrival_of_a_day_by_time_then_id(spark):
     rows = [dict(id=i, vehicle_id="A", t_s=t, battery_voltage=float(i)) for i, t in [(5, 100), (7, 100), (9, 50), (-3, DAY + 2), (-8, DAY + 2), (1, -5), (2, -6)]]
     found = restatements.arrivals(telemetry_rows(spark, rows)).collect()
     assert [(r.id, r.battery_voltage) for r in sorted(found, key=lambda r: r.day)] == [(1, 1.0), (7, 7.0), (-3, -3.0)]
+
+
+def test_calls_are_dealt_out_before_copies_are_dropped(spark):
+    calls = spark.createDataFrame([(i % 50, f"body {i % 50}") for i in range(100)], "request_seq bigint, body string")
+    found = distinct_calls(calls)
+    assert found.count() == 50
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")
