@@ -90,3 +90,17 @@ def test_distributions_add_up_to_one(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert suffix_tree.text_scores(docs, F.lit(True)).count() == 0
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    """Each of many rare words, all of one class, has its own follower; so has each pair of them."""
+    rare = [f"{k}xing" for k in range(400)]
+    rows = [(k, f"{w} {k}yed") for k, w in enumerate(rare)] * 4
+    rows += [(1000 + k, f"{w} {k}yed") for k, w in enumerate(rare[:50])] + [(2000 + k, f"{w} {k + 1}yed") for k, w in enumerate(rare[:50])]
+    pairs = [(a, b, (3 * a + b) % 9) for a in range(9) for b in range(9)]
+    rows += [(3000, f"{a}aing {b}bing {c}cing") for a, b, c in pairs] * 6
+    rows += [(4000, f"{a}aing {b}bing {c}cing") for a, b, c in pairs] + [(5000, f"{a}aing {b}bing {(c + 1) % 9}cing") for a, b, c in pairs]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = suffix_tree.text_scores(docs, ~F.col("doc_id").between(1000, 2999) & (F.col("doc_id") < 4000)).collect()
+    known, swapped, known_pairs, swapped_pairs = ([r.score for r in found if r.doc_id // 1000 == k] for k in (1, 2, 4, 5))
+    assert min(known) > max(swapped) + 1 and min(known_pairs) > max(swapped_pairs) + 0.5
