@@ -22,12 +22,13 @@ The live views and the incremental batch summary share this.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampwise.functions.columns import MS_PER_DAY, MS_PER_HOUR, interval_kwh, utc_day
+from ampwise.operators import sequence
 from ampwise.operators.alerts import OFFLINE_MIN_STREAK, SENSOR_OFFLINE, default_rules
 from ampwise.operators.energy import ORDER, prepare_telemetry
 from ampwise.operators.sequence import ordered_scan, resolve_hot
@@ -45,16 +46,21 @@ SUMMARY = ("vehicle_id string, event_date date, rows bigint, first struct<ts: bi
 COLUMNS = ["rows", "first", "last", "has_reading", "leading_silent", "trailing_silent", "offline", *SUMS, "alerts", "hours"]
 
 
-def scan_days(samples: DataFrame) -> DataFrame:
-    """Samples with state, power, the interval since the one before on the same day, their
-    order in the day (``seq``), and how many readings are missing since the day's last one;
-    ``leading``: the day has had none.
-
-    A day is sorted in one task, and nothing is carried from day to day; only busy vehicles,
-    whose days are too large for that, take the scan that cuts them up."""
-    t = prepare_telemetry(samples).where(F.col("vehicle_id").isNotNull()).withColumn(DAY, utc_day("timestamp_ms"))
-    reading = F.col("battery_temp").isNotNull()
-    busy = resolve_hot(t, None, {})
+def scan_days(samples: DataFrame, busy: Sequence | None = None) -> DataFrame:
+    """Samples with the number of their state, power, fired rules, the interval since the one before on
+    the same day (``opens``: there is none), their order in the day (``seq``), and how many readings
+    are missing since the day's last one; ``leading``: the day has had none.
+
+    A day is sorted in one task, and nothing is carried from day to day; only ``busy`` vehicles,
+    whose days are too large for that, take the scan that cuts them up. They are found if not given.
+    Only the columns that summaries need are sorted."""
+    t = prepare_telemetry(samples).where(F.col("vehicle_id").isNotNull())
+    state = F.coalesce(*[F.when(F.col("state") == s, n) for n, s in enumerate(STATES)])
+    t = t.select("vehicle_id", utc_day("timestamp_ms").alias(DAY), *ORDER, "power_w", state.alias("state"), F.col("battery_temp").isNotNull().alias("has_temp"),
+                 *[F.coalesce(r.predicate, F.lit(False)).alias(r.name) for r in default_rules()])
+    reading = F.col("has_temp")
+    if busy is None:
+        busy = resolve_hot(t, None, {})
     order = Window.partitionBy(*KEY).orderBy(*ORDER)
     found = t.where(~F.col("vehicle_id").isin(busy)) if busy else t
     found = found.withColumns({"prev_timestamp_ms": F.lag("timestamp_ms").over(order), "prev_power_w": F.lag("power_w").over(order),
@@ -67,7 +73,7 @@ def scan_days(samples: DataFrame) -> DataFrame:
         cut = cut.withColumn("leading", ~F.coalesce(utc_day("read_ms") == F.col(DAY), F.lit(False)))
         found = found.unionByName(cut.select(*found.columns))
     dt = F.when(utc_day("prev_timestamp_ms") == F.col(DAY), F.col("timestamp_ms") - F.col("prev_timestamp_ms"))
-    return found.withColumns({"dt_ms": F.coalesce(dt, F.lit(0)), "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
+    return found.withColumns({"dt_ms": F.coalesce(dt, F.lit(0)), "opens": dt.isNull(), "kwh_term": interval_kwh("power_w", "prev_power_w", dt),
                               "streak": F.col("seq") - F.col("read")})
 
 
@@ -75,37 +81,48 @@ def _hour(ms: Column) -> Column:
     return F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
 
 
+def condense(scanned: DataFrame) -> DataFrame:
+    """Scanned samples summed up by hour and state. The first sample of a day, and those that raise
+    offline alerts or may, keep rows of their own: what comes after needs no other sample."""
+    alone = F.col("opens") | F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)
+    # Numbers only: Spark sums these up by hash, while texts and structs would have all samples sorted again.
+    return scanned.groupBy(*KEY, _hour(F.col("timestamp_ms")).alias("hour"), "state", F.when(alone, F.col("seq")).alias("place")).agg(
+        F.count("*").alias("rows"), F.max("seq").alias("seq"), F.max("timestamp_ms").alias("ts"), F.max_by("id", "seq").alias("id"),
+        F.max_by("power_w", "seq").alias("power"), F.max("read").alias("read"), F.max("streak").alias("streak"), F.max("leading").alias("leading"),
+        F.sum("kwh_term").alias("kwh"), F.sum("dt_ms").alias("ms"), F.sum("power_w").alias("pw"), F.count("power_w").alias("pn"),
+        *[F.count_if(r.name).alias(r.name) for r in default_rules()])
+
+
 def _state_sum(state: str, column: str, kind: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("state") == state, F.col(column))), F.lit(0)).cast(kind)
+    return F.coalesce(F.sum(F.when(F.col("state") == STATES.index(state), F.col(column))), F.lit(0)).cast(kind)
 
 
 def summarize(scanned: DataFrame) -> DataFrame:
-    """One row for each vehicle and day of scanned samples, by way of one for each hour."""
-    sample = {"ts": "timestamp_ms", "id": "id", "power": "power_w"}
-    rules = default_rules()
-    # Numbers only: Spark sums these up by hash, while texts and structs would have all samples sorted again.
-    state = F.array_position(F.array(*map(F.lit, STATES)), F.col("state"))
-    hours = scanned.withColumn("state_number", state).groupBy(*KEY, _hour(F.col("timestamp_ms")).alias("hour")).agg(
-        F.count("*").alias("rows"), *[F.min_by(c, "seq").alias(f"first_{name}") for name, c in [*sample.items(), ("state", "state_number")]],
-        *[F.max_by(c, "seq").alias(f"last_{name}") for name, c in sample.items()],
-        F.max(~F.col("leading")).alias("has_reading"), F.count_if("leading").alias("leading_silent"),
-        F.max_by("streak", "seq").alias("streak"), F.count_if(~F.col("leading") & (F.col("streak") >= OFFLINE_MIN_STREAK)).alias("offline"),
-        _state_sum("CHARGING", "kwh_term", "double").alias("kwh_c"), _state_sum("DISCHARGING", "kwh_term", "double").alias("kwh_d"),
-        _state_sum("CHARGING", "dt_ms", "bigint").alias("ms_c"), _state_sum("DISCHARGING", "dt_ms", "bigint").alias("ms_d"),
-        _state_sum("IDLE", "dt_ms", "bigint").alias("ms_i"),
-        _state_sum("CHARGING", "power_w", "double").alias("pw_c"), F.count(F.when(F.col("state") == "CHARGING", F.col("power_w"))).alias("pn_c"),
-        _state_sum("DISCHARGING", "power_w", "double").alias("pw_d"), F.count(F.when(F.col("state") == "DISCHARGING", F.col("power_w"))).alias("pn_d"),
-        *[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules])
-    ends = {end: [F.col(f"{end}_{name}").alias(name) for name in sample] for end in ("first", "last")}
-    opened = F.element_at(F.array(*map(F.lit, STATES)), F.col("first_state").cast("int")).alias("state")
+    """One row for each vehicle and day of scanned samples."""
+    return join_hours(condense(scanned))
+
+
+def join_hours(condensed: DataFrame) -> DataFrame:
+    """One row for each vehicle and day of condensed samples, by way of one for each hour."""
+    sample, rules = ("ts", "id", "power"), [r.name for r in default_rules()]
+    hours = condensed.groupBy(*KEY, "hour").agg(
+        F.sum("rows").alias("rows"), *[F.min_by(c, "seq").alias(f"first_{c}") for c in (*sample, "state")],
+        *[F.max_by(c, "seq").alias(f"last_{c}") for c in sample], F.max("seq").alias("seq"), F.max(F.when(~F.col("leading"), F.col("read"))).alias("read"),
+        F.count_if("leading").alias("leading_silent"), F.count_if(~F.col("leading") & (F.col("streak") >= OFFLINE_MIN_STREAK)).alias("offline"),
+        _state_sum("CHARGING", "kwh", "double").alias("kwh_c"), _state_sum("DISCHARGING", "kwh", "double").alias("kwh_d"),
+        *[_state_sum(s, "ms", "bigint").alias(c) for c, s in (("ms_c", "CHARGING"), ("ms_d", "DISCHARGING"), ("ms_i", "IDLE"))],
+        *[_state_sum(s, c, kind).alias(f"{c}_{s[0].lower()}") for s in ("CHARGING", "DISCHARGING") for c, kind in (("pw", "double"), ("pn", "bigint"))],
+        *[F.sum(r).alias(r) for r in rules])
+    ends = {end: [F.col(f"{end}_{c}").alias(c) for c in sample] for end in ("first", "last")}
+    opened = F.element_at(F.array(*map(F.lit, STATES)), F.col("first_state") + 1).alias("state")
     hours = hours.withColumns({"first": F.struct(*ends["first"], opened), "last": F.struct(*ends["last"])})
     hour = F.struct("hour", F.struct(F.col("rows").alias("samples"), F.col("kwh_c").alias("charged"), F.col("kwh_d").alias("discharged")))
     days = hours.groupBy(*KEY).agg(
-        F.min_by("first", "hour").alias("first"), F.max_by("last", "hour").alias("last"), F.max("has_reading").alias("has_reading"),
-        F.max_by("streak", "hour").alias("streak"), *[F.sum(c).alias(c) for c in ("rows", "leading_silent", "offline", *SUMS, *[r.name for r in rules])],
-        F.map_from_entries(F.collect_list(hour)).alias("hours"))
-    counts = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.col(r.name))])
-    return days.withColumns({"trailing_silent": F.when(F.col("has_reading"), F.col("streak")).otherwise(F.col("rows")), "alerts": counts}).select(*KEY, *COLUMNS)
+        F.min_by("first", "hour").alias("first"), F.max_by("last", "hour").alias("last"), F.max("seq").alias("seq"), F.max("read").alias("read"),
+        *[F.sum(c).alias(c) for c in ("rows", "leading_silent", "offline", *SUMS, *rules)], F.map_from_entries(F.collect_list(hour)).alias("hours"))
+    counts = F.create_map(*[x for r in rules for x in (F.lit(r), F.col(r))])
+    return days.withColumns({"has_reading": F.col("read").isNotNull(), "trailing_silent": F.coalesce(F.col("seq") - F.col("read"), F.col("rows")),
+                             "alerts": counts}).select(*KEY, *COLUMNS)
 
 
 def _offline(carried: Column, silent: Column) -> Column:
@@ -146,42 +163,49 @@ def _joined(a: Mapping[str, Column], b: Mapping[str, Column]) -> dict[str, Colum
     }
 
 
-def advance(days: DataFrame, stored: Callable[[list], DataFrame], new: DataFrame, version: int = 0) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+def advance(days: Callable[[list], DataFrame], stored: Callable[[list], DataFrame], new: DataFrame,
+            version: int = 0) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """What new samples change: summaries, offline, and tables to unpersist after use.
 
-    ``days`` holds the summaries of the new samples' days, and ``stored(days)`` gives the
-    samples already kept of some days. The summaries take the place of those held; ``rebuilt``
+    ``days(dates)`` gives the summaries held of some dates, and ``stored(dates)`` the
+    samples already kept of them. The summaries take the place of those held; ``rebuilt``
     is the ``version`` that last read all of the day's samples. ``offline`` lists the samples that
     raise offline alerts or may, if days before end silently (``leading``); those listed for
     the day before it was rebuilt no longer count."""
-    start = F.min(F.struct(F.col("timestamp_ms").alias("ts"), "id"))
-    touched = new.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id", utc_day("timestamp_ms").alias(DAY)).agg(start.alias("start"))
-    held = touched.join(days.select(*KEY, F.struct(*COLUMNS, "rebuilt").alias("held")), KEY, "left")
-    late = F.coalesce(F.col("start") < F.struct(F.col("held.last.ts").alias("ts"), F.col("held.last.id").alias("id")), F.lit(False))
-    held = held.select(*KEY, late.alias("late"), F.when(~late, F.col("held")).alias("held")).persist()
-    again = held.where("late").select(*KEY)
-    # One value for each day that late samples belong to.
-    late_days = [r[0] for r in again.select(DAY).distinct().collect()]
+    touched = new.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id", utc_day("timestamp_ms").alias(DAY)).agg(
+        F.min("timestamp_ms").alias("ts"), F.min("id").alias("id"), F.count("*").alias("n")).persist()
+    # One value for each day.
+    dates = [r[0] for r in touched.select(DAY).distinct().collect()]
+    held = touched.join(days(dates).select(*KEY, F.struct(*COLUMNS, "rebuilt").alias("held")), KEY, "left")
+    # With a time equal to the last one's, a smaller id anywhere in the batch counts as late: at worst a day is read again in vain.
+    late = (F.col("ts") < F.col("held.last.ts")) | ((F.col("ts") == F.col("held.last.ts")) & (F.col("id") < F.col("held.last.id")))
+    held = held.withColumn("late", F.coalesce(late, F.lit(False)))
+    rows = F.col("n") + F.when(F.col("late"), F.col("held.rows")).otherwise(0)
+    held = held.select(*KEY, "late", rows.alias("n"), F.when(~F.col("late"), F.col("held")).alias("held")).persist()
+    # One value for each day that late samples belong to, and the vehicles with a day too large for one task.
+    late_days, busy = held.agg(F.collect_set(F.when(F.col("late"), F.col(DAY))),
+                               F.collect_set(F.when(F.col("n") >= sequence.HOT_MIN_ROWS, F.col("vehicle_id")))).first()
     rows = new
     if late_days:
         old = stored(late_days).withColumn(DAY, utc_day("timestamp_ms"))
-        rows = rows.unionByName(old.join(again, KEY).select(*new.columns))
-    scanned = scan_days(rows).persist()
+        rows = rows.unionByName(old.join(held.where("late").select(*KEY), KEY).select(*new.columns))
+    condensed = condense(scan_days(rows, busy)).persist()
 
-    made = summarize(scanned).join(held, KEY)
+    made = join_hours(condensed).join(held.drop("n", "late"), KEY)
     before, after = ({c: F.col(f"held.{c}") for c in COLUMNS}, {c: F.col(c) for c in COLUMNS})
     both = _joined(before, after)
     follows = F.col("held").isNotNull()
     summaries = made.select(*KEY, *[F.when(follows, both[c]).otherwise(after[c]).alias(c) for c in COLUMNS],
                             F.when(follows, F.col("held.rebuilt")).otherwise(version).cast("bigint").alias("rebuilt"))
 
-    silent = scanned.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)).select(*KEY, "id", "timestamp_ms", "seq", "streak", "leading")
+    silent = condensed.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)).select(
+        *KEY, "id", F.col("ts").alias("timestamp_ms"), "seq", "streak", "leading")
     opening = silent.where("leading").groupBy(*KEY).agg(F.min("seq").alias("opening"))
-    silent = silent.join(opening, KEY, "left").join(held, KEY)
+    silent = silent.join(opening, KEY, "left").join(held.drop("n", "late"), KEY)
     run = F.when(~F.col("leading"), F.col("streak")).otherwise(F.col("seq") - F.col("opening") + 1 + F.coalesce("held.trailing_silent", F.lit(0)))
     offline = silent.select(*KEY, "id", "timestamp_ms", run.cast("bigint").alias("streak"),
                             (F.col("leading") & ~F.coalesce("held.has_reading", F.lit(False))).alias("leading"))
-    return summaries, offline.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)), [held, scanned]
+    return summaries, offline.where(F.col("leading") | (F.col("streak") >= OFFLINE_MIN_STREAK)), [touched, held, condensed]
 
 
 # ---- figures across midnight ------------------------------------------------------

@@ -32,11 +32,9 @@ def advance(batch: DataFrame, batch_id: int, path: str) -> None:
         return
     new = batch.select(*schemas.TELEMETRY_COLUMNS)
     dated = new.withColumn(ds.DAY, utc_day("timestamp_ms"))
-    # One value for each day.
-    touched = [r[0] for r in dated.select(ds.DAY).distinct().collect()]
     version = F.lit(batch_id).cast("bigint").alias("version")
     summaries, offline, cached = ds.advance(
-        store.read(DAYS, touched, VERSIONED_DAYS), lambda days: store.read(SAMPLES, days, dated.schema).drop(ds.DAY), new, batch_id)
+        lambda days: store.read(DAYS, days, VERSIONED_DAYS), lambda days: store.read(SAMPLES, days, dated.schema).drop(ds.DAY), new, batch_id)
     # Every task has vehicles of every day; brought together by day, they fill few files.
     summaries, offline = (df.select("*", version).hint("rebalance", ds.DAY) for df in (summaries, offline))
     store.commit(

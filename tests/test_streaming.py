@@ -5,7 +5,9 @@ over all rows."""
 import math
 
 from ampwise.operators import alerts as al
+from ampwise.operators import daily_state as ds
 from ampwise.operators import energy as en
+from ampwise.operators import sequence
 from ampwise.sources.store import Store
 from ampwise.streaming import live
 from ampwise.streaming import queries as sq
@@ -118,6 +120,37 @@ def test_late_rows_read_only_their_own_day(spark, tmp_path, monkeypatch):
     assert _same([tuple(r) for r in live.read_live_energy(spark, path).collect()], [tuple(r) for r in en.vehicle_energy(every, hot=[]).collect()])
 
 
+def test_samples_are_summed_up_before_they_are_kept(spark, tmp_path, monkeypatch):
+    """What a batch keeps between its steps grows with hours and silent samples, not with all samples."""
+    kept, advance = [], ds.advance
+
+    def noted(*args):
+        found = advance(*args)
+        kept.extend(df.count() for df in found[2])
+        return found
+
+    monkeypatch.setattr(ds, "advance", noted)
+    live.advance(telemetry_rows(spark, _series("A", 1, 0, "v" * 600)), 0, str(tmp_path / "live"))
+    assert kept and max(kept) < 30
+
+
+def test_busy_days_are_cut_up_with_the_same_views(spark, tmp_path, monkeypatch):
+    """Days of many samples, some late, some with the time of the last one and a smaller id."""
+    monkeypatch.setattr(sequence, "HOT_MIN_ROWS", 12)
+    path = str(tmp_path / "live")
+    same_time = [[dict(id=i, vehicle_id="D", t_s=500, battery_voltage=float(i % 7), current=9.0)] for i in (705, 701)]
+    batches = [*BATCHES, *same_time]
+    for k, rows in enumerate(batches):
+        live.advance(telemetry_rows(spark, rows), k, path)
+    every = telemetry_rows(spark, [r for rows in batches for r in rows])
+    want = al.sensor_offline_alerts(every, hot=[]).select("id", "vehicle_id", "streak").collect()
+    assert want and _same([tuple(r) for r in live.read_offline_alerts(spark, path).select("id", "vehicle_id", "streak").collect()], [tuple(r) for r in want])
+    assert _same([tuple(r) for r in live.read_live_energy(spark, path).collect()], [tuple(r) for r in en.vehicle_energy(every, hot=[]).collect()])
+    cols = ["hour", "vehicles", "samples", "charged_kwh", "discharged_kwh"]
+    assert _same([tuple(r) for r in live.read_hourly_energy(spark, path).select(*cols).collect()],
+                 [tuple(r) for r in en.hourly_fleet_energy(every, hot=[]).select(*cols).collect()])
+
+
 def test_collection_service_over_json_lines(spark, tmp_path):
     """Landed JSON lines (made up for the test), one line landing twice, in two
     files picked up one per trigger: each call is ingested once."""
